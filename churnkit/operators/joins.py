@@ -34,9 +34,9 @@ def drop_orphans(events: DataFrame, customers: DataFrame, key: str = "customer_i
 
     Repeated events stay repeated and no customer column is added.
     """
-    return events.join(customers.select(key), key, "left_semi")
+    return events.join(customers.select(key), key, "left_semi").select(*events.columns)
 
 
 def orphans(events: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Events whose key matches no customer (anti-join; NULL keys are kept)."""
-    return events.join(customers.select(key), key, "left_anti")
+    return events.join(customers.select(key), key, "left_anti").select(*events.columns)
