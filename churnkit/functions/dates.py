@@ -18,6 +18,9 @@ def as_date(value) -> dt.date:
 
 
 def date_lit(value) -> Column:
+    """A date literal, or the given Column unchanged (a per-row as-of date)."""
+    if isinstance(value, Column):
+        return value
     return F.lit(as_date(value))
 
 
