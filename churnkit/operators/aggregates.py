@@ -99,3 +99,41 @@ def usage_features(usage: DataFrame, key: str = "customer_id",
         last_event_date("log_date").alias("last_login_date"),
         any_match_flag("feature_used", financial_patterns).alias("used_financial_features_flag"),
     )
+
+
+def usage_pairs(usage: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Mergeable partial usage aggregates per (customer, feature).
+
+    Per-customer usage features, distinct feature count included, follow from
+    these pairs exactly, and pairs from separate batches merge by summing, so
+    they serve as incremental state.
+    """
+    return usage.groupBy(key, "feature_used").agg(
+        F.count("usage_log_id").alias("rows"),
+        F.sum("minutes_on_feature").alias("minutes"),
+        F.count("minutes_on_feature").alias("minute_rows"),
+        F.max("log_date").alias("last_date"))
+
+
+def merge_usage_pairs(left: DataFrame, right: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Combine two sets of usage pairs into one."""
+    return left.unionByName(right).groupBy(key, "feature_used").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("minutes").cast("long").alias("minutes"),
+        F.sum("minute_rows").cast("long").alias("minute_rows"),
+        F.max("last_date").alias("last_date"))
+
+
+def usage_features_from_pairs(pairs: DataFrame, key: str = "customer_id",
+                              financial_patterns: Iterable[str] =
+                              config.FINANCIAL_FEATURE_PATTERNS) -> DataFrame:
+    """The per-customer usage features of :func:`usage_features`, from usage pairs."""
+    minutes = F.sum("minutes")
+    return pairs.groupBy(key).agg(
+        F.sum("rows").cast("long").alias("total_logins"),
+        minutes.cast("long").alias("total_minutes"),
+        F.try_divide(minutes.cast("double"), F.sum("minute_rows").cast("double"))
+        .alias("avg_session_minutes"),
+        F.count("feature_used").alias("distinct_features_used"),
+        F.max("last_date").alias("last_login_date"),
+        any_match_flag("feature_used", financial_patterns).alias("used_financial_features_flag"))

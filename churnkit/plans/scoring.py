@@ -102,13 +102,13 @@ def scoring_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     return scoring_inputs_of_requests(read_raw(spark, source_dir, SCORE_REQUESTS))
 
 
-def score_requests_frame(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def score_requests_frame(model: PipelineModel, inputs: DataFrame, keep=()) -> DataFrame:
     """Probability, tier and action of valid requests; NULLs for invalid ones."""
     scored = mdl.score_probability(model, inputs)
     valid = F.col("valid")
     tiered = risk_tiers(scored.withColumn(
         "probability", F.when(valid, F.col("probability"))))
-    return tiered.select(*REQUEST_SCORE_COLUMNS)
+    return tiered.select(*REQUEST_SCORE_COLUMNS, *keep)
 
 
 def score_request_batch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
