@@ -9,7 +9,7 @@ from churnkit import config
 from churnkit.config import DEFAULT_AS_OF
 from churnkit.operators.sampling import balanced_weights
 from churnkit.operators.sampling import stratified_split as stratified_split_frame
-from churnkit.plans.kpis import training_features
+from churnkit.plans.kpis import customer_kpis_from_source, training_features_frame
 
 
 def split_frame(features: DataFrame, test_size=config.TEST_SIZE,
@@ -21,7 +21,7 @@ def split_frame(features: DataFrame, test_size=config.TEST_SIZE,
 def stratified_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      test_size=config.TEST_SIZE, seed=config.SPLIT_SEED) -> DataFrame:
     """Each labeled customer marked train or test, seeded and repeatable."""
-    features = training_features(spark, source_dir, as_of)
+    features = training_features_frame(customer_kpis_from_source(spark, source_dir, as_of))
     return split_frame(features, test_size, seed).select("customer_id", config.LABEL, "split")
 
 

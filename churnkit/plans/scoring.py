@@ -58,8 +58,9 @@ def score_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def _scores_with_kpis(spark, source_dir, as_of):
-    scores = score_customers(spark, source_dir, as_of)
+    """KPI rows with their scores, scored lazily (the written score table is left alone)."""
     kpis = customer_kpis_from_source(spark, source_dir, as_of)
+    scores = score_customers_frame(trained_model(spark, source_dir, as_of), kpis)
     return scores.join(kpis, "customer_id")
 
 

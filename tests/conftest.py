@@ -1,13 +1,10 @@
 """Shared fixtures: one local Spark session and the folder of landed tables."""
 
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from churnkit.session import build_session  # noqa: E402
+from churnkit.session import build_session
 
 
 @pytest.fixture(scope="session")
