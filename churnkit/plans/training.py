@@ -7,6 +7,8 @@ and a retrain on the same data with the same seed gives the same model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,13 @@ from churnkit.config import DEFAULT_AS_OF
 from churnkit.functions.dates import as_date
 from churnkit.operators import model as mdl
 from churnkit.operators.sampling import balanced_weights
-from churnkit.plans.kpis import TRAINING_COLUMNS, training_features
+from churnkit.plans.kpis import (TRAINING_COLUMNS, customer_kpis_from_source,
+                                 training_features_frame)
 from churnkit.plans.modeling_data import split_frame
 from churnkit.session import job_path
 
 LABEL = config.LABEL
+ROWS_PER_TRAINING_PARTITION = 50_000
 
 
 def _date_dir(as_of) -> str:
@@ -39,12 +43,16 @@ def split_path(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> str
 def write_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                 test_size=config.TEST_SIZE, seed=config.SPLIT_SEED) -> DataFrame:
     """Persist the feature matrix with its train/test split and training weights."""
-    features = training_features(spark, source_dir, as_of)
+    features = training_features_frame(customer_kpis_from_source(spark, source_dir, as_of))
     split = split_frame(features, test_size, seed)
     weights = balanced_weights(split.where(F.col("split") == "train"), LABEL)
     # One weight per class present: a table bounded by the class count.
     weighted = split.join(F.broadcast(weights.select(LABEL, "weight")), LABEL, "left")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Partitions sized to the data (about 50,000 rows each): boosting runs one
+    # distributed pass per tree level, so needless tasks cost time per pass.
+    rows = features.count()
+    n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
     path = split_path(spark, source_dir, as_of)
     (weighted.select(*TRAINING_COLUMNS, "split", "weight")
      .repartition(n_parts, "customer_id").sortWithinPartitions("customer_id")
@@ -78,11 +86,15 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     fit_and_save(spark, split, path)
     model = mdl.load_model(path)
     predictions = predictions_frame(model, split)
-    sizes = split.agg(F.count(F.when(F.col("split") == "train", F.lit(1))).alias("train_rows"),
-                      F.count(F.when(F.col("split") == "test", F.lit(1))).alias("test_rows"))
-    acc = mdl.accuracy(predictions).select(F.col("accuracy").alias("test_accuracy"))
     auc = mdl.area_under_roc(predictions)
-    report = sizes.join(acc).withColumn("test_auc", F.lit(float(auc)))
+    graded = split.select("customer_id", "split").join(
+        predictions.select("customer_id", (F.col("prediction") == F.col(LABEL)).alias("hit")),
+        "customer_id", "left")
+    report = graded.agg(
+        F.count(F.when(F.col("split") == "train", F.lit(1))).alias("train_rows"),
+        F.count(F.when(F.col("split") == "test", F.lit(1))).alias("test_rows"),
+        F.avg(F.when(F.col("split") == "test", F.col("hit").cast("double"))).alias("test_accuracy"),
+    ).withColumn("test_auc", F.lit(float(auc)))
     report_path = job_path(spark, source_dir, "training_report", _date_dir(as_of))
     report.write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path).select("train_rows", "test_rows", "test_accuracy",
