@@ -54,6 +54,28 @@ def parse_decimal_text(c, symbol: str = "R$ ", decimal_mark: str = ",",
     return F.when(s.rlike(DECIMAL_NUMBER), s.try_cast("double"))
 
 
+def like_prefix(pattern: str) -> str:
+    """The literal text a LIKE pattern starts with, up to its first wildcard."""
+    out = []
+    for ch in pattern:
+        if ch in "%_\\":
+            break
+        out.append(ch)
+    return "".join(out)
+
+
+def like_with_prefix(c, pattern: str) -> Column:
+    """``LIKE pattern``, plus the equivalent starts-with test on its literal prefix.
+
+    The starts-with form can be pushed into the Parquet reader (row-group
+    statistics), which a pattern with a ``_`` wildcard cannot.
+    """
+    col = _col(c)
+    prefix = like_prefix(pattern)
+    cond = col.like(pattern)
+    return col.startswith(prefix) & cond if prefix else cond
+
+
 def like_any(c, patterns: Iterable[str]) -> Column:
     """True when the text matches any SQL LIKE pattern (case-sensitive)."""
     col = _col(c)

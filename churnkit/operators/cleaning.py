@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit import config
-from churnkit.functions.text import map_synonyms, parse_decimal_text
+from churnkit.functions.text import like_with_prefix, map_synonyms, parse_decimal_text
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -58,7 +58,7 @@ def fill_category(df: DataFrame, col: str = "prioridade", out: str = "priority",
 def filter_id_pattern(df: DataFrame, col: str = "id_cliente",
                       pattern: str = config.CUSTOMER_ID_PATTERN) -> DataFrame:
     """Keep ids matching a SQL LIKE pattern; NULL ids are dropped."""
-    return df.where(F.col(col).like(pattern))
+    return df.where(like_with_prefix(col, pattern))
 
 
 def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
