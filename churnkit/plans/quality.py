@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit import config
@@ -11,7 +11,7 @@ from churnkit.functions.dates import date_lit
 from churnkit.plans.staging import (MRR_SQL, PLAN_SQL, TICKET_TIE_BREAK, TICKET_TYPE_SQL, mrr_of,
                                     plan_of, ticket_type_of)
 from churnkit.schemas import RAW_CUSTOMERS, RAW_SCHEMAS, RAW_TICKETS, RAW_USAGE
-from churnkit.session import job_path
+from churnkit.session import job_path, work_dir
 from churnkit.sources.raw import read_raw
 
 _AS_OF_SQL = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
@@ -26,10 +26,17 @@ def _rows(table: str, counts: DataFrame, checks: list[str]) -> DataFrame:
         "r.table_name", "r.check", "r.failing_rows", F.col("total_rows").cast("long"))
 
 
-def _exact_copies(raw: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, from a partial aggregation over whole rows."""
-    return (raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("exact_copy")))
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """Each distinct row once with its number of copies ``_n`` (partial aggregation).
+
+    Every check is a property of a row's values, so it is counted as a sum
+    of ``_n`` over distinct rows; exact copies are ``_n - 1`` per row.
+    """
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _count_if(cond) -> F.Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
 
 
 def customer_checks(raw: DataFrame) -> DataFrame:
@@ -48,15 +55,14 @@ def customer_checks(raw: DataFrame) -> DataFrame:
 
 
 def ticket_checks(raw: DataFrame, as_of) -> DataFrame:
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        (F.count(F.lit(1)) - F.count_distinct("id_chamado")).alias("repeated_id"),
-        F.count(F.when(F.col("prioridade").isNull(), 1)).alias("priority_null"),
-        F.count(F.when(ticket_type_of("tipo_chamado") == config.TICKET_TYPE_DEFAULT, 1))
-        .alias("type_other"),
-        F.count(F.when(F.col("data_abertura").isNull(), 1)).alias("date_null"),
-        F.count(F.when(F.col("data_abertura") > date_lit(as_of), 1)).alias("date_future"))
-    counts = counts.join(_exact_copies(raw))
+    counts = _distinct_rows(raw).agg(
+        F.sum("_n").alias("total_rows"),
+        F.sum(F.col("_n") - 1).alias("exact_copy"),
+        (F.sum("_n") - F.count_distinct("id_chamado")).alias("repeated_id"),
+        _count_if(F.col("prioridade").isNull()).alias("priority_null"),
+        _count_if(ticket_type_of("tipo_chamado") == config.TICKET_TYPE_DEFAULT).alias("type_other"),
+        _count_if(F.col("data_abertura").isNull()).alias("date_null"),
+        _count_if(F.col("data_abertura") > date_lit(as_of)).alias("date_future"))
     return _rows(RAW_TICKETS, counts, ["exact_copy", "repeated_id", "priority_null",
                                        "type_other", "date_null", "date_future"])
 
@@ -64,22 +70,24 @@ def ticket_checks(raw: DataFrame, as_of) -> DataFrame:
 def usage_checks(raw: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Usage checks; per-id partial counts are joined to the customer ids, not raw rows."""
     kept = F.col("id_cliente").like(config.CUSTOMER_ID_PATTERN)
-    per_id = raw.groupBy("id_cliente").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("minutos_na_feature").isNull(), 1)).alias("minutes_null"),
-        F.count(F.when(F.col("data_log").isNull(), 1)).alias("date_null"),
-        F.count(F.when(F.col("data_log") > date_lit(as_of), 1)).alias("date_future"))
+    per_id = _distinct_rows(raw).groupBy("id_cliente").agg(
+        F.sum("_n").alias("n"),
+        F.sum(F.col("_n") - 1).alias("copies"),
+        _count_if(F.col("minutos_na_feature").isNull()).alias("minutes_null"),
+        _count_if(F.col("data_log").isNull()).alias("date_null"),
+        _count_if(F.col("data_log") > date_lit(as_of)).alias("date_future"))
     known = customers.select("id_cliente").distinct().withColumn("_known", F.lit(True))
     matched = per_id.join(known, "id_cliente", "left")
     counts = matched.agg(
         F.sum("n").alias("total_rows"),
+        F.sum("copies").alias("exact_copy"),
         F.coalesce(F.sum(F.when(~kept | F.col("id_cliente").isNull(), F.col("n"))), F.lit(0))
         .alias("id_pattern"),
         F.coalesce(F.sum(F.when(kept & F.col("_known").isNull(), F.col("n"))), F.lit(0))
         .alias("unknown_customer"),
         F.sum("minutes_null").alias("minutes_null"),
         F.sum("date_null").alias("date_null"),
-        F.sum("date_future").alias("date_future")).join(_exact_copies(raw))
+        F.sum("date_future").alias("date_future"))
     return _rows(RAW_USAGE, counts, ["exact_copy", "id_pattern", "unknown_customer",
                                      "minutes_null", "date_null", "date_future"])
 
@@ -152,11 +160,22 @@ def rejected_usage(raw: DataFrame) -> DataFrame:
 
 
 def rejected_tickets(raw: DataFrame) -> DataFrame:
-    """Every raw ticket row except the one staging keeps for its id."""
-    w = Window.partitionBy("id_chamado").orderBy(
-        *[F.col(c).asc_nulls_first() for c in TICKET_TIE_BREAK])
-    return (raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") > 1)
-            .drop("_rank").withColumn("reason", F.lit("duplicate_ticket")))
+    """Every raw ticket row except the one staging keeps for its id.
+
+    Rows get a row id; the kept row of each ticket id is the minimum of
+    (staging order, row id), found by a partial aggregation, so a ticket id
+    repeated millions of times is reduced per map task instead of ranked in
+    one task.  Exact copies of the kept row differ only in row id, so which
+    copy stays does not change the rejected rows as a bag.  The tagged table
+    is checkpointed so both passes see the same row ids.
+    """
+    work_dir(raw.sparkSession)
+    tagged = raw.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    kept = (tagged.groupBy("id_chamado")
+            .agg(F.min(F.struct(*TICKET_TIE_BREAK, "_row")).alias("_k"))
+            .select(F.col("_k._row").alias("_row")))
+    return (tagged.join(kept, "_row", "left_anti").drop("_row")
+            .withColumn("reason", F.lit("duplicate_ticket")))
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
