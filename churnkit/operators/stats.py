@@ -33,6 +33,83 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
     return long_form.where(F.col("value").isNotNull())
 
 
+def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float],
+                    value: str = "value", accuracy: int = 10000,
+                    band: float = 0.002) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group with bounded memory per task.
+
+    For each group and probability ``p`` the result is the value at position
+    ``p * (n - 1)`` of the sorted values, interpolated between its neighbours
+    (as ``percentile``).  Instead of holding a group's values in one task, a
+    mergeable sketch (``percentile_approx``, rank error at most ``n / accuracy``)
+    brackets each target rank between the quantiles ``p - band`` and
+    ``p + band``; one pass counts the values below each bracket, and only the
+    values inside it (about ``2 * band * n``) are ranked.  A bracket that
+    misses its target (never expected) is widened to the whole group.
+
+    Returns the group keys, ``n`` and one column ``q<i>`` per probability.
+    """
+    lows = [max(0.0, p - band) for p in probs]
+    highs = [min(1.0, p + band) for p in probs]
+    stats = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(F.col(value), lows, accuracy).alias("_lo"),
+        F.percentile_approx(F.col(value), highs, accuracy).alias("_hi"))
+    result, missed = _quantiles_in_brackets(values, keys, probs, value, stats)
+    if missed.limit(1).count() > 0:
+        wide = (stats.join(missed.select(*keys).distinct(), list(keys), "left_semi")
+                .withColumn("_lo", F.array(*[F.lit(float("-inf"))] * len(probs)))
+                .withColumn("_hi", F.array(*[F.lit(float("inf"))] * len(probs))))
+        redone, _ = _quantiles_in_brackets(values, keys, probs, value, wide)
+        result = result.join(missed.select(*keys).distinct(), list(keys), "left_anti") \
+                       .unionByName(redone)
+    return result
+
+
+def _quantiles_in_brackets(values, keys, probs, value, stats):
+    """Quantiles from per-group brackets; also the (group, target) pairs a bracket missed."""
+    keys = list(keys)
+    k = len(probs)
+    x = F.col(value)
+    # One row per group: bounded by the number of groups.
+    v = values.join(F.broadcast(stats), keys)
+    inside = [(x >= F.col("_lo")[i]) & (x <= F.col("_hi")[i]) for i in range(k)]
+    below = v.groupBy(*keys).agg(
+        *[F.count(F.when(x < F.col("_lo")[i], F.lit(1))).alias(f"_below{i}") for i in range(k)],
+        *[F.count(F.when(inside[i], F.lit(1))).alias(f"_in{i}") for i in range(k)])
+    targets = (stats.join(below, keys)
+               .select(*keys, "_n", F.explode(F.array(*[
+                   F.struct(F.lit(i).alias("t"), F.lit(float(p)).alias("p"),
+                            F.col(f"_below{i}").alias("below"), F.col(f"_in{i}").alias("inside"))
+                   for i, p in enumerate(probs)])).alias("_t"))
+               .select(*keys, "_n", "_t.*")
+               .withColumn("pos", F.col("p") * (F.col("_n") - 1))
+               .withColumn("r_lo", F.floor("pos").cast("long"))
+               .withColumn("r_hi", F.ceil("pos").cast("long")))
+    band_rows = (v.select(*keys, x.alias("_v"), F.explode(F.array(
+        *[F.when(inside[i], F.lit(i)) for i in range(k)])).alias("t"))
+        .where(F.col("t").isNotNull()))
+    distinct = band_rows.groupBy(*keys, "t", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = (Window.partitionBy(*keys, "t").orderBy("_v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (distinct.withColumn("_cum", F.sum("_c").over(w))
+              .join(F.broadcast(targets.select(*keys, "t", "below", "r_lo", "r_hi")),
+                    [*keys, "t"]))
+    reached = F.col("below") + F.col("_cum")
+    picks = ranked.groupBy(*keys, "t").agg(
+        F.min(F.when(reached >= F.col("r_lo") + 1, F.col("_v"))).alias("v_lo"),
+        F.min(F.when(reached >= F.col("r_hi") + 1, F.col("_v"))).alias("v_hi"))
+    solved = targets.join(picks, [*keys, "t"], "left")
+    ok = ((F.col("below") <= F.col("r_lo"))
+          & (F.col("below") + F.col("inside") >= F.col("r_hi") + 1))
+    missed = solved.where(~ok)
+    q = F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * (F.col("v_hi") - F.col("v_lo"))
+    result = (solved.where(ok).groupBy(*keys).agg(
+        F.first("_n").alias("n"),
+        *[F.max(F.when(F.col("t") == i, q)).alias(f"q{i}") for i in range(k)]))
+    return result, missed
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: type, row count, NULL count, and min/median/max of numeric columns."""
     fields = df.schema.fields
@@ -47,10 +124,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
     per_column = counts.select("rows", F.explode(meta).alias("m")).select(
         "m.pos", "m.column_name", "m.data_type", "rows",
         (F.col("rows") - F.col("m.non_null")).alias("nulls"))
-    stats = (unpivot_values(df, numeric).groupBy("column_name")
-             .agg(F.min("value").alias("min_value"),
-                  F.percentile(F.col("value"), 0.5).alias("median_value"),
-                  F.max("value").alias("max_value")))
+    values = unpivot_values(df, numeric)
+    medians = exact_quantiles(values, ["column_name"], [0.5]).select(
+        "column_name", F.col("q0").alias("median_value"))
+    stats = (values.groupBy("column_name")
+             .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+             .join(medians, "column_name"))
     return (per_column.join(F.broadcast(stats), "column_name", "left")
             .orderBy("pos")
             .select("column_name", "data_type", "rows", "nulls", "min_value", "median_value",
@@ -119,16 +198,14 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
 def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     """Interpolated quartiles, 1.5 IQR whiskers and outlier count per column and group.
 
-    Quartiles use the exact ``percentile`` aggregate (linear interpolation at
-    ``p * (n - 1)``); the fences are joined back by broadcast (one row per
-    column and group) and a second pass finds whiskers and outliers.
+    Quartiles are exact (linear interpolation at ``p * (n - 1)``, see
+    :func:`exact_quantiles`); the fences are joined back by broadcast (one row
+    per column and group) and a second pass finds whiskers and outliers.
     """
     values = unpivot_values(df, cols, keep=[by])
-    quartiles = (values.groupBy("column_name", by)
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.percentile(F.col("value"), [0.25, 0.5, 0.75]).alias("q"))
-                 .select("column_name", by, "n", F.col("q")[0].alias("q1"),
-                         F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quartiles = (exact_quantiles(values, ["column_name", by], [0.25, 0.5, 0.75])
+                 .select("column_name", by, "n", F.col("q0").alias("q1"),
+                         F.col("q1").alias("median"), F.col("q2").alias("q3"))
                  .withColumn("fence_low", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
                  .withColumn("fence_high", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
     inside = (F.col("value") >= F.col("fence_low")) & (F.col("value") <= F.col("fence_high"))

@@ -84,3 +84,25 @@ def test_histogram_small_cases(spark):
     r = box_stats(box, ["x"], "g").collect()[0]
     assert (r["q1"], r["median"], r["q3"]) == (1.75, 3.0, 28.0)
     assert (r["whisker_low"], r["whisker_high"], r["outliers"]) == (1.0, 4.0, 1)
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from churnkit.operators.stats import exact_quantiles
+    rng = random.Random(1)
+    # Made-up values: heavy ties plus a continuous tail, groups of very different sizes.
+    rows = [(g, float(rng.choice([1, 1, 1, 2, 3, 5, 8, 13, 100, rng.random() * 1000])))
+            for g in range(5) for _ in range(rng.randint(1, 3000))] + [(9, 7.0)]
+    df = spark.createDataFrame(rows, "g int, value double")
+    probs = [0.25, 0.5, 0.75]
+    for accuracy, band in [(10000, 0.002), (100, 0.0005)]:
+        got = {r["g"]: r for r in exact_quantiles(df, ["g"], probs, accuracy=accuracy,
+                                                  band=band).collect()}
+        for g in {r[0] for r in rows}:
+            vals = np.array(sorted(v for gg, v in rows if gg == g))
+            assert got[g]["n"] == len(vals)
+            for i, p in enumerate(probs):
+                assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)))
