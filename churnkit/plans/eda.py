@@ -109,6 +109,32 @@ def churn_rate_by_contract_month(spark: SparkSession, source_dir: str,
                          extra=[F.avg("customer_tenure_days").alias("avg_tenure_days")])
 
 
+TENURE_BANDS = ((0, 90, "0-90"), (91, 180, "91-180"), (181, 270, "181-270"))
+TENURE_BAND_LAST = "271+"
+
+
+def tenure_band(col: str = "customer_tenure_days"):
+    """Tenure band label of a day count (NULL stays NULL)."""
+    c = F.col(col)
+    expr = None
+    for lo, hi, name in TENURE_BANDS:
+        cond = (c >= lo) & (c <= hi)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.when(c > TENURE_BANDS[-1][1], F.lit(TENURE_BAND_LAST))
+
+
+def churn_rate_by_tenure_band(spark: SparkSession, source_dir: str,
+                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churn percentage and mean revenue per tenure band of labeled customers.
+
+    Bands are 0-90, 91-180, 181-270 and 271+ days since the contract start;
+    rows without a label or a tenure (or with a negative one) are left out.
+    """
+    kpis = _kpis(spark, source_dir, as_of).withColumn("tenure_band", tenure_band())
+    return rate_by_group(kpis.where(F.col("tenure_band").isNotNull()), ["tenure_band"], LABEL,
+                         extra=[F.avg("mrr").alias("avg_mrr")])
+
+
 def top_customers_by_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                              k: int = 100) -> DataFrame:
     """The k customers with the most minutes of product use."""
@@ -344,3 +370,16 @@ KPI_COLUMN_PROFILE_SQL = f"""WITH {KPI_CTES_SQL}
        else "NULL::DOUBLE AS min_value, NULL::DOUBLE AS median_value, NULL::DOUBLE AS max_value")
     + " FROM customer_kpis"
     for c, t in _PROFILE_COLUMNS)
+
+CHURN_RATE_BY_TENURE_BAND_SQL = f"""WITH {KPI_CTES_SQL},
+banded AS (
+    SELECT *, CASE WHEN customer_tenure_days BETWEEN 0 AND 90 THEN '0-90'
+                   WHEN customer_tenure_days BETWEEN 91 AND 180 THEN '91-180'
+                   WHEN customer_tenure_days BETWEEN 181 AND 270 THEN '181-270'
+                   WHEN customer_tenure_days > 270 THEN '271+' END AS tenure_band
+    FROM customer_kpis
+)
+SELECT tenure_band, count(*) AS labeled, count(CASE WHEN churn_status = 1 THEN 1 END) AS churned,
+       100.0 * count(CASE WHEN churn_status = 1 THEN 1 END) / count(*) AS churn_rate_pct,
+       avg(mrr) AS avg_mrr
+FROM banded WHERE churn_status IS NOT NULL AND tenure_band IS NOT NULL GROUP BY tenure_band"""

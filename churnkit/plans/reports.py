@@ -98,6 +98,58 @@ WHERE log_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM stg_custo
 GROUP BY 1, 2"""
 
 
+def usage_trend_by_customer(spark: SparkSession, source_dir: str,
+                            drop_share: float = 0.5) -> DataFrame:
+    """Month-over-month change in each known customer's usage, flagging sharp drops.
+
+    From the monthly usage history: the previous calendar month's usage rows
+    and minutes (0 when the customer had none that month), the change in
+    rows as a percentage (NULL without a previous month), and ``sharp_drop``
+    when rows fell by at least ``drop_share``.  The window is partitioned by
+    customer and holds one row per active month, so no customer is hot.
+    """
+    monthly = monthly_usage_by_customer(spark, source_dir)
+    w = Window.partitionBy("customer_id").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    is_prev = prev_month == F.add_months(F.col("month"), -1)
+    prev_rows = F.when(is_prev, F.lag("usage_rows").over(w)).otherwise(F.lit(0)).cast("long")
+    prev_minutes = F.when(is_prev, F.lag("total_minutes").over(w)).otherwise(F.lit(0)).cast("long")
+    trend = (monthly.withColumn("prev_usage_rows", prev_rows)
+             .withColumn("prev_total_minutes", prev_minutes)
+             .withColumn("rows_change_pct", F.when(
+                 F.col("prev_usage_rows") > 0,
+                 F.lit(100.0) * (F.col("usage_rows") - F.col("prev_usage_rows"))
+                 / F.col("prev_usage_rows"))))
+    return trend.select(
+        "customer_id", "month", "usage_rows", "prev_usage_rows", "total_minutes",
+        "prev_total_minutes", "rows_change_pct",
+        F.coalesce(F.col("rows_change_pct") <= F.lit(-100.0 * drop_share), F.lit(False))
+        .alias("sharp_drop"))
+
+
+USAGE_TREND_BY_CUSTOMER_SQL = f"""{MONTHLY_USAGE_BY_CUSTOMER_SQL.replace("WITH ", "WITH m0 AS (WITH ", 1)}),
+m AS (
+    SELECT *, lag(month) OVER (PARTITION BY customer_id ORDER BY month) AS pm,
+           lag(usage_rows) OVER (PARTITION BY customer_id ORDER BY month) AS pr,
+           lag(total_minutes) OVER (PARTITION BY customer_id ORDER BY month) AS pmin
+    FROM m0
+),
+t AS (
+    SELECT customer_id, month, usage_rows,
+           CASE WHEN pm = month - INTERVAL 1 MONTH THEN pr ELSE 0 END AS prev_usage_rows,
+           total_minutes,
+           CASE WHEN pm = month - INTERVAL 1 MONTH THEN pmin ELSE 0 END AS prev_total_minutes
+    FROM m
+)
+SELECT *, CASE WHEN prev_usage_rows > 0
+               THEN 100.0 * (usage_rows - prev_usage_rows) / prev_usage_rows END
+              AS rows_change_pct,
+       coalesce(CASE WHEN prev_usage_rows > 0
+                     THEN 100.0 * (usage_rows - prev_usage_rows) / prev_usage_rows END <= -50.0,
+                false) AS sharp_drop
+FROM t"""
+
+
 def feature_adoption_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each plan's customers using each feature, with usage volume.
 

@@ -36,6 +36,8 @@ CASES = [
     (eda.kpi_histograms, eda.KPI_HISTOGRAMS_SQL),
     (eda.kpi_box_stats, eda.KPI_BOX_STATS_SQL),
     (eda.kpi_column_profile, eda.KPI_COLUMN_PROFILE_SQL),
+    (eda.churn_rate_by_tenure_band, eda.CHURN_RATE_BY_TENURE_BAND_SQL),
+    (reports.usage_trend_by_customer, reports.USAGE_TREND_BY_CUSTOMER_SQL),
 ]
 
 
