@@ -31,23 +31,31 @@ def load_batches(batches: list[DataFrame], target: str) -> None:
         batch.write.mode("overwrite" if i == 0 else "append").parquet(target)
 
 
+FILES_PER_BATCH = 1000
+
+
 def load_raw_tables(spark: SparkSession, source_dir: str,
-                    names=(RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE, RAW_TICKETS)) -> DataFrame:
+                    names=(RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE, RAW_TICKETS),
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Land each raw table whole, with its fixed schema, under its own name.
 
-    Each landed file of a table is one batch; the first replaces the table,
-    so a rerun (also after a stop) never leaves a second copy.  Returns the
-    row count of every written table.
+    The landed files of a table are loaded in batches of up to
+    ``files_per_batch`` files, each one parallel write job; the first batch
+    replaces the table, so a rerun (also after a stop) never leaves a second
+    copy.  Returns the row count of every written table.
     """
     counts = None
     for name in names:
+        schema = RAW_SCHEMAS[name]
         location = table_location(source_dir, name)
-        files = sorted(scan_source(spark, location, RAW_SCHEMAS[name]).inputFiles())
-        batches = [scan_source(spark, f, RAW_SCHEMAS[name]) for f in files] or \
-            [spark.createDataFrame([], RAW_SCHEMAS[name])]
+        # File names only (listing metadata), to cut the load into batches.
+        files = sorted(scan_source(spark, location, schema).inputFiles())
+        batches = [spark.read.schema(schema).parquet(*files[i:i + files_per_batch])
+                   for i in range(0, len(files), files_per_batch)] or \
+            [spark.createDataFrame([], schema)]
         target = job_path(spark, source_dir, "raw_tables", name)
         load_batches(batches, target)
-        table = spark.read.schema(RAW_SCHEMAS[name]).parquet(target)
+        table = spark.read.schema(schema).parquet(target)
         publish_views({name: table})
         row = table.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.lit(name).alias("table_name"), "rows_loaded")
