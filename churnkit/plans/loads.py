@@ -122,8 +122,8 @@ def merge_ticket_batches(spark: SparkSession, source_dir: str, target: str | Non
                          max_days: int | None = None) -> DataFrame:
     """Maintain the staged ticket table by merging nightly raw ticket loads.
 
-    The state (one kept raw row per ticket id) is versioned by the last
-    applied load day; pending days are merged into the latest version and
+    The state (one kept raw row per ticket id) is versioned by the number of
+    applied load days; pending days are merged into the latest version and
     written as a new one before the ledger records them, so a stop at any
     point resumes at the first unapplied day.  Returns the staged tickets.
     """
@@ -132,21 +132,21 @@ def merge_ticket_batches(spark: SparkSession, source_dir: str, target: str | Non
     raw = read_raw(spark, source_dir, RAW_TICKETS).withColumn("load_date",
                                                               utc_date("carregado_em"))
     ledger = _ledger(spark, ledger_path)
-    applied = [r["load_date"] for r in ledger.agg(F.max("load_date").alias("load_date")).collect()
-               if r["load_date"] is not None]
+    # Versions are numbered by applied load days, so a day landing late (before
+    # an applied one) still produces a new version, never a rewrite of the one read.
+    applied = ledger.select("load_date").distinct().count()
     schema = RAW_SCHEMAS[RAW_TICKETS]
-    state = (spark.read.schema(schema).parquet(f"{root}/state/through={applied[0].isoformat()}")
+    state = (spark.read.schema(schema).parquet(f"{root}/state/v={applied}")
              if applied else spark.createDataFrame([], schema))
     pending = _pending_days(raw, ledger, max_days)
     if pending:
         batch = raw.where(F.col("load_date").isin(*pending)).select(*schema.fieldNames())
-        through = max(pending).isoformat()
-        merge_batch(state, batch).write.mode("overwrite").parquet(
-            f"{root}/state/through={through}")
+        version = f"{root}/state/v={applied + len(pending)}"
+        merge_batch(state, batch).write.mode("overwrite").parquet(version)
         (raw.where(F.col("load_date").isin(*pending)).groupBy("load_date")
          .agg(F.count(F.lit(1)).alias("rows_appended"))
          .write.mode("append").parquet(ledger_path))
-        state = spark.read.schema(schema).parquet(f"{root}/state/through={through}")
+        state = spark.read.schema(schema).parquet(version)
     staged = stage_tickets_frame(state).select(*STAGED_TICKET_COLUMNS)
     publish_views({"stg_tickets": staged})
     return staged

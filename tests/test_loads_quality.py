@@ -110,3 +110,17 @@ def test_quarantine_accounts_for_every_rejected_row(spark, data_root):
     staged = staging.staged_tables(spark, src)
     for name in (RAW_CUSTOMERS, RAW_USAGE, RAW_TICKETS):
         assert per_table.get(name, 0) == read_raw(spark, src, name).count() - staged[name].count()
+
+
+def test_merge_accepts_a_day_landing_after_later_days(spark, sf_dir):
+    src = tempfile.mkdtemp(prefix="landed-late-")
+    raw = read_raw(spark, sf_dir, RAW_TICKETS)
+    late = F.to_date("carregado_em") == F.lit("2024-12-02")
+    for name in (RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE):
+        read_raw(spark, sf_dir, name).write.parquet(f"{src}/{name}.parquet")
+    raw.where(~late).write.parquet(f"{src}/{RAW_TICKETS}.parquet")
+    target = tempfile.mkdtemp(prefix="ticket-merge-late-")
+    loads.merge_ticket_batches(spark, src, target=target)
+    raw.where(late).write.mode("append").parquet(f"{src}/{RAW_TICKETS}.parquet")
+    merged = loads.merge_ticket_batches(spark, src, target=target)
+    assert rows(merged) == rows(staging.stage_tickets(spark, src))
