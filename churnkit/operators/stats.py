@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.operators.ranking import rank_groups
+from churnkit.session import work_dir
 
 
 def type_name(dtype: T.DataType) -> str:
@@ -26,6 +27,12 @@ def type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that several passes read, so its inputs are computed once."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def unpivot_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per (input row, column) with the value as a double; NULL values dropped."""
     long_form = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
@@ -33,9 +40,14 @@ def unpivot_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ())
     return long_form.where(F.col("value").isNotNull())
 
 
+# Largest group whose values the exact ``percentile`` aggregate may hold in one task.
+IN_MEMORY_QUANTILE_LIMIT = 1_000_000
+
+
 def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[float],
                     value: str = "value", accuracy: int = 10000,
-                    band: float = 0.002) -> DataFrame:
+                    band: float = 0.002,
+                    in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
     """Exact, linearly interpolated quantiles per group with bounded memory per task.
 
     For each group and probability ``p`` the result is the value at position
@@ -47,8 +59,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
     values inside it (about ``2 * band * n``) are ranked.  A bracket that
     misses its target (never expected) is widened to the whole group.
 
+    Groups of at most ``in_memory_limit`` values (checked first, with one
+    count per group) take the direct route: the exact ``percentile``
+    aggregate, which holds a group's distinct values in one task.
+
     Returns the group keys, ``n`` and one column ``q<i>`` per probability.
     """
+    largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= in_memory_limit:
+        return (values.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), list(probs)).alias("_q"))
+                .select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]))
     lows = [max(0.0, p - band) for p in probs]
     highs = [min(1.0, p + band) for p in probs]
     stats = values.groupBy(*keys).agg(
@@ -56,7 +77,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
         F.percentile_approx(F.col(value), lows, accuracy).alias("_lo"),
         F.percentile_approx(F.col(value), highs, accuracy).alias("_hi"))
     result, missed = _quantiles_in_brackets(values, keys, probs, value, stats)
-    if missed.limit(1).count() > 0:
+    if missed.count() > 0:
         wide = (stats.join(missed.select(*keys).distinct(), list(keys), "left_semi")
                 .withColumn("_lo", F.array(*[F.lit(float("-inf"))] * len(probs)))
                 .withColumn("_hi", F.array(*[F.lit(float("inf"))] * len(probs))))
@@ -99,7 +120,8 @@ def _quantiles_in_brackets(values, keys, probs, value, stats):
     picks = ranked.groupBy(*keys, "t").agg(
         F.min(F.when(reached >= F.col("r_lo") + 1, F.col("_v"))).alias("v_lo"),
         F.min(F.when(reached >= F.col("r_hi") + 1, F.col("_v"))).alias("v_hi"))
-    solved = targets.join(picks, [*keys, "t"], "left")
+    # One row per (group, target): small, and read twice (result and misses).
+    solved = targets.join(picks, [*keys, "t"], "left").checkpoint(eager=True)
     ok = ((F.col("below") <= F.col("r_lo"))
           & (F.col("below") + F.col("inside") >= F.col("r_hi") + 1))
     missed = solved.where(~ok)
@@ -124,7 +146,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     per_column = counts.select("rows", F.explode(meta).alias("m")).select(
         "m.pos", "m.column_name", "m.data_type", "rows",
         (F.col("rows") - F.col("m.non_null")).alias("nulls"))
-    values = unpivot_values(df, numeric)
+    values = stable(unpivot_values(df, numeric))
     medians = exact_quantiles(values, ["column_name"], [0.5]).select(
         "column_name", F.col("q0").alias("median_value"))
     stats = (values.groupBy("column_name")
@@ -202,7 +224,7 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
     :func:`exact_quantiles`); the fences are joined back by broadcast (one row
     per column and group) and a second pass finds whiskers and outliers.
     """
-    values = unpivot_values(df, cols, keep=[by])
+    values = stable(unpivot_values(df, cols, keep=[by]))
     quartiles = (exact_quantiles(values, ["column_name", by], [0.25, 0.5, 0.75])
                  .select("column_name", by, "n", F.col("q0").alias("q1"),
                          F.col("q1").alias("median"), F.col("q2").alias("q3"))

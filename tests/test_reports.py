@@ -100,9 +100,9 @@ def test_exact_quantiles_match_numpy(spark):
             for g in range(5) for _ in range(rng.randint(1, 3000))] + [(9, 7.0)]
     df = spark.createDataFrame(rows, "g int, value double")
     probs = [0.25, 0.5, 0.75]
-    for accuracy, band in [(10000, 0.002), (100, 0.0005)]:
+    for accuracy, band, limit in [(10000, 0.002, 0), (100, 0.0005, 0), (10000, 0.002, 10**6)]:
         got = {r["g"]: r for r in exact_quantiles(df, ["g"], probs, accuracy=accuracy,
-                                                  band=band).collect()}
+                                                  band=band, in_memory_limit=limit).collect()}
         for g in {r[0] for r in rows}:
             vals = np.array(sorted(v for gg, v in rows if gg == g))
             assert got[g]["n"] == len(vals)
