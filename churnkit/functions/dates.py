@@ -45,3 +45,9 @@ def utc_date(c) -> Column:
     """Calendar date of a timestamp in UTC, independent of the session time zone."""
     col = F.col(c) if isinstance(c, str) else c
     return F.to_date(F.to_utc_timestamp(col, F.current_timezone()))
+
+
+def utc_hour_start(c) -> Column:
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col) / 3600) * 3600)

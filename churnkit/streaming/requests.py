@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.config import DEFAULT_AS_OF
+from churnkit.functions.dates import utc_hour_start
 from churnkit.operators import model as mdl
 from churnkit.plans.scoring import (REQUEST_SCORE_COLUMNS, score_requests_frame,
                                     scoring_inputs_of_requests)
@@ -73,7 +74,7 @@ def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAU
     model = _model(spark, source_dir, as_of, model_file)
     requests = distinct_requests(
         raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger), late_tolerance)
-    hour = F.date_trunc("hour", F.col("requested_at")).alias("hour_start")
+    hour = utc_hour_start("requested_at").alias("hour_start")
     scored = score_requests_frame(model, scoring_inputs_of_requests(requests), keep=[hour])
     counts = (scored.groupBy("hour_start",
                              F.coalesce("risk_tier", F.lit("invalid")).alias("risk_tier"))
