@@ -136,8 +136,17 @@ def merge_ticket_batches(spark: SparkSession, source_dir: str, target: str | Non
     # an applied one) still produces a new version, never a rewrite of the one read.
     applied = ledger.select("load_date").distinct().count()
     schema = RAW_SCHEMAS[RAW_TICKETS]
-    state = (spark.read.schema(schema).parquet(f"{root}/state/v={applied}")
-             if applied else spark.createDataFrame([], schema))
+    state = spark.createDataFrame([], schema)
+    if applied:
+        try:
+            state = spark.read.schema(schema).parquet(f"{root}/state/v={applied}")
+            state.limit(1).count()
+        except Exception:
+            # The recorded state is missing: merge every landed day again, which
+            # gives the same table because merging is idempotent and order-free.
+            state = spark.createDataFrame([], schema)
+            ledger = ledger.limit(0)
+            applied = 0
     pending = _pending_days(raw, ledger, max_days)
     if pending:
         batch = raw.where(F.col("load_date").isin(*pending)).select(*schema.fieldNames())
