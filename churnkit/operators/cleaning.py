@@ -93,3 +93,8 @@ def prepare_features(df: DataFrame, features: Sequence[str] = config.MODEL_FEATU
     if label is not None:
         cols.append(F.col(label).cast("int").alias(label))
     return df.select(*cols)
+
+
+def append_rows(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Bag union by column name; duplicates stay (no shuffle)."""
+    return df.unionByName(other)

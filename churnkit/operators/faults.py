@@ -118,3 +118,13 @@ def orphan_usage_rows(spark, n: int, orphan_id: str, as_of, seed, loaded_at: dt.
         _choice(features, seed, f"{tag}:feature", key).alias("feature_usada"),
         minutes.cast("long").alias("minutos_na_feature"),
         F.lit(loaded_at).cast("timestamp").alias("carregado_em"))
+
+
+def inject_orphans(events: DataFrame, customers: DataFrame, n: int, orphan_id: str, as_of, seed,
+                   loaded_at: dt.datetime | None = None, key: str = "id_cliente") -> DataFrame:
+    """Append ``n`` usage rows of ``orphan_id``; an id that is a real customer is rejected."""
+    if customers.where(F.col(key) == F.lit(orphan_id)).limit(1).count() > 0:
+        raise ValueError(f"orphan id {orphan_id!r} is a real customer id")
+    loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
+    return events.unionByName(orphan_usage_rows(events.sparkSession, n, orphan_id, as_of, seed,
+                                                loaded_at))

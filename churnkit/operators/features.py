@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit import config
@@ -21,6 +21,13 @@ def zero_filled(col: str, dtype: str = "long") -> Column:
     return F.coalesce(F.col(col), F.lit(0).cast(dtype)).cast(dtype)
 
 
+def zero_fill_metrics(df: DataFrame, cols: Iterable[str], dtype: str = "long") -> DataFrame:
+    """Set aggregates that a left join left NULL to 0."""
+    fill = set(cols)
+    return df.select(*[zero_filled(c, dtype).alias(c) if c in fill else F.col(c)
+                       for c in df.columns])
+
+
 def recency(date_col: str, as_of, missing: int = config.MISSING_RECENCY_DAYS) -> Column:
     """Days since the last event, ``missing`` when there was none."""
     return recency_days(date_col, as_of, missing)

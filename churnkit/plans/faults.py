@@ -7,7 +7,6 @@ whole chain before it.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,13 +89,9 @@ def inject_orphan_usage(spark: SparkSession, source_dir: str, n: int = 200,
                         orphan_id: str = "cli_99999", as_of=config.DEFAULT_AS_OF,
                         seed=42) -> DataFrame:
     """All raw usage rows plus ``n`` rows of a customer id that must not exist."""
-    customers = read_raw(spark, source_dir, RAW_CUSTOMERS)
-    if customers.where(F.col("id_cliente") == F.lit(orphan_id)).limit(1).count() > 0:
-        raise ValueError(f"orphan id {orphan_id!r} is a real customer id")
-    usage = read_raw(spark, source_dir, RAW_USAGE)
-    extra = faults.orphan_usage_rows(spark, n, orphan_id, as_of, seed,
-                                     dt.datetime.now(dt.timezone.utc))
-    return usage.unionByName(extra)
+    return faults.inject_orphans(read_raw(spark, source_dir, RAW_USAGE),
+                                 read_raw(spark, source_dir, RAW_CUSTOMERS), n, orphan_id, as_of,
+                                 seed)
 
 
 def corrupt_customers_frame(clean: DataFrame, seed=42) -> DataFrame:

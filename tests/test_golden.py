@@ -167,3 +167,12 @@ def test_risk_tiers(spark):
 def test_try_divide_gives_null_on_zero(spark):
     row = spark.range(1).select(F.try_divide(F.lit(1.0), F.lit(0.0)).alias("x")).first()
     assert row["x"] is None
+
+
+def test_small_operators(spark):
+    from churnkit.operators.cleaning import append_rows, select_numeric
+    from churnkit.operators.features import zero_fill_metrics
+    a = spark.createDataFrame([("x", None, 1.0)], "k string, n long, d double")
+    assert zero_fill_metrics(a, ["n"]).first()["n"] == 0
+    assert append_rows(a, a).count() == 2
+    assert select_numeric(a, exclude=["d"]).columns == ["n"]
