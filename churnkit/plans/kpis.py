@@ -80,14 +80,21 @@ def kpi_table_path(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def write_customer_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                        path: str | None = None) -> DataFrame:
+                        path: str | None = None,
+                        staged: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build the KPI table and write it for ``as_of``, replacing an earlier run.
 
+    ``staged`` gives the four staged relations (keyed by raw table name) when
+    they are already materialized; otherwise they are staged from the source.
     The write replaces only that date's folder; the table read back from it
     is returned, so later consumers reuse it instead of recomputing it.
     """
     path = path or kpi_table_path(spark, source_dir, as_of)
-    kpis = customer_kpis_from_source(spark, source_dir, as_of, publish=True)
+    if staged is None:
+        kpis = customer_kpis_from_source(spark, source_dir, as_of, publish=True)
+    else:
+        kpis = customer_kpis(staged[RAW_CUSTOMERS], staged[RAW_TICKETS], staged[RAW_USAGE],
+                             staged[RAW_LABELS], as_of)
     kpis.write.mode("overwrite").parquet(path)
     result = spark.read.parquet(path).select(*KPI_COLUMNS)
     publish_views({"customer_kpis": result})

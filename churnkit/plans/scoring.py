@@ -129,11 +129,13 @@ def nightly_churn_refresh(spark: SparkSession, source_dir: str,
     training.
     """
     date_dir = f"as_of={as_date(as_of).isoformat()}"
+    written = {}
     for raw_name, staged in staged_tables(spark, source_dir).items():
         path = job_path(spark, source_dir, "staged", STAGED_VIEW_NAMES[raw_name], date_dir)
         staged.write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(STAGED_VIEW_NAMES[raw_name])
-    kpis = write_customer_kpis(spark, source_dir, as_of)
+        written[raw_name] = spark.read.parquet(path)
+        written[raw_name].createOrReplaceTempView(STAGED_VIEW_NAMES[raw_name])
+    kpis = write_customer_kpis(spark, source_dir, as_of, staged=written)
     report_path = job_path(spark, source_dir, "kpi_validation", date_dir)
     validate_customer_kpis_frame(kpis).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
@@ -141,6 +143,6 @@ def nightly_churn_refresh(spark: SparkSession, source_dir: str,
     if duplicates is not None and duplicates["failing_rows"] > 0:
         raise RuntimeError(f"KPI table has {duplicates['failing_rows']} duplicate customer ids; "
                            "training stopped")
-    train_churn_model(spark, source_dir, as_of)
+    train_churn_model(spark, source_dir, as_of, kpis=kpis)
     model = mdl.load_model(model_path(spark, source_dir, as_of))
     return write_scores(spark, source_dir, score_customers_frame(model, kpis), as_of)

@@ -41,9 +41,16 @@ def split_path(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> str
 
 
 def write_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                test_size=config.TEST_SIZE, seed=config.SPLIT_SEED) -> DataFrame:
-    """Persist the feature matrix with its train/test split and training weights."""
-    features = training_features_frame(customer_kpis_from_source(spark, source_dir, as_of))
+                test_size=config.TEST_SIZE, seed=config.SPLIT_SEED,
+                kpis: DataFrame | None = None) -> DataFrame:
+    """Persist the feature matrix with its train/test split and training weights.
+
+    ``kpis`` is a KPI table already built for ``as_of``; without it the KPI
+    table is built from the source folder.
+    """
+    if kpis is None:
+        kpis = customer_kpis_from_source(spark, source_dir, as_of)
+    features = training_features_frame(kpis)
     split = split_frame(features, test_size, seed)
     weights = balanced_weights(split.where(F.col("split") == "train"), LABEL)
     # One weight per class present: a table bounded by the class count.
@@ -75,13 +82,14 @@ def predictions_frame(model: PipelineModel, split: DataFrame) -> DataFrame:
         "customer_id", F.col(LABEL).cast("int").alias(LABEL), "probability", "prediction")
 
 
-def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                      kpis: DataFrame | None = None) -> DataFrame:
     """Split, train the class-weighted boosted trees, save, evaluate on the hold-out.
 
     Returns (and writes) one row: train_rows, test_rows, test_accuracy and
-    test_auc.
+    test_auc.  ``kpis`` reuses a KPI table already built for ``as_of``.
     """
-    split = write_split(spark, source_dir, as_of)
+    split = write_split(spark, source_dir, as_of, kpis=kpis)
     path = model_path(spark, source_dir, as_of)
     fit_and_save(spark, split, path)
     model = mdl.load_model(path)

@@ -82,3 +82,31 @@ def test_request_scoring(spark, sf01, trained):
     scored = scoring.score_request_batch(spark, sf01)
     assert scored.where(~F.col("valid") & F.col("probability").isNotNull()).count() == 0
     assert scored.where(F.col("valid") & F.col("risk_tier").isNull()).count() == 0
+
+
+def test_nightly_refresh_reruns_to_the_same_scores(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    first = {r["customer_id"]: (r["probability"], r["risk_tier"])
+             for r in scoring.nightly_churn_refresh(spark, src).collect()}
+    second = {r["customer_id"]: (r["probability"], r["risk_tier"])
+              for r in scoring.nightly_churn_refresh(spark, src).collect()}
+    from churnkit.plans.kpis import customer_kpis_from_source
+    assert len(first) == customer_kpis_from_source(spark, src).count()
+    assert first == second
+
+
+def test_nightly_refresh_stops_on_duplicate_ids(spark, sf_dir):
+    import tempfile
+
+    from churnkit.schemas import RAW_CUSTOMERS, RAW_LABELS, RAW_TICKETS, RAW_USAGE
+    from churnkit.sources.raw import read_raw
+    dest = tempfile.mkdtemp(prefix="dup-labels-")
+    for name in (RAW_CUSTOMERS, RAW_TICKETS, RAW_USAGE):
+        read_raw(spark, sf_dir, name).write.parquet(f"{dest}/{name}.parquet")
+    labels = read_raw(spark, sf_dir, RAW_LABELS)
+    # A made-up second label row for one customer makes its KPI row appear twice.
+    labels.unionByName(labels.limit(1)).write.parquet(f"{dest}/{RAW_LABELS}.parquet")
+    with pytest.raises(RuntimeError, match="duplicate customer ids"):
+        scoring.nightly_churn_refresh(spark, dest)
+    with pytest.raises(FileNotFoundError):
+        mdl.load_model(training.model_path(spark, dest))
