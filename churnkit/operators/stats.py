@@ -196,7 +196,7 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     A constant column spans its value +/- 0.5.  Value ``x`` falls in bin
     ``floor((x - lo) / w)``, and the maximum in the last bin.
     """
-    values = unpivot_values(df, cols)
+    values = stable(unpivot_values(df, cols))
     ranges = (values.groupBy("column_name")
               .agg(F.min("value").alias("v_min"), F.max("value").alias("v_max"))
               .withColumn("lo", F.when(F.col("v_min") == F.col("v_max"), F.col("v_min") - 0.5)
