@@ -157,3 +157,74 @@ def kpi_snapshots_monthly(spark: SparkSession, source_dir: str,
     (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+DRIFT_BINS = 10
+DRIFT_FLOOR = 1e-4
+DRIFT_ALERT = 0.2
+
+
+def feature_drift_frame(snapshot_rows: DataFrame, features=None, bins: int = DRIFT_BINS,
+                        floor: float = DRIFT_FLOOR, alert: float = DRIFT_ALERT) -> DataFrame:
+    """Population stability of each model feature between consecutive snapshots.
+
+    Bins are the exact quantile cut points (deciles by default) of the previous
+    snapshot's values, NULL counted as 0 as the model sees it; a value falls in
+    the bin of how many cut points lie below it.  With shares floored at
+    ``floor``, PSI = sum over bins of (current - previous) * ln(current /
+    previous); ``drifted`` is PSI >= ``alert``.
+    """
+    from churnkit.operators.stats import exact_quantiles, stable, unpivot_values
+    features = list(features or config.MODEL_FEATURES)
+    filled = snapshot_rows.select("snapshot_date", *[
+        F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features])
+    values = stable(unpivot_values(filled, features, keep=["snapshot_date"]))
+    probs = [i / bins for i in range(1, bins)]
+    cuts = exact_quantiles(values, ["snapshot_date", "column_name"], probs).select(
+        "snapshot_date", "column_name", "n",
+        F.array(*[F.col(f"q{i}") for i in range(len(probs))]).alias("cuts"))
+    # Consecutive snapshot pairs: a window over the distinct dates (a dozen rows).
+    dates = values.select("snapshot_date").distinct()
+    following = (dates.withColumn("next", F.lead("snapshot_date").over(
+        Window.orderBy("snapshot_date"))).where(F.col("next").isNotNull())
+        .select(F.col("snapshot_date").alias("prev_snapshot_date"),
+                F.col("next").alias("snapshot_date")))
+    # One row per (pair, feature) with the previous snapshot's cut points.
+    pairs = following.join(cuts.withColumnRenamed("snapshot_date", "prev_snapshot_date"),
+                           "prev_snapshot_date")
+    vals = values.select(F.col("snapshot_date").alias("v_date"),
+                         F.col("column_name").alias("v_col"), "value")
+
+    def shares(side: str):
+        date_col = "snapshot_date" if side == "cur" else "prev_snapshot_date"
+        bounds = F.broadcast(pairs.select("snapshot_date", "prev_snapshot_date",
+                                          "column_name", "cuts"))
+        joined = vals.join(bounds, (vals["v_date"] == bounds[date_col])
+                           & (vals["v_col"] == bounds["column_name"]))
+        binned = joined.select("snapshot_date", "prev_snapshot_date", "column_name",
+                               F.size(F.filter("cuts", lambda c: c < F.col("value")))
+                               .alias("bin"))
+        return binned.groupBy("snapshot_date", "prev_snapshot_date", "column_name", "bin").agg(
+            F.count(F.lit(1)).alias(f"n_{side}"))
+
+    grid = pairs.select("snapshot_date", "prev_snapshot_date", "column_name",
+                        F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    keys = ["snapshot_date", "prev_snapshot_date", "column_name"]
+    counts = (grid.join(shares("cur"), [*keys, "bin"], "left")
+              .join(shares("prev"), [*keys, "bin"], "left")
+              .fillna(0, ["n_cur", "n_prev"]))
+    totals = Window.partitionBy(*keys)
+    cur = F.greatest(F.col("n_cur") / F.sum("n_cur").over(totals), F.lit(floor))
+    prev = F.greatest(F.col("n_prev") / F.sum("n_prev").over(totals), F.lit(floor))
+    psi = (counts.withColumn("term", (cur - prev) * F.log(cur / prev))
+           .groupBy(*keys).agg(F.sum("n_prev").alias("rows_prev"),
+                               F.sum("n_cur").alias("rows_cur"),
+                               F.sum("term").alias("psi")))
+    return psi.select("snapshot_date", F.col("column_name").alias("feature"),
+                      "prev_snapshot_date", "rows_prev", "rows_cur", "psi",
+                      (F.col("psi") >= F.lit(alert)).alias("drifted"))
+
+
+def kpi_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-over-month drift (PSI) of each model feature across the monthly KPI snapshots."""
+    return feature_drift_frame(kpi_snapshots_frame(spark, source_dir))

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnkit.plans import loads, quality, snapshots, staging
@@ -124,3 +125,27 @@ def test_merge_accepts_a_day_landing_after_later_days(spark, sf_dir):
     raw.where(late).write.mode("append").parquet(f"{src}/{RAW_TICKETS}.parquet")
     merged = loads.merge_ticket_batches(spark, src, target=target)
     assert rows(merged) == rows(staging.stage_tickets(spark, src))
+
+
+def test_feature_drift_matches_a_direct_computation(spark, sf_dir):
+    import numpy as np
+
+    from churnkit import config
+    snap = snapshots.kpi_snapshots_frame(spark, sf_dir).toPandas()
+    got = snapshots.kpi_feature_drift(spark, sf_dir).toPandas()
+    dates = sorted(snap.snapshot_date.unique())
+    assert len(got) == (len(dates) - 1) * len(config.MODEL_FEATURES)
+    for prev, cur in zip(dates, dates[1:]):
+        for f in config.MODEL_FEATURES:
+            pv = snap.loc[snap.snapshot_date == prev, f].fillna(0).astype(float).values
+            cv = snap.loc[snap.snapshot_date == cur, f].fillna(0).astype(float).values
+            cuts = [np.quantile(pv, i / 10) for i in range(1, 10)]
+
+            def share(v):
+                b = np.array([sum(c < x for c in cuts) for x in v])
+                return np.array([max((b == i).sum() / len(v), 1e-4) for i in range(10)])
+
+            p, c = share(pv), share(cv)
+            row = got[(got.snapshot_date == cur) & (got.feature == f)]
+            assert float(row.psi.iloc[0]) == pytest.approx(float(((c - p) * np.log(c / p)).sum()))
+            assert bool(row.drifted.iloc[0]) == (float(row.psi.iloc[0]) >= 0.2)
