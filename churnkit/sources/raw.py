@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,19 +36,6 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return scan_source(spark, table_location(source_dir, name), RAW_SCHEMAS[name])
 
 
-def read_raw_stream(spark: SparkSession, source_dir: str, name: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed raw table as a file stream (new files become new batches)."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    location = table_location(source_dir, name)
-    if os.path.isfile(location):
-        # A single landed file: stream the folder's files of that name.
-        location = os.path.join(os.path.dirname(location), f"{name}.parquet")
-    return reader.parquet(location)
-
-
 def publish_views(relations: Mapping[str, DataFrame]) -> None:
     """Expose relations under names that SQL can query in this session."""
     for name, df in relations.items():
