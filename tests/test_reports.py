@@ -108,3 +108,13 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[g]["n"] == len(vals)
             for i, p in enumerate(probs):
                 assert got[g][f"q{i}"] == pytest.approx(float(np.quantile(vals, p)))
+
+
+def test_churn_eda_reports_writes_every_report(spark, sf_dir):
+    summary = {r["report"]: r for r in eda.churn_eda_reports(spark, sf_dir).collect()}
+    assert set(summary) == {"kpi_column_profile", "churn_label_distribution", "plan_distribution",
+                            "kpi_histograms", "kpi_box_stats", "churn_rate_by_plan"}
+    assert summary["kpi_column_profile"]["rows"] == 19
+    assert summary["kpi_histograms"]["rows"] == 14 * 30
+    written = spark.read.parquet(summary["churn_rate_by_plan"]["path"])
+    assert written.count() == eda.churn_rate_by_plan(spark, sf_dir).count()
