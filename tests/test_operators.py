@@ -109,3 +109,10 @@ def test_views_and_excluding_scan(spark):
     df = spark.createDataFrame([("a", "n", 1)], "customer_id string, company_name string, x long")
     publish_views({"kpi_view_for_test": df})
     assert scan_excluding(spark, "kpi_view_for_test", ["company_name"]).columns == ["customer_id", "x"]
+
+
+def test_command_line_lists_every_job():
+    from churnkit.__main__ import jobs
+    names = set(jobs())
+    assert {"build_customer_kpis", "nightly_churn_refresh", "stream_customer_kpis",
+            "kpi_snapshots_monthly", "raw_quality_report"} <= names
