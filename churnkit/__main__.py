@@ -32,7 +32,8 @@ def jobs() -> dict:
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
                     and list(sig.parameters)[:2] == ["spark", "source_dir"]
-                    and str(sig.return_annotation) == "DataFrame"):
+                    and str(sig.return_annotation) == "DataFrame"
+                    and all(p.default is not p.empty for p in list(sig.parameters.values())[2:])):
                 found[name] = fn
     return found
 
