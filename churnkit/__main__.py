@@ -1,7 +1,9 @@
 """Run one churnkit job from the command line.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m churnkit \
-        nightly_churn_refresh /data/landed/2025-07-01 --as-of 2025-06-30
+    python -m churnkit nightly_churn_refresh /data/landed/2025-07-01 --as-of 2025-06-30
+
+    spark-submit --py-files churnkit.zip --conf spark.checkpoint.dir=<shared folder> \
+        churnkit/__main__.py nightly_churn_refresh /data/landed/2025-07-01
 
 The job's result is written below the work folder by the job itself (for the
 jobs that persist results); ``--show N`` also prints its first rows.
