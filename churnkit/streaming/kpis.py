@@ -17,7 +17,8 @@ from churnkit.plans.staging import (stage_customers_frame, stage_labels_frame,
 from churnkit.schemas import RAW_CUSTOMERS, RAW_LABELS, RAW_SCHEMAS, RAW_TICKETS, RAW_USAGE
 from churnkit.session import job_path
 from churnkit.sources.raw import read_raw
-from churnkit.streaming.state import BatchVersions, raw_stream, run_until_caught_up
+from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
+                                     run_until_caught_up)
 from churnkit.streaming.usage import PAIRS_SCHEMA
 
 STREAM_KPI_COLUMNS = [
@@ -57,7 +58,7 @@ def stream_customer_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     KPI table is rebuilt from the static customers and labels and the two
     states, so it always equals the batch KPI table of the rows seen so far.
     """
-    root = job_path(spark, source_dir, "streams", "customer_kpis",
+    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "customer_kpis",
                     f"as_of={DEFAULT_AS_OF.isoformat() if as_of is None else str(as_of)}")
     pairs_state = BatchVersions(spark, f"{root}/usage_pairs", PAIRS_SCHEMA)
     tickets_state = BatchVersions(spark, f"{root}/tickets_kept", RAW_SCHEMAS[RAW_TICKETS])

@@ -14,7 +14,8 @@ from churnkit.plans.scoring import (REQUEST_SCORE_COLUMNS, score_requests_frame,
 from churnkit.plans.training import trained_model
 from churnkit.schemas import SCORE_REQUESTS
 from churnkit.session import job_path
-from churnkit.streaming.state import BatchVersions, raw_stream, run_until_caught_up
+from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
+                                     run_until_caught_up)
 
 TIER_COUNT_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampType()), T.StructField("risk_tier", T.StringType()),
@@ -48,7 +49,7 @@ def stream_score_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     The file sink commits each batch's files with the checkpoint, so a
     restart neither drops nor repeats an output row.
     """
-    root = job_path(spark, source_dir, "streams", "score_requests")
+    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "score_requests")
     model = _model(spark, source_dir, as_of, model_file)
     requests = distinct_requests(
         raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger), late_tolerance)
@@ -70,7 +71,7 @@ def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAU
     kept in the checkpoint's state store; each batch writes the current
     counts (one row per hour and tier) as a new version of the result table.
     """
-    root = job_path(spark, source_dir, "streams", "request_tier_counts")
+    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "request_tier_counts")
     model = _model(spark, source_dir, as_of, model_file)
     requests = distinct_requests(
         raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger), late_tolerance)

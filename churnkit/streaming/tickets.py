@@ -8,7 +8,8 @@ from churnkit.plans.loads import merge_batch
 from churnkit.plans.staging import stage_tickets_frame
 from churnkit.schemas import RAW_SCHEMAS, RAW_TICKETS
 from churnkit.session import job_path
-from churnkit.streaming.state import BatchVersions, raw_stream, run_until_caught_up
+from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
+                                     run_until_caught_up)
 
 
 def stream_ticket_dedup(spark: SparkSession, source_dir: str,
@@ -20,7 +21,7 @@ def stream_ticket_dedup(spark: SparkSession, source_dir: str,
     one, because each batch keeps the staging minimum over the previous state
     and the new rows.
     """
-    root = job_path(spark, source_dir, "streams", "ticket_dedup")
+    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "ticket_dedup")
     state = BatchVersions(spark, f"{root}/kept", RAW_SCHEMAS[RAW_TICKETS])
 
     def merge(batch, batch_id):

@@ -13,7 +13,8 @@ from churnkit.plans.staging import stage_customers_frame, stage_usage_frame
 from churnkit.schemas import RAW_CUSTOMERS, RAW_USAGE, STAGED_USAGE_COLUMNS
 from churnkit.session import job_path
 from churnkit.sources.raw import read_raw
-from churnkit.streaming.state import BatchVersions, raw_stream, run_until_caught_up
+from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
+                                     run_until_caught_up)
 
 PAIRS_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("feature_used", T.StringType()),
@@ -32,7 +33,7 @@ DAILY_SCHEMA = T.StructType([
 
 
 def _root(spark, source_dir, name):
-    return job_path(spark, source_dir, "streams", name)
+    return job_path(spark, source_dir, "streams", STREAM_LAYOUT, name)
 
 
 def stream_usage_features(spark: SparkSession, source_dir: str,
