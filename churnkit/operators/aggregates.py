@@ -84,7 +84,8 @@ def ticket_features(tickets: DataFrame, as_of, key: str = "customer_id",
 
 
 def usage_features(usage: DataFrame, key: str = "customer_id",
-                   financial_patterns: Iterable[str] = config.FINANCIAL_FEATURE_PATTERNS) -> DataFrame:
+                   financial_patterns: Iterable[str] = config.FINANCIAL_FEATURE_PATTERNS,
+                   ) -> DataFrame:
     """Per-customer usage aggregates from staged usage, in one pass.
 
     Columns: total_logins (usage rows, repeats included), total_minutes,

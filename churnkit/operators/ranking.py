@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_groups(report: DataFrame, order: Sequence[Column], position: str = "position") -> DataFrame:
+def rank_groups(report: DataFrame, order: Sequence[Column],
+                position: str = "position") -> DataFrame:
     """Number the rows of a small, already aggregated report in ``order``.
 
     The window has no partition key, so it runs in one task; use it only on

@@ -68,7 +68,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], probs: Sequence[floa
     largest = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
     if largest is not None and largest <= in_memory_limit:
         return (values.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), list(probs)).alias("_q"))
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile(F.col(value), list(probs)).alias("_q"))
                 .select(*keys, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]))
     lows = [max(0.0, p - band) for p in probs]
     highs = [min(1.0, p + band) for p in probs]
@@ -178,7 +179,8 @@ def _with_share(counts: DataFrame, count_col: str, out: str) -> DataFrame:
     return counts.withColumn(out, F.lit(100.0) * F.col(count_col) / total)
 
 
-def rate_by_group(df: DataFrame, by: Sequence[str], label: str, extra: Sequence[Column] = ()) -> DataFrame:
+def rate_by_group(df: DataFrame, by: Sequence[str], label: str,
+                  extra: Sequence[Column] = ()) -> DataFrame:
     """Labeled rows, churned rows and churn percentage per group; NULL labels ignored."""
     labeled = df.where(F.col(label).isNotNull())
     churned = F.count(F.when(F.col(label) == 1, F.lit(1)))

@@ -106,7 +106,8 @@ u AS (SELECT * FROM raw_uso_produto),
 cn AS (SELECT count(*) AS n FROM c), tn AS (SELECT count(*) AS n FROM t),
 un AS (SELECT count(*) AS n FROM u)
 SELECT 'raw_clientes' AS table_name, 'plan_null' AS check,
-       (SELECT count(*) FROM c WHERE plano IS NULL) AS failing_rows, (SELECT n FROM cn) AS total_rows
+       (SELECT count(*) FROM c WHERE plano IS NULL) AS failing_rows,
+       (SELECT n FROM cn) AS total_rows
 UNION ALL SELECT 'raw_clientes', 'plan_unknown',
        (SELECT count(*) FROM c WHERE plano IS NOT NULL AND ({PLAN_SQL}) = 'undefined'),
        (SELECT n FROM cn)
@@ -188,7 +189,8 @@ def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = None
     for table, rows in rejected.items():
         path = job_path(spark, source_dir, "quarantine", table)
-        rows.select(*RAW_SCHEMAS[table].fieldNames(), "reason").write.mode("overwrite").parquet(path)
+        (rows.select(*RAW_SCHEMAS[table].fieldNames(), "reason")
+         .write.mode("overwrite").parquet(path))
         per_reason = (spark.read.parquet(path).groupBy("reason")
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(table).alias("source_table"), "reason", "rows"))

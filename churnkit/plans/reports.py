@@ -127,7 +127,14 @@ def usage_trend_by_customer(spark: SparkSession, source_dir: str,
         .alias("sharp_drop"))
 
 
-USAGE_TREND_BY_CUSTOMER_SQL = f"""{MONTHLY_USAGE_BY_CUSTOMER_SQL.replace("WITH ", "WITH m0 AS (WITH ", 1)}),
+USAGE_TREND_BY_CUSTOMER_SQL = f"""WITH {STAGED_CTES_SQL},
+m0 AS (
+    SELECT customer_id, date_trunc('month', log_date)::DATE AS month, count(*) AS usage_rows,
+           coalesce(sum(minutes_on_feature), 0)::BIGINT AS total_minutes
+    FROM stg_usage
+    WHERE log_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM stg_customers)
+    GROUP BY 1, 2
+),
 m AS (
     SELECT *, lag(month) OVER (PARTITION BY customer_id ORDER BY month) AS pm,
            lag(usage_rows) OVER (PARTITION BY customer_id ORDER BY month) AS pr,
