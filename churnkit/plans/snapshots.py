@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit import config
+from churnkit.functions.dates import as_date
 from churnkit.functions.text import like_any
 from churnkit.operators.aggregates import critical_condition
 from churnkit.plans.kpis import kpi_columns
@@ -142,13 +143,14 @@ def kpi_snapshots_frame(spark: SparkSession, source_dir: str,
 
 
 def kpi_snapshots_monthly(spark: SparkSession, source_dir: str,
-                          snapshot_dates: list | None = None) -> DataFrame:
-    """Write the KPI table at each month end of the data span, partitioned by date.
+                          snapshot_dates: list | None = None,
+                          first=FIRST_SNAPSHOT, last=LAST_SNAPSHOT) -> DataFrame:
+    """Write the KPI table at each month end from ``first`` to ``last``, by date.
 
     Rerunning with some ``snapshot_dates`` replaces only those dates'
     partitions (dynamic partition overwrite); the whole table is returned.
     """
-    all_dates = month_ends(FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    all_dates = month_ends(as_date(first), as_date(last))
     wanted = sorted({dt.date.fromisoformat(str(d)) for d in snapshot_dates}) if snapshot_dates \
         else all_dates
     path = job_path(spark, source_dir, "kpi_snapshots")
