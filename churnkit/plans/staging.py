@@ -58,8 +58,12 @@ def stage_tickets_frame(raw: DataFrame) -> DataFrame:
     Earliest by opening date (NULL first), ties broken on the remaining
     columns in code-point order, so the kept row never depends on load order.
     """
-    deduped = dedup_keep_first(raw, ["id_chamado"], TICKET_TIE_BREAK)
-    return deduped.select(
+    return staged_ticket_columns(dedup_keep_first(raw, ["id_chamado"], TICKET_TIE_BREAK))
+
+
+def staged_ticket_columns(kept: DataFrame) -> DataFrame:
+    """Staged columns of kept raw ticket rows: renamed, type mapped, priority filled."""
+    return kept.select(
         F.col("id_chamado").alias("ticket_id"),
         F.col("id_cliente").alias("customer_id"),
         F.col("data_abertura").alias("opened_at"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnkit.operators.aggregates import (merge_usage_pairs, usage_features_from_pairs,
-                                           usage_pairs)
+from churnkit.operators.aggregates import usage_features_from_pairs, usage_pairs
 from churnkit.operators.joins import orphans
 from churnkit.plans.staging import stage_customers_frame, stage_usage_frame
 from churnkit.schemas import RAW_CUSTOMERS, RAW_USAGE, STAGED_USAGE_COLUMNS
@@ -40,22 +39,19 @@ def stream_usage_features(spark: SparkSession, source_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-customer usage features kept current from the usage stream.
 
-    Each micro-batch is staged and reduced to (customer, feature) pairs,
-    merged into the pair state of the previous batch, and the feature table
-    is rebuilt from the merged pairs; both are versioned by batch id, so a
-    restart from the checkpoint neither repeats nor skips a batch.
+    A streaming aggregation keeps one mergeable row per (customer, feature)
+    in the checkpoint's state store; re-sent copies count each time, as in
+    batch.  After each micro-batch the per-customer features are derived from
+    the complete pair table and written as that batch's version, so a
+    restart neither repeats nor skips a batch.
     """
     root = _root(spark, source_dir, "usage_features")
-    state = BatchVersions(spark, f"{root}/pairs", PAIRS_SCHEMA)
     result = BatchVersions(spark, f"{root}/result", USAGE_FEATURES_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        pairs = merge_usage_pairs(state.previous(batch_id), usage_pairs(stage_usage_frame(batch)))
-        merged = state.write(pairs, batch_id)
-        result.write(usage_features_from_pairs(merged), batch_id)
-
-    stream = raw_stream(spark, source_dir, RAW_USAGE, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(merge)
+    pairs = usage_pairs(stage_usage_frame(
+        raw_stream(spark, source_dir, RAW_USAGE, max_files_per_trigger)))
+    run_until_caught_up(pairs.writeStream.outputMode("complete")
+                        .foreachBatch(lambda df, batch_id: result.write(
+                            usage_features_from_pairs(df), batch_id))
                         .option("checkpointLocation", f"{root}/checkpoint"))
     return result.latest()
 

@@ -46,7 +46,7 @@ def failing_once(monkeypatch, root_part, batch_id):
 
 
 def test_usage_features_survive_a_failed_batch(spark, landing, monkeypatch):
-    state = failing_once(monkeypatch, "usage_features/pairs", 1)
+    state = failing_once(monkeypatch, "usage_features/result", 1)
     with pytest.raises(Exception):
         stream_usage.stream_usage_features(spark, landing, 1)
     assert state["failed"]
@@ -56,7 +56,7 @@ def test_usage_features_survive_a_failed_batch(spark, landing, monkeypatch):
 
 
 def test_ticket_dedup_survives_a_failed_batch(spark, landing, monkeypatch):
-    state = failing_once(monkeypatch, "ticket_dedup/kept", 2)
+    state = failing_once(monkeypatch, "ticket_dedup/staged", 2)
     with pytest.raises(Exception):
         stream_tickets.stream_ticket_dedup(spark, landing, 1)
     assert state["failed"]
