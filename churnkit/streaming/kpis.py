@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.config import DEFAULT_AS_OF
-from churnkit.operators.aggregates import (merge_usage_pairs, ticket_features,
-                                           usage_features_from_pairs, usage_pairs)
+from churnkit.functions.dates import as_date
+from churnkit.operators.aggregates import ticket_features, usage_features_from_pairs
 from churnkit.operators.joins import join_labels, join_ticket_features, join_usage_features
 from churnkit.plans.kpis import kpi_columns
-from churnkit.plans.loads import merge_batch
-from churnkit.plans.staging import (stage_customers_frame, stage_labels_frame,
-                                    stage_tickets_frame, stage_usage_frame)
+from churnkit.plans.staging import (TICKET_TIE_BREAK, stage_customers_frame, stage_labels_frame,
+                                    stage_usage_frame, staged_ticket_columns)
 from churnkit.schemas import RAW_CUSTOMERS, RAW_LABELS, RAW_SCHEMAS, RAW_TICKETS, RAW_USAGE
 from churnkit.session import job_path
 from churnkit.sources.raw import read_raw
 from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
                                      run_until_caught_up)
-from churnkit.streaming.usage import PAIRS_SCHEMA
 
 STREAM_KPI_COLUMNS = [
     "customer_id", "plan", "mrr", "customer_tenure_days", "total_tickets",
@@ -33,56 +31,70 @@ STREAM_KPI_SCHEMA = T.StructType([
                   else T.LongType()) for c in STREAM_KPI_COLUMNS])
 
 
-def _tagged(df: DataFrame, kind: str, other: str) -> DataFrame:
-    """Rows of one raw table in the shared shape of both (columns of the other as NULL)."""
-    cols = [F.lit(kind).alias("kind")]
-    for name in (RAW_USAGE, RAW_TICKETS):
-        for f in RAW_SCHEMAS[name].fields:
-            value = F.col(f.name) if name == kind else F.lit(None).cast(f.dataType)
-            cols.append(value.alias(f"{name}__{f.name}"))
-    return df.select(*cols)
+USAGE, TICKET = "usage", "ticket"
+_TICKET_ROW = T.StructType([T.StructField(c, RAW_SCHEMAS[RAW_TICKETS][c].dataType)
+                           for c in TICKET_TIE_BREAK])
 
 
-def _untagged(df: DataFrame, kind: str) -> DataFrame:
-    return df.where(F.col("kind") == kind).select(
-        *[F.col(f"{kind}__{f.name}").alias(f.name) for f in RAW_SCHEMAS[kind].fields])
+def _keyed_events(spark, source_dir, max_files_per_trigger):
+    """Usage and ticket streams in one shape, keyed for a single streaming aggregation.
+
+    Staged usage rows are keyed by (customer, feature); raw ticket rows by
+    ticket id, carrying their staging sort key as a struct.  Columns of the
+    other kind are NULL, so each aggregate below only sees rows of its kind.
+    """
+    usage = stage_usage_frame(raw_stream(spark, source_dir, RAW_USAGE, max_files_per_trigger))
+    tickets = raw_stream(spark, source_dir, RAW_TICKETS, max_files_per_trigger)
+    return usage.select(
+        F.lit(USAGE).alias("kind"), F.col("customer_id").alias("k1"),
+        F.col("feature_used").alias("k2"), "usage_log_id", "minutes_on_feature", "log_date",
+        F.lit(None).cast(_TICKET_ROW).alias("ticket")).unionByName(tickets.select(
+            F.lit(TICKET).alias("kind"), F.col("id_chamado").alias("k1"),
+            F.lit(None).cast("string").alias("k2"),
+            F.lit(None).cast("string").alias("usage_log_id"),
+            F.lit(None).cast("long").alias("minutes_on_feature"),
+            F.lit(None).cast("date").alias("log_date"),
+            F.struct(*TICKET_TIE_BREAK).alias("ticket")))
 
 
 def stream_customer_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """KPI table updated after every micro-batch of the usage and ticket streams.
 
-    Both streams run as one query (a union in a shared shape), so one
-    checkpoint orders their batches.  State is compact: usage (customer,
-    feature) pairs and the kept raw row per ticket id.  After each batch the
-    KPI table is rebuilt from the static customers and labels and the two
-    states, so it always equals the batch KPI table of the rows seen so far.
+    Both streams feed one streaming aggregation keyed by (kind, key): usage
+    (customer, feature) pairs with mergeable counts and sums, and the kept
+    row per ticket id (the minimum in staging order, so a later-arriving
+    earlier version replaces it).  That state lives in the checkpoint's state
+    store.  After each batch the KPI table is rebuilt from the complete state
+    and the static customers and labels, and written as that batch's version.
     """
-    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "customer_kpis",
-                    f"as_of={DEFAULT_AS_OF.isoformat() if as_of is None else str(as_of)}")
-    pairs_state = BatchVersions(spark, f"{root}/usage_pairs", PAIRS_SCHEMA)
-    tickets_state = BatchVersions(spark, f"{root}/tickets_kept", RAW_SCHEMAS[RAW_TICKETS])
+    date_dir = f"as_of={as_date(as_of).isoformat()}"
+    root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "customer_kpis", date_dir)
     result = BatchVersions(spark, f"{root}/result", STREAM_KPI_SCHEMA)
     customers = stage_customers_frame(read_raw(spark, source_dir, RAW_CUSTOMERS))
     labels = stage_labels_frame(read_raw(spark, source_dir, RAW_LABELS))
+    events = _keyed_events(spark, source_dir, max_files_per_trigger)
+    state = events.groupBy("kind", "k1", "k2").agg(
+        F.count("usage_log_id").alias("rows"),
+        F.sum("minutes_on_feature").alias("minutes"),
+        F.count("minutes_on_feature").alias("minute_rows"),
+        F.max("log_date").alias("last_date"),
+        F.min("ticket").alias("kept"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        usage = stage_usage_frame(_untagged(batch, RAW_USAGE))
-        pairs = pairs_state.write(
-            merge_usage_pairs(pairs_state.previous(batch_id), usage_pairs(usage)), batch_id)
-        kept = tickets_state.write(
-            merge_batch(tickets_state.previous(batch_id), _untagged(batch, RAW_TICKETS)), batch_id)
-        batch.unpersist()
-        tf = ticket_features(stage_tickets_frame(kept), as_of)
+        pairs = batch.where(F.col("kind") == USAGE).select(
+            F.col("k1").alias("customer_id"), F.col("k2").alias("feature_used"),
+            "rows", "minutes", "minute_rows", "last_date")
+        kept = batch.where(F.col("kind") == TICKET).select(
+            F.col("k1").alias("id_chamado"), *[F.col(f"kept.{c}").alias(c)
+                                               for c in TICKET_TIE_BREAK])
+        tf = ticket_features(staged_ticket_columns(kept), as_of)
         uf = usage_features_from_pairs(pairs)
         joined = join_labels(join_usage_features(join_ticket_features(customers, tf), uf), labels)
         result.write(joined.select(*kpi_columns(as_of)).select(*STREAM_KPI_COLUMNS), batch_id)
+        batch.unpersist()
 
-    usage_stream = _tagged(raw_stream(spark, source_dir, RAW_USAGE, max_files_per_trigger),
-                           RAW_USAGE, RAW_TICKETS)
-    ticket_stream = _tagged(raw_stream(spark, source_dir, RAW_TICKETS, max_files_per_trigger),
-                            RAW_TICKETS, RAW_USAGE)
-    run_until_caught_up(usage_stream.unionByName(ticket_stream).writeStream.foreachBatch(merge)
+    run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish)
                         .option("checkpointLocation", f"{root}/checkpoint"))
     return result.latest()

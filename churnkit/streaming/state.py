@@ -22,7 +22,7 @@ from churnkit.sources.raw import table_location
 # Layout version of stream checkpoints and state folders; a change to a stream's
 # plan or state schema bumps it, so the stream starts afresh instead of failing
 # on an incompatible checkpoint.
-STREAM_LAYOUT = "layout-1"
+STREAM_LAYOUT = "layout-2"
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
