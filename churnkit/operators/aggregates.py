@@ -106,8 +106,8 @@ def usage_pairs(usage: DataFrame, key: str = "customer_id") -> DataFrame:
     """Mergeable partial usage aggregates per (customer, feature).
 
     Per-customer usage features, distinct feature count included, follow from
-    these pairs exactly, and pairs from separate batches merge by summing, so
-    they serve as incremental state.
+    these pairs exactly, and pairs merge by summing, so a streaming
+    aggregation can keep them as incremental state.
     """
     return usage.groupBy(key, "feature_used").agg(
         F.count("usage_log_id").alias("rows"),
@@ -116,15 +116,6 @@ def usage_pairs(usage: DataFrame, key: str = "customer_id") -> DataFrame:
         F.max("log_date").alias("last_date"))
 
 
-def merge_usage_pairs(left: DataFrame, right: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Combine two sets of usage pairs into one."""
-    return left.unionByName(right).groupBy(key, "feature_used").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("minutes").cast("long").alias("minutes"),
-        F.sum("minute_rows").cast("long").alias("minute_rows"),
-        F.max("last_date").alias("last_date"))
-
-
 def usage_features_from_pairs(pairs: DataFrame, key: str = "customer_id",
                               financial_patterns: Iterable[str] =
                               config.FINANCIAL_FEATURE_PATTERNS) -> DataFrame:

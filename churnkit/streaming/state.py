@@ -1,11 +1,11 @@
-"""Exactly-once state and result tables for ``foreachBatch`` streaming jobs.
-
-A micro-batch function reads the state committed by the previous batch,
-merges its rows in, and writes the new state as a folder of its own batch
-id, then records the id in a commit log.  Structured Streaming replays an
-unfinished batch with the same id after a restart; the replay reads the same
-previous state and overwrites the same folder, so no batch is ever counted
-twice and none is lost.
+"""Exactly-once result tables for ``foreachBatch`` streaming jobs, and stream helpers.
+
+Stateful work (aggregation, deduplication) keeps its state in the stream
+checkpoint's state store.  Each micro-batch writes its result as a folder
+named by its batch id and then records the id in a commit log.  Structured
+Streaming replays an unfinished batch with the same id after a restart; the
+replay recomputes the same result and overwrites the same folder, so no
+batch is counted twice and none is lost.
 """
 
 from __future__ import annotations
@@ -56,9 +56,6 @@ class BatchVersions:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={batch_id}")
 
-    def previous(self, batch_id: int) -> DataFrame:
-        return self.read(self.committed_before(batch_id))
-
     def latest(self) -> DataFrame:
         return self.read(self.committed_before())
 

@@ -15,10 +15,6 @@ from churnkit.sources.raw import read_raw
 from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
                                      run_until_caught_up)
 
-PAIRS_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("feature_used", T.StringType()),
-    T.StructField("rows", T.LongType()), T.StructField("minutes", T.LongType()),
-    T.StructField("minute_rows", T.LongType()), T.StructField("last_date", T.DateType())])
 USAGE_FEATURES_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()), T.StructField("total_logins", T.LongType()),
     T.StructField("total_minutes", T.LongType()),
