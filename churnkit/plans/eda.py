@@ -36,6 +36,7 @@ def feature_columns(kpis: DataFrame) -> list[str]:
 
 
 def kpi_column_profile_frame(kpis: DataFrame) -> DataFrame:
+    """Column profile of a KPI table without its company name."""
     return profile_columns(kpis.drop("company_name"))
 
 
@@ -58,6 +59,7 @@ def plan_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def kpi_histograms_frame(kpis: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width bins of every numeric KPI feature of a KPI table."""
     return histograms(kpis, feature_columns(kpis), bins)
 
 
@@ -68,6 +70,7 @@ def kpi_histograms(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def kpi_box_stats_frame(kpis: DataFrame) -> DataFrame:
+    """Box statistics per numeric KPI feature and churn status of the labeled rows."""
     labeled = kpis.where(F.col(LABEL).isNotNull())
     return box_stats(labeled, feature_columns(kpis), LABEL)
 
@@ -84,6 +87,7 @@ def approx_kpi_quartiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 
 
 def churn_rate_by_plan_frame(kpis: DataFrame) -> DataFrame:
+    """Churn percentage per plan of a KPI table, numbered from the highest."""
     rates = rate_by_group(kpis, ["plan"], LABEL)
     return rank_groups(rates, [F.desc("churn_rate_pct"), F.asc("plan")])
 

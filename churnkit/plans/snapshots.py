@@ -136,6 +136,7 @@ def snapshot_kpis(customers: DataFrame, tickets: DataFrame, usage: DataFrame, la
 
 def kpi_snapshots_frame(spark: SparkSession, source_dir: str,
                         snapshots: list[dt.date] | None = None) -> DataFrame:
+    """Snapshot KPI rows of a source folder at the given month ends, lazily."""
     staged = staged_tables(spark, source_dir)
     snapshots = snapshots or month_ends(FIRST_SNAPSHOT, LAST_SNAPSHOT)
     return snapshot_kpis(staged[RAW_CUSTOMERS], staged[RAW_TICKETS], staged[RAW_USAGE],
