@@ -83,17 +83,21 @@ def stream_customer_kpis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        pairs = batch.where(F.col("kind") == USAGE).select(
-            F.col("k1").alias("customer_id"), F.col("k2").alias("feature_used"),
-            "rows", "minutes", "minute_rows", "last_date")
-        kept = batch.where(F.col("kind") == TICKET).select(
-            F.col("k1").alias("id_chamado"), *[F.col(f"kept.{c}").alias(c)
-                                               for c in TICKET_TIE_BREAK])
-        tf = ticket_features(staged_ticket_columns(kept), as_of)
-        uf = usage_features_from_pairs(pairs)
-        joined = join_labels(join_usage_features(join_ticket_features(customers, tf), uf), labels)
-        result.write(joined.select(*kpi_columns(as_of)).select(*STREAM_KPI_COLUMNS), batch_id)
-        batch.unpersist()
+        try:
+            pairs = batch.where(F.col("kind") == USAGE).select(
+                F.col("k1").alias("customer_id"), F.col("k2").alias("feature_used"),
+                "rows", "minutes", "minute_rows", "last_date")
+            kept = batch.where(F.col("kind") == TICKET).select(
+                F.col("k1").alias("id_chamado"), *[F.col(f"kept.{c}").alias(c)
+                                                   for c in TICKET_TIE_BREAK])
+            tf = ticket_features(staged_ticket_columns(kept), as_of)
+            uf = usage_features_from_pairs(pairs)
+            joined = join_labels(join_usage_features(join_ticket_features(customers, tf), uf),
+                                 labels)
+            result.write(joined.select(*kpi_columns(as_of)).select(*STREAM_KPI_COLUMNS),
+                         batch_id)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(state.writeStream.outputMode("complete").foreachBatch(publish)
                         .option("checkpointLocation", f"{root}/checkpoint"))
