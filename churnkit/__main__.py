@@ -42,8 +42,11 @@ def jobs() -> dict:
 
 def main(argv=None) -> None:
     available = jobs()
-    parser = argparse.ArgumentParser(prog="churnkit", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available))
+    parser = argparse.ArgumentParser(
+        prog="churnkit", description=__doc__.splitlines()[0],
+        epilog="jobs: " + ", ".join(sorted(available)))
+    parser.add_argument("job", choices=sorted(available), metavar="JOB",
+                        help="name of the job to run (listed below)")
     parser.add_argument("source_dir", help="folder of landed raw tables")
     parser.add_argument("--as-of", help="as-of date (YYYY-MM-DD) for jobs that take one")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
