@@ -25,9 +25,10 @@ WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Rows on which the cost and the selectivity of each rule are measured; the verdicts do not
-# depend on them.
+# Rows on which the cost and the selectivity of each rule are measured, and their longest
+# text; the verdicts do not depend on them.
 SAMPLE_ROWS = 500
+SAMPLE_BYTES = 100_000
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -110,24 +111,27 @@ def text_metrics(text: Column) -> Column:
         _repeat_words(ws).cast("long").alias("n_repeat_words")))
 
 
-def order_rules(measured: DataFrame, rules: list[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules ordered by rejections per second on a sample of the measured documents."""
-    sample = measured.limit(sample_rows).cache()
-    try:
-        rows = sample.count()
-        if not rows:
-            return rules
+def order_rules(docs: DataFrame, rules: list[Rule], text: str = "text",
+                sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+    """Rules ordered by rejections per second on the first documents of bounded length."""
+    rows = docs.where(F.octet_length(text) <= SAMPLE_BYTES).take(sample_rows)
+    if not rows:
+        return rules
+    sample = docs.sparkSession.createDataFrame(rows, docs.schema) \
+        .withColumn("metrics", text_metrics(F.col(text))).coalesce(1).cache()
 
-        def run(condition: Column) -> tuple[float, int]:
-            began = time.perf_counter()
-            hits = sample.agg(F.count_if(condition)).first()[0]
-            return time.perf_counter() - began, hits
+    def run(condition: Column) -> tuple[float, int]:
+        began = time.perf_counter()
+        hits = sample.agg(F.count_if(condition)).first()[0]
+        return time.perf_counter() - began, hits
 
+    try:
+        run(F.lit(False))
         idle = run(F.lit(False))[0]
         rate = {}
         for rule in rules:
             seconds, hits = run(rule.rejects)
-            rate[rule.name] = hits / rows / max(seconds - idle, 1e-3)
+            rate[rule.name] = hits / max(seconds - idle, 1e-3)
     finally:
         sample.unpersist()
     return sorted(rules, key=lambda r: -rate[r.name])
@@ -142,7 +146,7 @@ def apply_quality_rules(docs: DataFrame, rules: list[Rule] | None = None, text:
     replaced.
     """
     measured = docs.withColumn("metrics", text_metrics(F.col(text)))
-    ordered = order_rules(measured, rules or default_rules(text), sample_rows)
+    ordered = order_rules(docs, rules or default_rules(text), text, sample_rows)
     base = ((F.col("metrics.n_words") < MIN_WORDS)
             | (F.col("metrics.n_repeat_words") * 100 > F.col("metrics.n_words") * MAX_REPEAT_PERCENT))
     verdict = F.when(F.col("base_failed"), F.lit(False))
