@@ -25,10 +25,9 @@ WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-# Rows on which the cost and the selectivity of each rule are measured, and their longest
-# text; the verdicts do not depend on them.
+# Rows on which the cost and the selectivity of each rule are measured; the verdicts do not
+# depend on them.
 SAMPLE_ROWS = 500
-SAMPLE_BYTES = 100_000
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -113,12 +112,12 @@ def text_metrics(text: Column) -> Column:
 
 def order_rules(docs: DataFrame, rules: list[Rule], text: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules ordered by rejections per second on the first documents of bounded length."""
-    rows = docs.where(F.octet_length(text) <= SAMPLE_BYTES).take(sample_rows)
-    if not rows:
-        return rules
-    sample = docs.sparkSession.createDataFrame(rows, docs.schema) \
-        .withColumn("metrics", text_metrics(F.col(text))).coalesce(1).cache()
+    """Rules ordered by rejections per second on the first documents.
+
+    One task reads the partitions in turn and stops at the last row of the sample.
+    """
+    sample = docs.coalesce(1).limit(sample_rows) \
+        .withColumn("metrics", text_metrics(F.col(text))).cache()
 
     def run(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
