@@ -20,6 +20,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Pieces remembered per task, and the longest one that is: they bound the cache's memory.
+# Pieces remembered per Python worker, and the longest one that is: they bound the cache's memory.
 CACHED_PIECES = 200_000
 CACHED_CHARS = 64
 _NEVER = 1 << 40
@@ -127,6 +128,7 @@ class Encoder:
     """Text to token ids.  Special tokens written out in a text become their own id."""
 
     def __init__(self, model: BytePairs):
+        self.model = model
         self.tokens_of = _PieceTokens(model)
         self.special = model.special
         longest_first = sorted(model.special, key=len, reverse=True)
@@ -143,6 +145,12 @@ class Encoder:
                     map(self.tokens_of.__getitem__, PIECES.findall(part))))
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(definition: str) -> Encoder:
+    """The encoder that all tasks of one Python worker use, so that its cache stays warm."""
+    return Encoder(BytePairs(definition))
+
+
 def decode_tokens(ids: list[int], bytes_of: dict[int, bytes], step: int = 4096) -> str:
     """Text of a token list, decoded step by step with the state carried over."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
@@ -161,11 +169,11 @@ def encode(text: Column, definition: str) -> Column:
     """Token ids (array of int) of a text column."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(BytePairs(definition))
+        encoder = shared_encoder(definition)
         for batch in batches:
             ids, ends = array("i"), array("i", [0])
-            for value in batch:
-                encoder.extend(ids, value.as_py() or "")
+            for value in batch.to_pylist():
+                encoder.extend(ids, value or "")
                 ends.append(len(ids))
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
@@ -177,7 +185,7 @@ def decode(ids: Column, definition: str) -> Column:
     """Text of a column of token ids."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = BytePairs(definition).bytes_of
+        bytes_of = shared_encoder(definition).model.bytes_of
         for batch in batches:
             yield pa.array([decode_tokens(value.values.tolist() if value.is_valid else [], bytes_of)
                             for value in batch], pa.string())
