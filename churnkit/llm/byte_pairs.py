@@ -18,22 +18,24 @@ from __future__ import annotations
 import codecs
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.word_hashes import slices
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Pieces remembered per Python worker, and the longest one that is: they bound the cache's memory.
+# Pieces whose tokens a Python worker remembers before it starts afresh.
 CACHED_PIECES = 200_000
-CACHED_CHARS = 64
 _NEVER = 1 << 40
 
 
@@ -55,54 +57,85 @@ class BytePairs:
         spec = json.loads(definition)
         symbols = byte_symbols()
         vocabulary = spec["model"]["vocab"]
-        self.bytes_of = {i: bytes(symbols[c] for c in token) for token, i in vocabulary.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of.update((i, text.encode()) for text, i in self.special.items())
-        self.byte_ids = [0] * 256
+        self.bytes_of = [b""] * (1 + max(*vocabulary.values(), *self.special.values()))
+        for token, i in vocabulary.items():
+            self.bytes_of[i] = bytes(symbols[c] for c in token)
+        for text, i in self.special.items():
+            self.bytes_of[i] = text.encode()
+        self.byte_ids = np.zeros(256, np.int64)
         for char, byte in symbols.items():
             self.byte_ids[byte] = vocabulary[char]
-        self.merged: list[int] = []
-        self.rank: dict[int, int] = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.rank[vocabulary[left] << 20 | vocabulary[right]] = rank
-            self.merged.append(vocabulary[left + right])
+        pairs = [p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"]]
+        self.pairs = np.array([vocabulary[a] << 20 | vocabulary[b] for a, b in pairs], np.int64)
+        self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
+        self.ranks = np.argsort(self.pairs)
+        self.sorted_pairs = np.append(self.pairs[self.ranks], -1)
+        self.ranks = np.append(self.ranks, _NEVER)
         self.lookahead = self._sufficient_lookahead()
-        self.window = 2 * self.lookahead + max(map(len, self.bytes_of.values()))
+        self.window = 2 * self.lookahead + max(map(len, self.bytes_of))
 
     def _sufficient_lookahead(self) -> int:
         """Bytes to the right of a token that decide it, whatever follows them."""
         furthest: dict[bytes, int] = {}
-        for key in self.rank:  # in rank order
-            left, right = self.bytes_of[key >> 20], self.bytes_of[key & 0xFFFFF]
+        for pair in self.pairs.tolist():  # in rank order
+            left, right = self.bytes_of[pair >> 20], self.bytes_of[pair & 0xFFFFF]
             before = max(furthest.get(right[:n], 0) for n in range(1, len(right) + 1))
             furthest[left] = max(furthest.get(left, 0), len(left) + before)
         return max(furthest.values(), default=0)
 
-    def _merge(self, ids: list[int]) -> list[int]:
-        """Apply the merges to single-byte tokens, lowest rank first, leftmost first."""
-        rank, merged = self.rank, self.merged
-        ranks = [rank.get(a << 20 | b, _NEVER) for a, b in zip(ids, ids[1:], strict=False)]
-        while ranks and (lowest := min(ranks)) != _NEVER:
-            at = ranks.index(lowest)
-            ids[at] = merged[lowest]
-            del ids[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = rank.get(ids[at - 1] << 20 | ids[at], _NEVER)
-            if at < len(ranks):
-                ranks[at] = rank.get(ids[at] << 20 | ids[at + 1], _NEVER)
-        return ids
-
-    def piece_tokens(self, piece: bytes) -> Iterator[int]:
-        """Tokens of one piece, emitted as soon as no later byte can change them."""
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 20 | right
+        at = np.searchsorted(self.sorted_pairs[:-1], pair)
+        return np.where(self.sorted_pairs[at] == pair, self.ranks[at], _NEVER)
+
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of many pieces, end to end, and the number of tokens of each.
+
+        All pieces advance together: each round merges, in every piece, the pairs of its lowest
+        rank, leftmost first, and sets finished pieces aside.
+        """
+        owner = np.repeat(np.arange(len(pieces)), list(map(len, pieces)))
+        ids = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        rank = np.full(len(ids), _NEVER)
+        inner = np.flatnonzero(owner[:-1] == owner[1:])
+        rank[inner] = self._rank(ids[inner], ids[inner + 1])
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(ids):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(ids))))
+            over = lowest == _NEVER
+            if over.any():
+                done.append((owner[over], ids[over]))
+                going = ~over
+                owner, ids, rank, lowest = owner[going], ids[going], rank[going], lowest[going]
+                if not len(ids):
+                    break
+            match = rank == lowest
+            match[1:] &= ~match[:-1]
+            at = np.flatnonzero(match)
+            ids[at] = self.merged[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            owner, ids, rank = owner[keep], ids[keep], rank[keep]
+            for near in (at, at[at > 0] - 1):
+                rank[near] = _NEVER
+                near = near[near < len(ids) - 1]
+                near = near[owner[near] == owner[near + 1]]
+                rank[near] = self._rank(ids[near], ids[near + 1])
+        if not done:
+            return ids, np.zeros(len(pieces), np.int64)
+        owner, ids = (np.concatenate(x) for x in zip(*done, strict=True))
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(pieces))
+
+    def stream(self, piece: bytes) -> Iterator[int]:
+        """Tokens of one piece of any length, emitted as soon as no later byte can change them."""
         start, size = 0, len(piece)
         while start < size:
             end = min(size, start + self.window)
-            ids = self._merge([self.byte_ids[b] for b in piece[start:end]])
-            if end == size:
-                yield from ids
-                return
-            stable = end - self.lookahead
+            ids = self.merge([piece[start:end]])[0].tolist()
+            stable = end if end == size else end - self.lookahead
             for token in ids:
                 if start + len(self.bytes_of[token]) > stable:
                     break
@@ -110,18 +143,12 @@ class BytePairs:
                 yield token
 
 
-class _PieceTokens(dict):
-    """Tokens by piece, filled on first use; frequent pieces come early, so it stops when full."""
-
-    def __init__(self, model: BytePairs):
-        super().__init__()
-        self.model = model
+class _Pieces(dict):
+    """Number of each piece in order of first use."""
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = tuple(self.model.piece_tokens(piece.encode()))
-        if len(self) < CACHED_PIECES and len(piece) <= CACHED_CHARS:
-            self[piece] = tokens
-        return tokens
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
 
 
 class Encoder:
@@ -129,20 +156,52 @@ class Encoder:
 
     def __init__(self, model: BytePairs):
         self.model = model
-        self.tokens_of = _PieceTokens(model)
-        self.special = model.special
         longest_first = sorted(model.special, key=len, reverse=True)
         self.split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") \
             if longest_first else None
-
-    def extend(self, ids: array, text: str) -> None:
-        """Append the tokens of a text to an array of ids."""
-        for part in self.split.split(text) if self.split else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                ids.extend(chain.from_iterable(
-                    map(self.tokens_of.__getitem__, PIECES.findall(part))))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Pieces()
+        self.tokens, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for text, token in self.model.special.items():
+            self._learn([(text, [token])])
+
+    def _learn(self, known: list[tuple[str, list[int]]]) -> None:
+        for piece, tokens in known:
+            self.numbers[piece]
+            self.tokens = np.append(self.tokens, np.array(tokens, np.int32))
+            self.counts = np.append(self.counts, len(tokens))
+
+    def _pieces(self, text: str) -> list[str]:
+        if self.split is None or not self.split.search(text):
+            return PIECES.findall(text)
+        return [piece for part in self.split.split(text)
+                for piece in ([part] if part in self.model.special else PIECES.findall(part))]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of some texts, end to end, and the number of tokens of each."""
+        if len(self.numbers) > CACHED_PIECES:
+            self._forget()
+        before = len(self.numbers)
+        pieces = [self._pieces(text) for text in texts]
+        used = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(pieces)), np.int64)
+        fresh = [p.encode() for p in islice(self.numbers, before, None)]
+        long = {i: list(self.model.stream(p)) for i, p in enumerate(fresh) if len(p) > self.model.window}
+        tokens, counts = self.model.merge([b"" if i in long else p for i, p in enumerate(fresh)])
+        if long:
+            ends = np.cumsum(counts)
+            tokens = np.insert(tokens, np.repeat([ends[i] for i in long], list(map(len, long.values()))),
+                               list(chain.from_iterable(long.values())))
+            counts[list(long)] = list(map(len, long.values()))
+        self.tokens = np.append(self.tokens, tokens.astype(np.int32))
+        self.counts = np.append(self.counts, counts)
+        sizes = self.counts[used]
+        ends = np.cumsum(sizes)
+        begins = (np.cumsum(self.counts) - self.counts)[used]
+        ids = self.tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)]
+        of_text = np.concatenate([[0], ends])[np.cumsum([0, *map(len, pieces)])]
+        return ids, np.diff(of_text)
 
 
 @lru_cache(maxsize=2)
@@ -151,11 +210,10 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(BytePairs(definition))
 
 
-def decode_tokens(ids: list[int], bytes_of: dict[int, bytes], step: int = 4096) -> str:
-    """Text of a token list, decoded step by step with the state carried over."""
+def decode_bytes(data: memoryview, step: int = 1 << 16) -> str:
+    """Text of tokens' bytes, decoded step by step with the state carried over."""
     machine = codecs.getincrementaldecoder("utf-8")("replace")
-    parts = [machine.decode(b"".join(map(bytes_of.__getitem__, ids[i:i + step])))
-             for i in range(0, len(ids), step)]
+    parts = [machine.decode(data[i:i + step]) for i in range(0, len(data), step)]
     return "".join([*parts, machine.decode(b"", True)])
 
 
@@ -171,24 +229,30 @@ def encode(text: Column, definition: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(definition)
         for batch in batches:
-            ids, ends = array("i"), array("i", [0])
-            for value in batch.to_pylist():
-                encoder.extend(ids, value or "")
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for (texts,) in slices(batch):
+                ids, counts = encoder.encode([t.decode("utf-8", "replace") if t else "" for t in texts.to_pylist()])
+                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
+            yield pa.concat_arrays(parts)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "array<int>")(text)
+    return F.arrow_udf(run, "array<int>")(text.cast("binary"))
 
 
 def decode(ids: Column, definition: str) -> Column:
     """Text of a column of token ids."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = shared_encoder(definition).model.bytes_of
+        vocabulary = pa.array(shared_encoder(definition).model.bytes_of, pa.large_binary())
         for batch in batches:
-            yield pa.array([decode_tokens(value.values.tolist() if value.is_valid else [], bytes_of)
-                            for value in batch], pa.string())
+            # The bytes of all tokens stand end to end in the buffer of the array taken.
+            tokens = vocabulary.take(batch.flatten())
+            places = np.frombuffer(tokens.buffers()[1], np.int64)
+            data = memoryview(tokens.buffers()[2] or b"")
+            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
+            at = places[np.concatenate([[0], np.cumsum(sizes)])] if len(tokens) else np.zeros(len(batch) + 1, int)
+            yield pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
