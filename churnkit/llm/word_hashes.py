@@ -32,6 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _VALUE = mix(np.arange(1, 257, dtype=_U) * _U(_BASE))
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=_U)) | _U(1)
 
@@ -85,10 +87,14 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return raw[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of a slice of binary texts; null texts have no words."""
+def hash_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Hash every word of a slice of binary texts; null texts have no words.
+
+    With ``lower``, the letters A to Z count as lower-case ones.
+    """
     offsets = _offsets(texts)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    data = _LOWER[data] if lower else data
     offsets = offsets - offsets[0]
     size = len(data)
     inside = np.zeros(size + 2, bool)
