@@ -5,13 +5,14 @@ shingles that are smallest in some passage of the minimum length form a Cartesia
 each owns a window: all passages inside it that contain the shingle have it as their minimum.
 A text of n words has about 2n/46 windows per hash function, instead of a signature for each
 of its passages.  Two near-duplicate passages of similarity 0.8 share their smallest shingle
-under at least one of four hash functions with probability 0.998, and equal passages under all.
+under at least two of five hash functions with probability 0.993, and equal passages under all.
 
 Candidates.  For each shared smallest shingle, the documents that own a window for it are
 paired with the first of them only, so a passage in very many documents costs one pair each.
-The windows of a pair are joined into the interval in which its passages lie.
+The windows that a pair shares are joined as intervals: passages lie where those of at least
+two hash functions overlap.
 
-Verification.  Inside that interval the two texts are aligned shingle by shingle.  Runs of
+Verification.  There the two texts are aligned shingle by shingle.  Runs of
 equal shingles are chained over small gaps while the Jaccard similarity of the chained
 stretches stays at 0.8 or more; chains of at least fifty words are the result.
 
@@ -34,7 +35,9 @@ from churnkit.session import work_dir
 
 PASSAGE_WORDS = 50
 SIMILARITY = 0.8
-HASH_FUNCTIONS = 4
+HASH_FUNCTIONS = 5
+# Hash functions under which two passages must share their smallest shingle.
+SHARED_FUNCTIONS = 2
 # Longest stretch of differing shingles that a passage may contain.
 MAX_GAP = 12
 
@@ -91,15 +94,28 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
         for (texts,) in slices(batch.column(1)):
             shingles, first = hash_shingles(hash_words(texts))
-            found = [compact_windows(shingles, first, f) for f in range(HASH_FUNCTIONS)]
-            row, hashes, start, end = (np.concatenate(x) for x in zip(*found, strict=True))
+            found = [compact_windows(shingles, first, f)[:2] for f in range(HASH_FUNCTIONS)]
+            row, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[done + row]), pa.array(hashes.astype(_U).view(np.int64)),
-                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                ["id", "hash", "start", "end"])
+                [pa.array(ids[done + row]), pa.array(hashes.astype(_U).view(np.int64))], ["id", "hash"])
             done += len(texts)
 
 
+def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
+    """Which shingles of x lie in windows shared with the same row of y under enough functions."""
+    functions = np.zeros(len(x) + 1, np.int64)
+    for f in range(HASH_FUNCTIONS):
+        row, hashes, start, end = compact_windows(x, at_x, f)
+        row_y, hashes_y, _, _ = compact_windows(y, at_y, f)
+        salt = [h.astype(_U) ^ mix(r.astype(_U)) for h, r in ((hashes, row), (hashes_y, row_y))]
+        both = np.isin(*salt)
+        steps = np.zeros(len(x) + 1, np.int64)
+        np.add.at(steps, at_x[row[both]] + start[both], 1)
+        np.add.at(steps, at_x[row[both]] + end[both], -1)
+        functions += np.cumsum(steps) > 0
+    return functions[:-1] >= SHARED_FUNCTIONS
+
+
 def _aligned(x: np.ndarray, y: np.ndarray, start: int, end: int) -> list[tuple[int, int, int, float]]:
     """Passages (word, words, word in the source, similarity) of x[start:end] that y holds too."""
     by_hash = np.argsort(y, kind="stable")
@@ -137,19 +153,21 @@ def _aligned(x: np.ndarray, y: np.ndarray, start: int, end: int) -> list[tuple[i
 _PASSAGES = "array<struct<first_word int, n_words int, source_word int, similarity double>>"
 
 
-def _verified(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _verified(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     kind = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()),
                                ("source_word", pa.int32()), ("similarity", pa.float64())]))
-    for texts, sources, starts, ends in batches:
-        found, done = [], 0
+    for texts, sources in batches:
+        found = []
         for pair in slices(texts, sources):
             (x, at_x), (y, at_y) = (hash_shingles(hash_words(t)) for t in pair)
+            shared = np.flatnonzero(shared_intervals(x, at_x, y, at_y))
+            begins = np.searchsorted(shared, at_x)
             for i in range(len(pair[0])):
-                spans = _aligned(x[at_x[i]:at_x[i + 1]], y[at_y[i]:at_y[i + 1]],
-                                 starts[done + i].as_py(), ends[done + i].as_py())
+                inside = shared[begins[i]:begins[i + 1]] - at_x[i]
+                spans = _aligned(x[at_x[i]:at_x[i + 1]], y[at_y[i]:at_y[i + 1]], int(inside[0]), int(inside[-1]) + 1) \
+                    if len(inside) else []
                 found.append([dict(zip(("first_word", "n_words", "source_word", "similarity"), s, strict=True))
                               for s in spans])
-            done += len(pair[0])
         yield pa.array(found, kind)
 
 
@@ -182,17 +200,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     work_dir(docs.sparkSession)
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
         .where("id is not null")
-    windows = source.mapInArrow(_window_rows, "id long, hash long, start int, end int")
-    firsts = windows.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last")) \
-        .where("source_id < last").select("hash", "source_id")
-    pairs = (windows.join(firsts, "hash").where("id > source_id").groupBy("id", "source_id")
-             .agg(F.min("start").alias("start"), F.max("end").alias("end")).checkpoint())
+    windows = source.mapInArrow(_window_rows, "id long, hash long")
+    firsts = windows.groupBy("hash").agg(F.min("id").alias("source_id"))
+    pairs = (windows.join(firsts, "hash").where("id > source_id").groupBy("id", "source_id").count()
+             .where(F.col("count") >= SHARED_FUNCTIONS).select("id", "source_id").checkpoint())
     involved = pairs.select("id").union(pairs.select("source_id")).distinct()
     texts = source.join(involved, "id", "left_semi").dropDuplicates(["id"])
     sources = texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))
     verify = F.arrow_udf(_verified, _PASSAGES)
     return (pairs.join(texts, "id").join(sources, "source_id")
-            .select("id", "source_id", F.explode(verify("text", "source_text", "start", "end")).alias("p"))
+            .select("id", "source_id", F.explode(verify("text", "source_text")).alias("p"))
             .select(F.col("id").alias(key), "p.first_word", "p.n_words", "source_id", "p.source_word",
                     "p.similarity"))
 
