@@ -122,7 +122,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, key: s
     """The license notices that documents contain: id, ``license`` and ``containment``."""
     known = template_keys(docs.sparkSession, templates)
     wanted = sorted({k for row in known.select("keys").collect() for k in row["keys"]})
-    constants = F.lit(wanted)
+    constants = F.split(F.lit(",".join(map(str, wanted))), ",").cast("array<long>")
     hashes = _shingle_hashes(plain_words(F.col(text)))
     hits = let(hashes, lambda h: F.array_intersect(F.concat(h, band_keys(h, STRIDE)), constants))
     found = (docs.select(F.col(key).alias("id"), F.col(text).alias("text"), hits.alias("hits"))
