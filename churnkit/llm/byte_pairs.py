@@ -36,6 +36,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Pieces whose tokens a Python worker remembers before it starts afresh.
 CACHED_PIECES = 200_000
+# Tokens decoded at a time, which bounds the memory of decoding.
+DECODED_TOKENS = 1 << 18
 _NEVER = 1 << 40
 
 
@@ -246,13 +248,19 @@ def decode(ids: Column, definition: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(shared_encoder(definition).model.bytes_of, pa.large_binary())
         for batch in batches:
-            # The bytes of all tokens stand end to end in the buffer of the array taken.
-            tokens = vocabulary.take(batch.flatten())
-            places = np.frombuffer(tokens.buffers()[1], np.int64)
-            data = memoryview(tokens.buffers()[2] or b"")
             sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
-            at = places[np.concatenate([[0], np.cumsum(sizes)])] if len(tokens) else np.zeros(len(batch) + 1, int)
-            yield pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string())
+            ends, start, parts = np.cumsum(sizes), 0, [pa.array([], pa.string())]
+            while start < len(batch):
+                before = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_TOKENS, "right")))
+                # The bytes of all tokens stand end to end in the buffer of the array taken.
+                tokens = vocabulary.take(batch.slice(start, stop - start).flatten())
+                places = np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)
+                data = memoryview(tokens.buffers()[2] or b"")
+                at = places[np.concatenate([[0], ends[start:stop] - before])]
+                parts.append(pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string()))
+                start = stop
+            yield pa.concat_arrays(parts)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
