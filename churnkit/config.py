@@ -26,11 +26,10 @@ PLAN_SYNONYMS = {
 PLAN_DEFAULT = "undefined"
 
 # Ticket type cleaning: lower-cased, trimmed raw text -> cleaned type.
-# The second "question" entry starts with a space, so trimmed text never
-# matches it; unaccented "duvida" therefore stays "other".
+# Unaccented "duvida" is not a synonym and stays "other".
 TICKET_TYPE_SYNONYMS = {
     "bug": ("bug crítico", "bug critico", "bug"),
-    "question": ("dúvida", " duvida"),
+    "question": ("dúvida",),
     "feature_request": ("solicitação feature", "solicitação"),
 }
 TICKET_TYPE_DEFAULT = "other"

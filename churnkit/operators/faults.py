@@ -71,13 +71,11 @@ def inject_sentinel(df: DataFrame, col: str, value: str, fraction, seed, key_col
 def money_text(amount: Column, decimal_mark: str = ".", prefix: str = "") -> Column:
     """Amount rounded to cents as text with two decimals and no thousands separator.
 
-    Built from whole cents, so the text never depends on a locale.
+    Written from a decimal of two places, so the text never depends on a locale; amounts of
+    1e36 and more, or not finite, give NULL.
     """
-    cents = F.round(F.abs(amount) * 100).cast("long")
-    sign = F.when(amount < 0, F.lit("-")).otherwise(F.lit(""))
-    text = F.concat(F.lit(prefix), sign, (cents / 100).cast("long").cast("string"),
-                    F.lit(decimal_mark), F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"))
-    return F.when(amount.isNotNull(), text)
+    cents = F.round(amount, 2).try_cast("decimal(38,2)").cast("string")
+    return F.concat(F.lit(prefix), F.replace(cents, F.lit("."), F.lit(decimal_mark)))
 
 
 def inject_currency_format(df: DataFrame, col: str, out: str, fraction, seed, key_cols=None,

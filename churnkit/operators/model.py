@@ -15,10 +15,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit import config
+from churnkit.session import path_exists
 
 
 def train_classifier(train: DataFrame, features: Sequence[str] = config.MODEL_FEATURES,
@@ -126,7 +127,6 @@ def persist_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved model; a missing model is an error."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved churn model at {path}") from exc
+    if not path_exists(SparkSession.active(), path):
+        raise FileNotFoundError(f"no saved churn model at {path}")
+    return PipelineModel.load(path)

@@ -42,8 +42,12 @@ def seeded_hash(seed, tag: str, key: Column) -> Column:
 
 
 def row_key(cols) -> Column:
-    """Text identifying a row by its values (NULLs included), equal for exact copies."""
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
+    """Text identifying a row by its values (NULLs included), equal for exact copies.
+
+    Timestamps are written in UTC with microseconds, whatever the session's time zone.
+    """
+    return F.to_json(F.struct(*[F.col(c) for c in cols]),
+                     {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
 
 
 def _boundary_row(counts: DataFrame, order: list[str], k: int):

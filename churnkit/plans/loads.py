@@ -18,7 +18,7 @@ from churnkit.operators.dedup import dedup_keep_first
 from churnkit.plans.staging import TICKET_TIE_BREAK, stage_tickets_frame
 from churnkit.schemas import (RAW_CUSTOMERS, RAW_LABELS, RAW_SCHEMAS, RAW_TICKETS, RAW_USAGE,
                               STAGED_TICKET_COLUMNS)
-from churnkit.session import job_path
+from churnkit.session import job_path, path_exists
 from churnkit.sources.raw import publish_views, read_raw, scan_source, table_location
 
 LEDGER_SCHEMA = T.StructType([T.StructField("load_date", T.DateType(), True),
@@ -31,30 +31,18 @@ def load_batches(batches: list[DataFrame], target: str) -> None:
         batch.write.mode("overwrite" if i == 0 else "append").parquet(target)
 
 
-FILES_PER_BATCH = 1000
-
-
 def load_raw_tables(spark: SparkSession, source_dir: str,
-                    names=(RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE, RAW_TICKETS),
-                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                    names=(RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE, RAW_TICKETS)) -> DataFrame:
     """Land each raw table whole, with its fixed schema, under its own name.
 
-    The landed files of a table are loaded in batches of up to
-    ``files_per_batch`` files, each one parallel write job; the first batch
-    replaces the table, so a rerun (also after a stop) never leaves a second
-    copy.  Returns the row count of every written table.
+    One parallel write replaces the table, so a rerun (also after a stop) never leaves a
+    second copy.  Returns the row count of every written table.
     """
     counts = None
     for name in names:
         schema = RAW_SCHEMAS[name]
-        location = table_location(source_dir, name)
-        # File names only (listing metadata), to cut the load into batches.
-        files = sorted(scan_source(spark, location, schema).inputFiles())
-        batches = [spark.read.schema(schema).parquet(*files[i:i + files_per_batch])
-                   for i in range(0, len(files), files_per_batch)] or \
-            [spark.createDataFrame([], schema)]
         target = job_path(spark, source_dir, "raw_tables", name)
-        load_batches(batches, target)
+        load_batches([scan_source(spark, table_location(source_dir, name), schema)], target)
         table = spark.read.schema(schema).parquet(target)
         publish_views({name: table})
         row = table.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
@@ -64,19 +52,25 @@ def load_raw_tables(spark: SparkSession, source_dir: str,
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _applied(ledger: DataFrame) -> DataFrame:
+    """Latest row count of every applied day; a day only ever grows."""
+    return ledger.groupBy("load_date").agg(F.max("rows_appended").alias("rows_appended"))
 
 
 def _pending_days(batches: DataFrame, ledger: DataFrame, max_days: int | None) -> list:
-    """Load days present in the input and not yet applied, in date order.
+    """Load days that are new or have more rows than when they were applied, in date order.
 
     The list holds one date per nightly batch (a few hundred a year), not data.
     """
-    days = (batches.select("load_date").distinct()
-            .join(ledger.select("load_date"), "load_date", "left_anti").orderBy("load_date"))
+    days = (batches.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+            .join(_applied(ledger), "load_date", "left")
+            .where(F.col("rows_appended").isNull() | (F.col("rows") > F.col("rows_appended")))
+            .select("load_date").orderBy("load_date"))
     if max_days is not None:
         days = days.limit(max_days)
     return [r["load_date"] for r in days.collect()]
@@ -89,7 +83,7 @@ def append_usage_batches(spark: SparkSession, source_dir: str, target: str | Non
     Rows are split by the UTC date of ``carregado_em``.  Pending days are
     written in one job into their own ``load_date`` partitions (dynamic
     partition overwrite, so a replayed day replaces itself), then recorded
-    in the ledger.  ``max_days`` limits a run to the oldest pending days.
+    in the ledger with their row counts; a day that has grown since is written again.  ``max_days`` limits a run to the oldest pending days.
     Returns, per applied day, the rows appended and the running total.
     """
     root = target or job_path(spark, source_dir, "usage_table")
@@ -99,12 +93,13 @@ def append_usage_batches(spark: SparkSession, source_dir: str, target: str | Non
     pending = _pending_days(raw, _ledger(spark, ledger_path), max_days)
     if pending:
         batch = raw.where(F.col("load_date").isin(*pending))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (batch.repartition("load_date", F.pmod(F.xxhash64("id_log"), F.lit(8)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_date").parquet(table_path))
         written = (spark.read.parquet(table_path).where(F.col("load_date").isin(*pending))
                    .groupBy("load_date").agg(F.count(F.lit(1)).alias("rows_appended")))
         written.select("load_date", "rows_appended").write.mode("append").parquet(ledger_path)
-    ledger = _ledger(spark, ledger_path).dropDuplicates(["load_date"])
+    ledger = _applied(_ledger(spark, ledger_path))
     running = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     return ledger.withColumn("rows_total", F.sum("rows_appended").over(running))
 
@@ -132,16 +127,15 @@ def merge_ticket_batches(spark: SparkSession, source_dir: str, target: str | Non
     raw = read_raw(spark, source_dir, RAW_TICKETS).withColumn("load_date",
                                                               utc_date("carregado_em"))
     ledger = _ledger(spark, ledger_path)
-    # Versions are numbered by applied load days, so a day landing late (before
-    # an applied one) still produces a new version, never a rewrite of the one read.
-    applied = ledger.select("load_date").distinct().count()
+    # Versions are numbered by ledger entries, so a day that lands late or grows
+    # still produces a new version, never a rewrite of the one read.
+    applied = ledger.count()
     schema = RAW_SCHEMAS[RAW_TICKETS]
     state = spark.createDataFrame([], schema)
     if applied:
-        try:
+        if path_exists(spark, f"{root}/state/v={applied}"):
             state = spark.read.schema(schema).parquet(f"{root}/state/v={applied}")
-            state.limit(1).count()
-        except Exception:
+        else:
             # The recorded state is missing: merge every landed day again, which
             # gives the same table because merging is idempotent and order-free.
             state = spark.createDataFrame([], schema)

@@ -47,22 +47,26 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def _bucket(date_col: Column, first: dt.date) -> Column:
-    """The first snapshot on or after a date: its month end, or the first snapshot."""
-    return F.greatest(F.last_day(date_col), F.lit(first))
+def _bucket(date_col: Column, snapshots: list[dt.date]) -> Column:
+    """The first listed snapshot on or after a date."""
+    found = F.when(date_col <= F.lit(snapshots[0]), F.lit(snapshots[0]))
+    for day in snapshots[1:]:
+        found = found.when(date_col <= F.lit(day), F.lit(day))
+    return found
 
 
 def snapshot_kpis(customers: DataFrame, tickets: DataFrame, usage: DataFrame, labels: DataFrame,
                   snapshots: list[dt.date], recent_days: int = config.RECENT_DAYS) -> DataFrame:
     """KPI rows per (snapshot date, customer) from events up to each date."""
-    first, last = snapshots[0], snapshots[-1]
+    snapshots = sorted(set(snapshots))
+    last = snapshots[-1]
     snap_array = F.array(*[F.lit(d) for d in snapshots])
 
     # Usage: one scan to (customer, feature, month) partials.
     used = usage.where(F.col("log_date").isNotNull() & (F.col("log_date") <= F.lit(last)))
     fin = like_any("feature_used", config.FINANCIAL_FEATURE_PATTERNS)
     per_feature = (used.groupBy("customer_id", "feature_used",
-                                _bucket(F.col("log_date"), first).alias("snapshot_date"))
+                                _bucket(F.col("log_date"), snapshots).alias("snapshot_date"))
                    .agg(F.count("usage_log_id").alias("rows"),
                         F.sum("minutes_on_feature").alias("mins"),
                         F.count("minutes_on_feature").alias("n_mins"),
@@ -81,15 +85,13 @@ def snapshot_kpis(customers: DataFrame, tickets: DataFrame, usage: DataFrame, la
     # Tickets: per (customer, month) partials and per-snapshot recent counts.
     dated = tickets.where(F.col("opened_at").isNotNull() & (F.col("opened_at") <= F.lit(last)))
     tickets_m = (dated.groupBy("customer_id",
-                               _bucket(F.col("opened_at"), first).alias("snapshot_date"))
+                               _bucket(F.col("opened_at"), snapshots).alias("snapshot_date"))
                  .agg(F.count("ticket_id").alias("n_tickets"),
                       F.count(F.when(critical_condition(), F.col("ticket_id"))).alias("n_crit"),
                       F.max("opened_at").alias("last_ticket")))
     per_day = dated.groupBy("customer_id", "opened_at").agg(F.count("ticket_id").alias("n"))
-    candidates = F.filter(
-        F.array(F.last_day("opened_at"), F.last_day(F.add_months("opened_at", 1))),
-        lambda s: (F.date_sub(s, recent_days) <= F.col("opened_at"))
-        & F.array_contains(snap_array, s))
+    candidates = F.filter(snap_array, lambda s: (F.date_sub(s, recent_days) <= F.col("opened_at"))
+                          & (F.col("opened_at") <= s))
     recent = (per_day.select("customer_id", "n", F.explode(candidates).alias("snapshot_date"))
               .groupBy("customer_id", "snapshot_date").agg(F.sum("n").alias("recent")))
 
@@ -135,12 +137,13 @@ def snapshot_kpis(customers: DataFrame, tickets: DataFrame, usage: DataFrame, la
 
 
 def kpi_snapshots_frame(spark: SparkSession, source_dir: str,
-                        snapshots: list[dt.date] | None = None) -> DataFrame:
-    """Snapshot KPI rows of a source folder at the given month ends, lazily."""
+                        snapshots: list[dt.date] | None = None,
+                        recent_days: int = config.RECENT_DAYS) -> DataFrame:
+    """Snapshot KPI rows of a source folder at the given dates (any, in any order), lazily."""
     staged = staged_tables(spark, source_dir)
     snapshots = snapshots or month_ends(FIRST_SNAPSHOT, LAST_SNAPSHOT)
     return snapshot_kpis(staged[RAW_CUSTOMERS], staged[RAW_TICKETS], staged[RAW_USAGE],
-                         staged[RAW_LABELS], snapshots)
+                         staged[RAW_LABELS], snapshots, recent_days)
 
 
 def kpi_snapshots_monthly(spark: SparkSession, source_dir: str,

@@ -142,7 +142,7 @@ MRR_SQL = (f"CASE WHEN regexp_full_match({MRR_TEXT_SQL}, {_NUMBER}) "
 TICKET_TYPE_SQL = (
     f"CASE WHEN lower(regexp_replace(tipo_chamado, {_EDGE}, '', 'g')) IN "
     f"('bug crítico', 'bug critico', 'bug') THEN 'bug' "
-    f"WHEN lower(regexp_replace(tipo_chamado, {_EDGE}, '', 'g')) IN ('dúvida', ' duvida') "
+    f"WHEN lower(regexp_replace(tipo_chamado, {_EDGE}, '', 'g')) = 'dúvida' "
     f"THEN 'question' WHEN lower(regexp_replace(tipo_chamado, {_EDGE}, '', 'g')) IN "
     f"('solicitação feature', 'solicitação') THEN 'feature_request' ELSE 'other' END")
 

@@ -21,7 +21,7 @@ from churnkit.operators.sampling import balanced_weights
 from churnkit.plans.kpis import (TRAINING_COLUMNS, customer_kpis_from_source,
                                  training_features_frame)
 from churnkit.plans.modeling_data import split_frame
-from churnkit.session import job_path
+from churnkit.session import job_path, path_exists
 
 LABEL = config.LABEL
 ROWS_PER_TRAINING_PARTITION = 50_000
@@ -120,10 +120,8 @@ def trained_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 
 
 def _split(spark, source_dir, as_of):
-    try:
-        return spark.read.parquet(split_path(spark, source_dir, as_of))
-    except Exception:
-        return write_split(spark, source_dir, as_of)
+    path = split_path(spark, source_dir, as_of)
+    return spark.read.parquet(path) if path_exists(spark, path) else write_split(spark, source_dir, as_of)
 
 
 def predict_test_labels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

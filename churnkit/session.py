@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -56,9 +57,12 @@ def work_dir(spark: SparkSession) -> str:
     machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if sc.getCheckpointDir() and sc.applicationId not in _LOCAL_WORK_DIRS:
+        # The context's own folder is new for every application; its parent is the one set.
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     key = sc.applicationId
@@ -70,12 +74,24 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def dataset_tag(source_dir: str) -> str:
-    """Short stable tag naming one source folder inside the work folder."""
-    name = os.path.basename(os.path.normpath(source_dir)) or "source"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:10]
+    """Short stable tag naming one source folder inside the work folder.
+
+    A location with a scheme (``hdfs://``, ``s3a://``) is taken as it stands, so the tag does
+    not depend on the directory a program starts in.
+    """
+    full = source_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", source_dir) else os.path.abspath(source_dir)
+    full = full.rstrip("/")
+    name = os.path.basename(full) or "source"
+    digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:10]
     return f"{name}-{digest}"
 
 
 def job_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """Folder of one job's output for one source folder."""
     return "/".join([work_dir(spark), dataset_tag(source_dir), *parts])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; storage errors are raised, not taken for absence."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -21,38 +21,22 @@ TIER_COUNT_SCHEMA = T.StructType([
     T.StructField("hour_start", T.TimestampType()), T.StructField("risk_tier", T.StringType()),
     T.StructField("requests", T.LongType())])
 
-# Requests may arrive this much out of time order (three days, with margin) and still count.
-LATE_TOLERANCE = "7 days"
-
-
-def distinct_requests(stream: DataFrame, late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
-    """Each request id once: resubmissions are copies with the same request time.
-
-    Deduplication state is keyed by (request id, request time) and dropped
-    once the watermark passes the request time, so it stays bounded; a copy
-    arriving after that is late and dropped, which is what a duplicate needs.
-    """
-    return (stream.withWatermark("solicitado_em", late_tolerance)
-            .dropDuplicates(["request_id", "solicitado_em"]))
-
-
 def _model(spark, source_dir, as_of, model_file):
     return mdl.load_model(model_file) if model_file else trained_model(spark, source_dir, as_of)
 
 
 def stream_score_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                           model_file: str | None = None,
-                          max_files_per_trigger: int | None = None,
-                          late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Score requests as they arrive, each request id once, into an append-only table.
 
+    The ids seen stay in the checkpoint's state store, so a request counts however late it is.
     The file sink commits each batch's files with the checkpoint, so a
     restart neither drops nor repeats an output row.
     """
     root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "score_requests")
     model = _model(spark, source_dir, as_of, model_file)
-    requests = distinct_requests(
-        raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger), late_tolerance)
+    requests = raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger)
     scores = score_requests_frame(model, scoring_inputs_of_requests(requests))
     run_until_caught_up(scores.writeStream.format("parquet").outputMode("append")
                         .option("path", f"{root}/scores")
@@ -63,8 +47,7 @@ def stream_score_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
 
 def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                                model_file: str | None = None,
-                               max_files_per_trigger: int | None = None,
-                               late_tolerance: str = LATE_TOLERANCE) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Requests per UTC hour of request time and risk tier ('invalid' when not scored).
 
     Deduplicated, scored requests feed a streaming count per (hour, tier)
@@ -73,8 +56,7 @@ def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAU
     """
     root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "request_tier_counts")
     model = _model(spark, source_dir, as_of, model_file)
-    requests = distinct_requests(
-        raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger), late_tolerance)
+    requests = raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger)
     hour = utc_hour_start("requested_at").alias("hour_start")
     scored = score_requests_frame(model, scoring_inputs_of_requests(requests), keep=[hour])
     counts = (scored.groupBy("hour_start",

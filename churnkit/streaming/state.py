@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.schemas import RAW_SCHEMAS
+from churnkit.session import path_exists
 from churnkit.sources.raw import table_location
 
 # Layout version of stream checkpoints and state folders; a change to a stream's
 # plan or state schema bumps it, so the stream starts afresh instead of failing
 # on an incompatible checkpoint.
-STREAM_LAYOUT = "layout-2"
+STREAM_LAYOUT = "layout-3"
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False)])
 
@@ -36,10 +37,8 @@ class BatchVersions:
         self.schema = schema
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        path = f"{self.root}/_commits"
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def committed_before(self, batch_id: int | None = None) -> int | None:
         """Latest committed batch id, below ``batch_id`` when given."""
