@@ -35,7 +35,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Pieces whose tokens a Python worker remembers before it starts afresh.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 # Tokens decoded at a time, which bounds the memory of decoding.
 DECODED_TOKENS = 1 << 18
 _NEVER = 1 << 40
@@ -231,12 +231,11 @@ def encode(text: Column, definition: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared_encoder(definition)
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
-            for (texts,) in slices(batch):
+            for (texts,) in slices(batch):  # results go out slice by slice, to hold little memory
                 ids, counts = encoder.encode([t.decode("utf-8", "replace") if t else "" for t in texts.to_pylist()])
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+        pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "array<int>")(text.cast("binary"))
@@ -249,7 +248,7 @@ def decode(ids: Column, definition: str) -> Column:
         vocabulary = pa.array(shared_encoder(definition).model.bytes_of, pa.large_binary())
         for batch in batches:
             sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
-            ends, start, parts = np.cumsum(sizes), 0, [pa.array([], pa.string())]
+            ends, start = np.cumsum(sizes), 0
             while start < len(batch):
                 before = ends[start - 1] if start else 0
                 stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_TOKENS, "right")))
@@ -258,9 +257,9 @@ def decode(ids: Column, definition: str) -> Column:
                 places = np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)
                 data = memoryview(tokens.buffers()[2] or b"")
                 at = places[np.concatenate([[0], ends[start:stop] - before])]
-                parts.append(pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string()))
+                yield pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string())
                 start = stop
-            yield pa.concat_arrays(parts)
+        pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
