@@ -92,6 +92,7 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     split = write_split(spark, source_dir, as_of, kpis=kpis)
     path = model_path(spark, source_dir, as_of)
     fit_and_save(spark, split, path)
+    _checksum(split).write.mode("overwrite").parquet(_trained_on(spark, source_dir, as_of))
     model = mdl.load_model(path)
     predictions = predictions_frame(model, split)
     auc = mdl.area_under_roc(predictions)
@@ -109,25 +110,34 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                                                   "test_auc")
 
 
-def trained_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
-    """The saved model of this source and date, training it first if none was saved yet."""
-    path = model_path(spark, source_dir, as_of)
-    try:
-        return mdl.load_model(path)
-    except FileNotFoundError:
-        train_churn_model(spark, source_dir, as_of)
-        return mdl.load_model(path)
+def _checksum(features: DataFrame) -> DataFrame:
+    """One row that tells one training table from another: row count and sum of row hashes."""
+    return features.select(F.xxhash64(*TRAINING_COLUMNS).cast("decimal(38,0)").alias("h")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("h").alias("hash_sum"))
 
 
-def _split(spark, source_dir, as_of):
-    path = split_path(spark, source_dir, as_of)
-    return spark.read.parquet(path) if path_exists(spark, path) else write_split(spark, source_dir, as_of)
+def _trained_on(spark: SparkSession, source_dir: str, as_of) -> str:
+    return job_path(spark, source_dir, "trained_on", _date_dir(as_of))
+
+
+def trained_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
+    """The saved model of this source and date; trains it if there is none for today's data.
+
+    Rows that landed since the last training change the labeled features, and with them the
+    model and the split that the hold-out reports use.
+    """
+    path, trained_on = model_path(spark, source_dir, as_of), _trained_on(spark, source_dir, as_of)
+    current = _checksum(training_features_frame(customer_kpis_from_source(spark, source_dir, as_of))).first()
+    if not (path_exists(spark, path) and path_exists(spark, trained_on)
+            and spark.read.parquet(trained_on).first() == current):
+        train_churn_model(spark, source_dir, as_of)
+    return mdl.load_model(path)
 
 
 def predict_test_labels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Churn probability and predicted class of every held-out customer."""
     model = trained_model(spark, source_dir, as_of)
-    return predictions_frame(model, _split(spark, source_dir, as_of))
+    return predictions_frame(model, spark.read.parquet(split_path(spark, source_dir, as_of)))
 
 
 def test_accuracy(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

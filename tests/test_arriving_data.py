@@ -1,6 +1,7 @@
 """Jobs keep up with data that keeps arriving: grown load days, late and early-dated rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from churnkit.functions.text import parse_decimal_text
 from churnkit.operators.faults import inject_currency_format, inject_nulls, inject_variants, money_text
 from churnkit.operators.sampling import row_key
 from churnkit.plans.loads import append_usage_batches, load_raw_tables, merge_ticket_batches
+from churnkit.plans.modeling_data import stratified_split
 from churnkit.plans.snapshots import kpi_snapshots_frame
 from churnkit.plans.staging import stage_tickets
-from churnkit.plans.training import model_path, trained_model
+from churnkit.plans.training import model_path, predict_test_labels, trained_model
 from churnkit.session import dataset_tag, path_exists
 from churnkit.sources.raw import read_raw
 from churnkit.streaming.requests import stream_score_requests
@@ -47,6 +49,18 @@ def test_a_request_dated_far_ahead_delays_no_other(spark, sf_dir, tmp_path):
     assert scored.count() == requests.select("request_id").distinct().count() + 1
 
 
+def test_holdout_follows_labels_that_land_later(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("raw_clientes", "raw_uso_produto", "raw_chamados_suporte", "raw_churn_target"):
+        table = read_raw(spark, source, name)
+        land(table.where("id_cliente like '%1'") if name == "raw_churn_target" else table, tmp_path, name)
+    before = predict_test_labels(spark, str(tmp_path)).count()
+    land(read_raw(spark, source, "raw_churn_target").where("id_cliente not like '%1'"), tmp_path, "raw_churn_target")
+    held_out = stratified_split(spark, str(tmp_path)).where("split = 'test'").select("customer_id")
+    after = predict_test_labels(spark, str(tmp_path)).select("customer_id")
+    assert after.count() > before and after.exceptAll(held_out).isEmpty() and held_out.exceptAll(after).isEmpty()
+
+
 def test_snapshots_may_leave_months_out(spark, sf_dir):
     days = [dt.date(2024, 9, 30), dt.date(2024, 12, 31), dt.date(2025, 3, 31), dt.date(2025, 6, 30)]
     months = [dt.date(2024 + m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in range(7, 19)]
