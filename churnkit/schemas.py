@@ -12,6 +12,7 @@ RAW_LABELS = "raw_churn_target"
 RAW_USAGE = "raw_uso_produto"
 RAW_TICKETS = "raw_chamados_suporte"
 SCORE_REQUESTS = "score_requests"
+RAW_CHURN_DATES = "raw_churn_datas"
 
 
 def _schema(*fields):
@@ -24,6 +25,7 @@ RAW_SCHEMAS = {
     RAW_CUSTOMERS: _schema(
         ("id_cliente", S), ("nome_empresa", S), ("plano", S), ("mrr_raw", S), ("data_contrato", D)),
     RAW_LABELS: _schema(("id_cliente", S), ("churn_status", L)),
+    RAW_CHURN_DATES: _schema(("id_cliente", S), ("data_referencia", D)),
     RAW_USAGE: _schema(
         ("id_log", S), ("id_cliente", S), ("data_log", D), ("feature_usada", S),
         ("minutos_na_feature", L), ("carregado_em", TS)),

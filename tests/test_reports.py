@@ -5,6 +5,7 @@ import os
 import pytest
 
 from churnkit.plans import eda, reports
+from churnkit.plans.revenue import MONTHLY_REVENUE_MOVEMENT_SQL, monthly_revenue_movement
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -118,3 +119,13 @@ def test_churn_eda_reports_writes_every_report(spark, sf_dir):
     assert summary["kpi_histograms"]["rows"] == 14 * 30
     written = spark.read.parquet(summary["churn_rate_by_plan"]["path"])
     assert written.count() == eda.churn_rate_by_plan(spark, sf_dir).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_revenue_movement(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    months = monthly_revenue_movement(spark, source)
+    assert_matches_sql(months, source, MONTHLY_REVENUE_MOVEMENT_SQL)
+    rows = months.orderBy("month").collect()
+    assert len(rows) == 12
+    assert all(a.closing_customers == b.opening_customers for a, b in zip(rows, rows[1:], strict=False))
