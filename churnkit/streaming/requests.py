@@ -56,7 +56,10 @@ def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAU
     """
     root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "request_tier_counts")
     model = _model(spark, source_dir, as_of, model_file)
-    requests = raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger)
+    # The streaming count needs a watermark; one this far back never calls a request late.
+    requests = (raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger)
+                .withWatermark("solicitado_em", "36500 days")
+                .dropDuplicates(["request_id", "solicitado_em"]))
     hour = utc_hour_start("requested_at").alias("hour_start")
     scored = score_requests_frame(model, scoring_inputs_of_requests(requests), keep=[hour])
     counts = (scored.groupBy("hour_start",
