@@ -9,6 +9,9 @@ under at least two of five hash functions with probability 0.993, and equal pass
 
 Candidates.  For each shared smallest shingle, the documents that own a window for it are
 paired with the first of them only, so a passage in very many documents costs one pair each.
+That first document may hold no more than a frequent line of the passage.  So every run of
+fifty words whose smallest shingles are all shared is also looked up as a whole, and its
+document is paired with the first that holds the same run: exact repeats are always found.
 The windows that a pair shares are joined as intervals: passages lie where those of at least
 two hash functions overlap.
 
@@ -23,7 +26,7 @@ is not reported.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ HASH_FUNCTIONS = 5
 SHARED_FUNCTIONS = 2
 # Longest stretch of differing shingles that a passage may contain.
 MAX_GAP = 12
+# Most bits of the table that tells shared hashes; a fuller table only lets more others through.
+MOST_MARKS = 1 << 28
 
 _U = np.uint64
 _SPAN = PASSAGE_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
@@ -60,21 +65,38 @@ def _nearest_smaller(values: np.ndarray, step: int) -> np.ndarray:
     return to
 
 
+def _over_runs(values: np.ndarray, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Join the values of every run of as many shingles as the shortest passage has."""
+    width = 1
+    while 2 * width <= _SPAN:
+        values, width = join(values[:-width], values[width:]), 2 * width
+    rest = _SPAN - width
+    return join(values[:len(values) - rest], values[rest:]) if rest else values
+
+
+def _run_hashes(shingles: np.ndarray) -> np.ndarray:
+    """Hash of every run of as many shingles as the shortest passage has."""
+    return _over_runs(shingles, lambda x, y: mix(mix(x) + y)) if len(shingles) >= _SPAN else np.zeros(0, _U)
+
+
+def _run_starts(first: np.ndarray) -> np.ndarray:
+    """Where the shortest passages begin that lie within one text."""
+    left = np.repeat(first[1:], np.diff(first)) - np.arange(first[-1])
+    return np.flatnonzero(left >= _SPAN)
+
+
+def _smallest(shingles: np.ndarray, first: np.ndarray, function: int) -> tuple[np.ndarray, ...]:
+    """Hashes under one function, their order, and the place of the smallest in each shortest passage."""
+    hashes = mix(shingles ^ mix(np.array([function + 1], _U)))
+    order = (hashes & ~_PLACE) | np.arange(len(shingles), dtype=_U)
+    return hashes, order, (_over_runs(order, np.minimum)[_run_starts(first)] & _PLACE).astype(np.int64)
+
+
 def compact_windows(shingles: np.ndarray, first: np.ndarray, function: int) -> tuple[np.ndarray, ...]:
     """Row, hash, left and right end of the compact windows of some texts under one function."""
-    size = len(shingles)
-    hashes = mix(shingles ^ mix(np.array([function + 1], _U)))
-    order = (hashes & ~_PLACE) | np.arange(size, dtype=_U)
-    counts = np.diff(first)
-    left = np.repeat(first[1:], counts) - np.arange(size)
-    if size < _SPAN:
+    if len(shingles) < _SPAN:
         return (np.zeros(0, np.int64),) * 4
-    lowest, width = order, 1
-    while 2 * width <= _SPAN:
-        lowest, width = np.minimum(lowest[:-width], lowest[width:]), 2 * width
-    rest = _SPAN - width
-    lowest = np.minimum(lowest[:len(lowest) - rest], lowest[rest:]) if rest else lowest
-    places = (lowest[left[:len(lowest)] >= _SPAN] & _PLACE).astype(np.int64)
+    hashes, order, places = _smallest(shingles, first, function)
     places = places[np.diff(places, prepend=-1) != 0]
     row = np.searchsorted(first, places, "right") - 1
     # A wall of the smallest value stands before every text and after the last one.
@@ -88,17 +110,54 @@ def compact_windows(shingles: np.ndarray, first: np.ndarray, function: int) -> t
     return row, hashes[places], start - first[row], end - first[row]
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        done = 0
-        for (texts,) in slices(batch.column(1)):
-            shingles, first = hash_shingles(hash_words(texts))
-            found = [compact_windows(shingles, first, f)[:2] for f in range(HASH_FUNCTIONS)]
-            row, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[done + row]), pa.array(hashes.astype(_U).view(np.int64))], ["id", "hash"])
-            done += len(texts)
+def _may_be_shared(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Whether the bit of each hash is set; it is for all shared hashes and a few others."""
+    place = hashes.astype(_U) & _U(64 * len(marks) - 1)
+    return (marks[(place >> _U(6)).astype(np.int64)] >> (place & _U(63)) & _U(1)).astype(bool)
+
+
+def _shared_marks(hashes: DataFrame) -> np.ndarray:
+    """A table of bits, in words of 64, in which those of the given hashes are set."""
+    size = min(MOST_MARKS, max(64, 1 << (8 * hashes.count()).bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(size - 1))
+    words = hashes.groupBy(F.shiftright(place, 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")).toArrow()
+    marks = np.zeros(size // 64, _U)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(_U)
+    return marks
+
+
+def _rows_of(find: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
+    """Rows (id, hash) of what ``find`` returns, as row and hash, for the shingles of some texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            done = 0
+            for (texts,) in slices(batch.column(1)):
+                row, hashes = find(*hash_shingles(hash_words(texts)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[done + row]), pa.array(hashes.astype(_U).view(np.int64))], ["id", "hash"])
+                done += len(texts)
+
+    return run
+
+
+def _windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = [compact_windows(shingles, first, f)[:2] for f in range(HASH_FUNCTIONS)]
+    row, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return row, hashes
+
+
+def _shared_runs(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shortest passages of which all smallest shingles may be shared, each hashed as a whole."""
+    starts = _run_starts(first)
+    keep = np.ones(len(starts), bool)
+    for f in range(HASH_FUNCTIONS if len(starts) else 0):
+        hashes, _, places = _smallest(shingles, first, f)
+        keep &= _may_be_shared(hashes[places], marks)
+    starts = starts[keep]
+    return np.searchsorted(first, starts, "right") - 1, _run_hashes(shingles)[starts]
 
 
 def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
@@ -200,10 +259,25 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     work_dir(docs.sparkSession)
     source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
         .where("id is not null")
-    windows = source.mapInArrow(_window_rows, "id long, hash long")
-    firsts = windows.groupBy("hash").agg(F.min("id").alias("source_id"))
-    pairs = (windows.join(firsts, "hash").where("id > source_id").groupBy("id", "source_id").count()
-             .where(F.col("count") >= SHARED_FUNCTIONS).select("id", "source_id").checkpoint())
+    columns = "id long, hash long"
+    firsts = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").agg(
+        F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
+        .where("source_id < last_id").select("hash", "source_id").checkpoint()
+    marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(firsts))
+
+    def shared_windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row, hashes = _windows(shingles, first)
+        keep = _may_be_shared(hashes, marks.value)
+        return row[keep], hashes[keep]
+
+    by_shingle = (source.mapInArrow(_rows_of(shared_windows), columns).join(firsts, "hash").where("id > source_id")
+                  .groupBy("id", "source_id").count().where(F.col("count") >= SHARED_FUNCTIONS)
+                  .select("id", "source_id"))
+    runs = source.mapInArrow(_rows_of(lambda x, first: _shared_runs(x, first, marks.value)), columns)
+    first_runs = runs.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
+        .where("source_id < last_id").drop("last_id")
+    by_run = runs.join(first_runs, "hash").where("id > source_id").select("id", "source_id")
+    pairs = by_shingle.union(by_run).distinct().checkpoint()
     involved = pairs.select("id").union(pairs.select("source_id")).distinct()
     texts = source.join(involved, "id", "left_semi").dropDuplicates(["id"])
     sources = texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))

@@ -105,6 +105,33 @@ def test_repeated_passages_are_found_and_cut(docs, texts):
     assert 21 not in left and left[0] == texts[0]
 
 
+def passages_of(spark, texts):
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    covered = {}
+    for r in found.collect():
+        covered.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
+    return covered
+
+
+def test_passages_of_frequent_lines_are_found(spark):
+    """Earlier documents hold single lines of a passage; two later ones share all of it."""
+    rng = random.Random(8)
+
+    def prose(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    texts, repeats = [], []
+    for _ in range(20):
+        lines = [prose(25) for _ in range(3)]
+        texts += [prose(60) + lines[k % 3] + prose(60) for k in range(30)]
+        repeats.append(len(texts) + 1)
+        texts += [prose(70) + sum(lines, []) + prose(70) for _ in range(2)]
+    covered = passages_of(spark, texts)
+    assert set(covered) == set(repeats)
+    assert all(set(range(70, 145)) <= covered[i] for i in repeats)
+
+
 def test_mix_meets_targets(docs, texts):
     sized = docs.select("doc_id", "source", F.lit(0).alias("x"), "text").withColumn(
         "size", F.lit(0).cast("long") + F.size(F.split(F.coalesce("text", F.lit("")), "a")))
