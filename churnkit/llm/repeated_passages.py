@@ -175,26 +175,31 @@ def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.nd
     return functions[:-1] >= SHARED_FUNCTIONS
 
 
-def _aligned(x: np.ndarray, y: np.ndarray, start: int, end: int) -> list[tuple[int, int, int, float]]:
-    """Passages (word, words, word in the source, similarity) of x[start:end] that y holds too."""
-    by_hash = np.argsort(y, kind="stable")
-    ranked = y[by_hash]
-    part = x[start:end]
-    found = np.minimum(np.searchsorted(ranked, part), len(y) - 1)
-    partner = np.where(ranked[found] == part, by_hash[found], -2)
-    # Where a shingle is repeated in y, prefer the one that goes on from the shingle before.
-    for i in np.flatnonzero((partner[1:] >= 0) & (partner[1:] != partner[:-1] + 1)) + 1:
-        follow = partner[i - 1] + 1
-        while i < len(part) and 0 < follow < len(y) and partner[i] != follow and y[follow] == part[i]:
+def _follow(partner: np.ndarray, part: np.ndarray, y: np.ndarray, step: int) -> np.ndarray:
+    """Prefer, where a shingle is repeated in y, the one that goes on from its neighbour's."""
+    partner = partner.copy()
+    inner = np.arange(1, len(part)) if step > 0 else np.arange(len(part) - 2, -1, -1)
+    for i in inner[(partner[inner] >= 0) & (partner[inner] != partner[inner - step] + step)]:
+        follow = partner[i - step] + step
+        while 0 <= i < len(part) and partner[i - step] >= 0 and 0 <= follow < len(y) \
+                and partner[i] != follow and y[follow] == part[i]:
             partner[i] = follow
-            i, follow = i + 1, follow + 1
+            i, follow = i + step, follow + step
+    return partner
+
+
+def _runs(partner: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start, end and place in the source of the runs that go on in both texts."""
     breaks = np.flatnonzero(np.diff(partner, prepend=-9) != 1)
-    stops = np.append(breaks[1:], len(part))
-    chains: list[list[int]] = []  # start, end, start in y, end in y, equal shingles
-    for i, j in zip(breaks.tolist(), stops.tolist(), strict=True):
-        at = int(partner[i])
-        if at < 0:
-            continue
+    stops = np.append(breaks[1:], len(partner))
+    return [(i, j, at) for i, j, at in zip(breaks.tolist(), stops.tolist(), partner[breaks].tolist(), strict=True)
+            if at >= 0]
+
+
+def _chained(runs: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Join runs over small gaps: start, end, start and end in the source, equal shingles."""
+    chains: list[list[int]] = []
+    for i, j, at in runs:
         if chains:
             a, b, c, d, equal = chains[-1]
             shared = equal + j - i
@@ -205,8 +210,38 @@ def _aligned(x: np.ndarray, y: np.ndarray, start: int, end: int) -> list[tuple[i
             if b - a < _SPAN:
                 chains.pop()
         chains.append([i, j, at, at + j - i, j - i])
+    return [c for c in chains if c[1] - c[0] >= _SPAN]
+
+
+def _first_places(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Where each value of x stands first in y, -2 for nowhere, and whether y repeats a value."""
+    by_hash = np.argsort(y, kind="stable")
+    ranked = y[by_hash]
+    found = np.minimum(np.searchsorted(ranked, x), len(y) - 1)
+    return np.where(ranked[found] == x, by_hash[found], -2), bool((ranked[1:] == ranked[:-1]).any())
+
+
+def _aligned(x: np.ndarray, y: np.ndarray, start: int, end: int) -> list[tuple[int, int, int, float]]:
+    """Passages (word, words, word in the source, similarity) of x[start:end] that y holds too.
+
+    Where y repeats a shingle, the passage may go on from the shingle before or after it, so
+    both are tried, and exact passages are looked up as a whole.
+    """
+    part = x[start:end]
+    partner, repeats = _first_places(part, y)
+    chains = _chained(_runs(_follow(partner, part, y, 1)))
+    if repeats:
+        chains += _chained(_runs(_follow(partner, part, y, -1)))
+        if min(len(part), len(y)) >= _SPAN:
+            whole = _runs(_first_places(_run_hashes(part), _run_hashes(y))[0])
+            chains += [[i, j + _SPAN - 1, at, at + j - i + _SPAN - 1, j - i + _SPAN - 1] for i, j, at in whole]
+        # Of passages within each other the longest stays.
+        longest, chains = sorted(chains, key=lambda c: (c[0], -c[1])), []
+        for chain in longest:
+            if not chains or chain[1] > chains[-1][1]:
+                chains.append(chain)
     return [(start + a, b - a + SHINGLE_WORDS - 1, c, equal / (b - a + d - c - equal))
-            for a, b, c, d, equal in chains if b - a >= _SPAN]
+            for a, b, c, d, equal in chains]
 
 
 _PASSAGES = "array<struct<first_word int, n_words int, source_word int, similarity double>>"

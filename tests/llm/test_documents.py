@@ -132,6 +132,15 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert all(set(range(70, 145)) <= covered[i] for i in repeats)
 
 
+def test_passages_beginning_with_a_repeated_line_are_found(spark):
+    rng = random.Random(9)
+    before, line, after, other = ([f"w{rng.randrange(10 ** 6)}" for _ in range(30)] for _ in range(4))
+    edited = after[:15] + ["changed"] + after[16:]
+    assert passages_of(spark, [line + other + line + after, line + after]) == {1: set(range(60))}
+    assert passages_of(spark, [line + other + line + after, line + edited]) == {1: set(range(60))}
+    assert passages_of(spark, [before + line + other + line + after, before + line + after]) == {1: set(range(90))}
+
+
 def test_mix_meets_targets(docs, texts):
     sized = docs.select("doc_id", "source", F.lit(0).alias("x"), "text").withColumn(
         "size", F.lit(0).cast("long") + F.size(F.split(F.coalesce("text", F.lit("")), "a")))
