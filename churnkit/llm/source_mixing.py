@@ -100,7 +100,7 @@ def lay_out(docs: DataFrame, targets: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def schedule(targets: DataFrame) -> DataFrame:
-    """The slots of the mix in order: slot, sid, and the ``block`` of the source it takes.
+    """The slots of the mix: slot, sid, the ``nth`` block of the source it takes, and in which ``pass``.
 
     A source whose points fall short of its quota by a few takes the rest in closing slots.
     """
@@ -129,7 +129,7 @@ def schedule(targets: DataFrame) -> DataFrame:
             .select((F.col("slots") + F.col("sid")).alias("slot"), "sid", "blocks",
                     F.explode(F.sequence(F.col("drawn"), F.col("quota") - 1)).alias("k")))
     return ranked.select("slot", "sid", "blocks", "k").unionByName(rest).select(
-        "slot", "sid", (F.col("k") % F.col("blocks")).alias("nth"))
+        "slot", "sid", (F.col("k") % F.col("blocks")).alias("nth"), F.floor(F.col("k") / F.col("blocks")).alias("pass"))
 
 
 def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -159,8 +159,9 @@ def mix_sizes(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share:
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                   max_repeats: float = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """The mixed documents: a row for each time the mix takes a document.
+    """The mixed documents in the order of the mix: a row for each time it takes a document.
 
+    A document stands at the slot that takes the block in which it begins.
     The k-th slot of a source takes its k-th block, so a source is taken from its start, over
     and over, up to its quota; the document at which the quota ends keeps its first words only.
     """
@@ -174,8 +175,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_sha
     takes = F.concat(F.array_repeat(F.col("size"), full.cast("int")), F.array(part))
     cut = F.when(F.col("_take") == F.col("size"), F.col("text")) \
         .otherwise(F.array_join(F.slice(unit, 1, F.greatest(F.col("_take"), F.lit(1)).cast("int")), ""))
-    return (placed.where("size > 0").withColumn("_take", F.explode(takes)).where("_take > 0")
-            .withColumn("text", cut).select(*docs.columns))
+    slots = schedule(targets).select("slot", F.col("sid").alias("_sid"), "nth", "pass")
+    taken = placed.where("size > 0").select("*", F.posexplode(takes).alias("_pass", "_take")).where("_take > 0")
+    begins = ((F.col("sid") == F.col("_sid")) & (F.col("_pass") == F.col("pass"))
+              & (F.floor(F.col("at") / F.col("block")) == F.col("nth")))
+    return (taken.join(slots, begins).withColumn("text", cut).orderBy("slot", "at", "doc_id")
+            .select(*docs.columns))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -166,6 +166,16 @@ def test_mixed_documents_hold_the_words_taken(docs):
     assert taken == Counter({r.doc_id: r.taken for r in source_mixing.mix_sizes(sized).collect() if r.taken})
 
 
+def test_mixed_documents_are_interleaved(spark):
+    rows = [(i, f"word{i} " * 20, "abc"[i % 3]) for i in range(900)]
+    mixed = source_mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    shares = Counter(r.source for r in mixed)
+    for at in range(0, len(mixed) - 150, 50):
+        part = Counter(r.source for r in mixed[at:at + 150])
+        assert all(abs(part[s] / 150 - n / len(mixed)) < 0.06 for s, n in shares.items())
+    assert all(x.doc_id != y.doc_id for x, y in zip(mixed, mixed[1:]))
+
+
 def test_token_counts_match_greedy_matching(docs, texts):
     tokens = ["▁", "▁a", "an", "nt", "o", "▁the", "st", "str", "tri", "é", "re", "ress"]
 
