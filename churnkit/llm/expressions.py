@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed
@@ -21,3 +21,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
+
+
+def unused_name(table: DataFrame, stem: str) -> str:
+    """``stem``, or a longer name if ``table`` has a column of that name."""
+    taken = {name.lower() for name in table.columns}
+    while stem.lower() in taken:
+        stem = f"_{stem}"
+    return stem
