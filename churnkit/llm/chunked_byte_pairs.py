@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +48,9 @@ OVERLAP = 1 << 10
 _UNSURE = 3
 # Pieces whose tokens a Python worker remembers before it starts afresh.
 CACHED_PIECES = 200_000
-# Longer pieces are not remembered.
-CACHED_LENGTH = 64
+# Pieces of up to so many bytes merge together, in tables of these widths; longer ones merge alone.
+WIDTHS = (8, 16, 32)
+_NEVER = 2 ** 31 - 1
 # Tokens decoded at a time, which bounds the memory of decoding.
 DECODED_TOKENS = 1 << 18
 
@@ -82,41 +85,95 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return tokens
 
 
-class _Encoded(dict):
-    """Token ids of pieces met so far, as the bytes of 32-bit numbers."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(merge_bytes(piece.encode("utf-8", "replace"), self.ranks), np.int32).tobytes()
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class RankedBytes:
     """A tokenizer given as lines of a base64 byte string and its rank."""
 
     def __init__(self, definition: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, definition.splitlines())}
-        self.encoded = _Encoded(ranks)
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, definition.splitlines())}
         self.pieces = regex.compile(PATTERN).findall
-        tokens = [b""] * (1 + max(ranks.values()))
-        for token, rank in ranks.items():
+        tokens = [b""] * (1 + max(self.ranks.values()))
+        for token, rank in self.ranks.items():
             tokens[rank] = token
         self.tokens = pa.array(tokens, pa.large_binary())
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.encoded.__getitem__, self.pieces(text))), np.int32)
+        # Every way to make a token of two tokens, by the pair of their ids.
+        pairs = {self.ranks[token[:i]] << 32 | self.ranks[token[i:]]: rank for token, rank in self.ranks.items()
+                 for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks}
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.made = np.array([pairs[p] for p in self.pairs.tolist()] + [_NEVER], np.int32)
+        self.pairs = np.append(self.pairs, -1)
+        self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.known: dict[str, bytes] = {}  # token ids of pieces met so far, as bytes of 32-bit numbers
+
+    def _made_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, which is also its rank."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs[:-1], pair)
+        return np.where(self.pairs[at] == pair, self.made[at], _NEVER)
+
+    def merge_short(self, pieces: list[bytes], width: int) -> list[bytes]:
+        """What ``merge_bytes`` gives for many pieces of at most ``width`` bytes, all advancing together.
+
+        Row by row, the first of the lowest-ranked pairs merges and the rest of the row moves up.
+        """
+        rows = np.arange(len(pieces))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.full((len(pieces), width + 1), -1, np.int32)
+        ids[:, :-1] = self.byte_ids[np.array(pieces, f"S{width}").view(np.uint8).reshape(-1, width)]
+        ids[np.arange(width + 1) >= sizes[:, None]] = -1
+        rank = np.full(ids.shape, _NEVER, np.int32)
+        row, at = np.nonzero(ids[:, 1:] >= 0)
+        rank[row, at] = self._made_of(ids[row, at], ids[row, at + 1])
+        done = ids.copy()
+        while len(rows):
+            first = rank.argmin(1)
+            lowest = rank[np.arange(len(rows)), first]
+            over = lowest == _NEVER
+            done[rows[over], :ids.shape[1]] = ids[over]
+            done[rows[over], ids.shape[1]:] = -1
+            rows, ids, rank, first, lowest = (x[~over] for x in (rows, ids, rank, first, lowest))
+            here, columns = np.arange(len(rows)), np.arange(ids.shape[1] - 1)
+            ids[here, first] = lowest
+            moved = columns + (columns > first[:, None])
+            ids, rank = np.take_along_axis(ids, moved, 1), np.take_along_axis(rank, moved, 1)
+            if ids.shape[1] == 1:
+                done[rows, 0], done[rows, 1:] = ids[:, 0], -1
+                break
+            last = first == ids.shape[1] - 1
+            rank[here, first] = np.where(last, _NEVER, self._made_of(lowest, ids[here, np.where(last, 0, first + 1)]))
+            inner = np.flatnonzero(first)
+            rank[inner, first[inner] - 1] = self._made_of(ids[inner, first[inner] - 1], lowest[inner])
+        data = done[done >= 0].tobytes()
+        ends = 4 * np.cumsum((done >= 0).sum(1))
+        return [data[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+
+    def learn(self, pieces: set[str]) -> None:
+        """Work out the tokens of pieces not met before."""
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        widths: dict[int, list[str]] = {}
+        for piece in pieces - self.known.keys():
+            data = piece.encode("utf-8", "replace")
+            token = self.ranks.get(data)
+            if token is not None:
+                self.known[piece] = token.to_bytes(4, sys.byteorder)
+            elif len(data) > WIDTHS[-1]:
+                self.known[piece] = np.array(merge_bytes(data, self.ranks), np.int32).tobytes()
+            else:
+                widths.setdefault(next(w for w in WIDTHS if len(data) <= w), []).append(piece)
+        for width, members in widths.items():
+            self.known.update(zip(members, self.merge_short(
+                [piece.encode("utf-8", "replace") for piece in members], width), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [self.pieces(text) for text in texts]
+        self.learn(set(chain.from_iterable(parts)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.int32) for p in parts]
 
     def encode_chunk(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, and for every cut its place in the chunk and the number of tokens before it."""
         parts = self.pieces(text)
-        ids = [self.encoded[part] for part in parts]
+        self.learn(set(parts))
+        ids = [self.known[part] for part in parts]
         places = np.cumsum([0, *map(len, parts)])[:-1]
         before = np.cumsum([0, *map(len, ids)])[:-1] // 4
         return np.frombuffer(b"".join(ids), np.int32), places, before
@@ -146,8 +203,7 @@ def encode_whole(text: Column, definition: bytes) -> Column:
         encode = _tokenizer(definition).encode
         for batch in batches:
             for (texts,) in slices(batch):  # results go out slice by slice, to hold little memory
-                yield _lists([encode(t.decode("utf-8", "replace") if t else "") for t in texts.to_pylist()],
-                             pa.int32())
+                yield _lists(encode([t.decode("utf-8", "replace") if t else "" for t in texts.to_pylist()]), pa.int32())
         pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}

@@ -56,6 +56,14 @@ def test_long_pieces_merge_like_the_library(library):
         assert tokens.merge_bytes(piece.encode(), ranks) == library.encode_ordinary(piece)
 
 
+def test_short_pieces_merge_like_long_ones():
+    model, rng = tokens.RankedBytes(tokens.read_ranks()), random.Random(5)
+    for width in tokens.WIDTHS:
+        pieces = [bytes(rng.choices(b"aeiou etnsrh\0\xc3\xa9", k=rng.randint(1, width))) for _ in range(500)]
+        merged = [list(memoryview(ids).cast("i")) for ids in model.merge_short(pieces, width)]
+        assert merged == [tokens.merge_bytes(piece, model.ranks) for piece in pieces]
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert tokens.encode(none, tokens.read_ranks()).count() == 0
