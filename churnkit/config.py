@@ -71,6 +71,20 @@ MODEL_FEATURES = (
     "days_since_last_login",
 )
 DOUBLE_FEATURES = ("mrr", "avg_session_minutes")
+
+# What the what-if form shows before anything is entered: its default customer.
+FORM_DEFAULTS = {
+    "mrr": 500,
+    "customer_tenure_days": 365,
+    "total_tickets": 10,
+    "total_critical_tickets": 1,
+    "tickets_last_30d": 2,
+    "total_logins": 150,
+    "total_minutes": 5000,
+    "avg_session_minutes": 30,
+    "distinct_features_used": 5,
+    "days_since_last_login": 7,
+}
 LABEL = "churn_status"
 
 # Risk tiers: probability cut-offs and the action recommended for each.

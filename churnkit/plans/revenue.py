@@ -32,8 +32,8 @@ def monthly_revenue_movement(spark: SparkSession, source_dir: str, first: dt.dat
     known = (customers.join(labels, "customer_id", "left").join(left_on, "customer_id", "left")
              .where(F.col("contract_date").isNotNull()
                     & (~churned | F.coalesce(F.col("left_on") >= F.col("contract_date"), F.lit(False)))))
-    # Decimals keep the running totals free of rounding.
-    mrr = F.coalesce(F.col("mrr"), F.lit(0.0)).cast("decimal(28,8)")
+    # Decimals keep the running totals free of rounding; 1e32 and more is no revenue and counts as none.
+    mrr = F.coalesce(F.col("mrr").try_cast("decimal(38,6)"), F.lit(0))
     moves = (known.select(mrr.alias("mrr"), F.explode(F.array(
         F.struct(F.lit("new").alias("kind"), month_start("contract_date").alias("month")),
         F.struct(F.lit("lost").alias("kind"), F.when(churned, month_start("left_on")).alias("month")))).alias("e"))

@@ -1,7 +1,7 @@
 """Scoring jobs: customers and what-if requests into risk tiers, and reports on them.
 
-Scoring is a projection through the saved model: no shuffle, one pass.
-Reports over the scores join them to the KPI table on ``customer_id``.
+Scoring is a projection through the saved model: no shuffle, one pass.  It never trains; without
+a saved model it fails.  Reports over the scores carry the KPI columns through the projection.
 """
 
 from __future__ import annotations
@@ -21,21 +21,25 @@ from churnkit.operators.stats import rate_by_group
 from churnkit.plans.eda import validate_customer_kpis_frame
 from churnkit.plans.kpis import customer_kpis_from_source, write_customer_kpis
 from churnkit.plans.staging import STAGED_VIEW_NAMES, staged_tables
-from churnkit.plans.training import model_path, train_churn_model, trained_model
+from churnkit.plans.training import model_path, saved_model, train_churn_model
 from churnkit.schemas import SCORE_REQUESTS
 from churnkit.session import job_path
-from churnkit.sources.raw import read_raw
+from churnkit.sources.raw import read_raw, scan_source, table_location
 
 LABEL = config.LABEL
 SCORE_COLUMNS = ["customer_id", "probability", "risk_tier", "recommended_action"]
 REQUEST_SCORE_COLUMNS = ["request_id", "valid", "probability", "risk_tier", "recommended_action"]
 
 
+def scored_kpis(model: PipelineModel, kpis: DataFrame) -> DataFrame:
+    """KPI rows as they are, with probability, tier and action (NULL features count as 0)."""
+    inputs = scoring_inputs_frame(kpis, keep=[F.struct("*").alias("kpi")])
+    return risk_tiers(mdl.score_probability(model, inputs)).select("kpi.*", *SCORE_COLUMNS[1:])
+
+
 def score_customers_frame(model: PipelineModel, kpis: DataFrame) -> DataFrame:
-    """Probability, tier and action for every KPI row (NULL features as 0)."""
-    inputs = scoring_inputs_frame(kpis, keep=[F.col("customer_id")])
-    scored = mdl.score_probability(model, inputs)
-    return risk_tiers(scored).select(*SCORE_COLUMNS)
+    """Probability, tier and action for every KPI row."""
+    return scored_kpis(model, kpis).select(*SCORE_COLUMNS)
 
 
 def write_scores(spark: SparkSession, source_dir: str, scores: DataFrame, as_of) -> DataFrame:
@@ -48,20 +52,17 @@ def score_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     model_file: str | None = None) -> DataFrame:
     """Score every KPI row with the saved model and write the scores for ``as_of``.
 
-    With ``model_file`` the model must exist there.  Without it, the model
-    trained for this source and date is used, and trained first if none was
-    saved yet.
+    The model is the one at ``model_file``, or else the one trained for this source and date;
+    it is an error if it does not exist.
     """
-    model = mdl.load_model(model_file) if model_file else trained_model(spark, source_dir, as_of)
+    model = mdl.load_model(model_file) if model_file else saved_model(spark, source_dir, as_of)
     scores = score_customers_frame(model, customer_kpis_from_source(spark, source_dir, as_of))
     return write_scores(spark, source_dir, scores, as_of)
 
 
 def _scores_with_kpis(spark, source_dir, as_of):
     """KPI rows with their scores, scored lazily (the written score table is left alone)."""
-    kpis = customer_kpis_from_source(spark, source_dir, as_of)
-    scores = score_customers_frame(trained_model(spark, source_dir, as_of), kpis)
-    return scores.join(kpis, "customer_id")
+    return scored_kpis(saved_model(spark, source_dir, as_of), customer_kpis_from_source(spark, source_dir, as_of))
 
 
 def at_risk_mrr_by_tier(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -92,15 +93,21 @@ def high_risk_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
 
 
 def scoring_inputs_of_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id (resubmissions are copies), features in model order."""
+    """One row per request id (resubmissions are copies), features in model order.
+
+    Features that the table has no column for take the form's default; NULL cells count as 0.
+    """
     distinct = requests.dropDuplicates(["request_id"])
     return scoring_inputs_frame(
-        distinct, keep=[F.col("request_id"), F.col("solicitado_em").alias("requested_at")])
+        distinct, keep=[F.col("request_id"), F.col("solicitado_em").alias("requested_at")],
+        defaults=config.FORM_DEFAULTS)
 
 
 def scoring_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated what-if requests: ten features in order, NULL as 0, negatives flagged."""
-    return scoring_inputs_of_requests(read_raw(spark, source_dir, SCORE_REQUESTS))
+    requests = read_raw(spark, source_dir, SCORE_REQUESTS)
+    landed = scan_source(spark, table_location(source_dir, SCORE_REQUESTS)).columns
+    return scoring_inputs_of_requests(requests.select(*[c for c in requests.columns if c in landed]))
 
 
 def score_requests_frame(model: PipelineModel, inputs: DataFrame, keep=()) -> DataFrame:
@@ -115,7 +122,7 @@ def score_requests_frame(model: PipelineModel, inputs: DataFrame, keep=()) -> Da
 def score_request_batch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                         model_file: str | None = None) -> DataFrame:
     """Score every distinct what-if request with the saved model."""
-    model = mdl.load_model(model_file) if model_file else trained_model(spark, source_dir, as_of)
+    model = mdl.load_model(model_file) if model_file else saved_model(spark, source_dir, as_of)
     return score_requests_frame(model, scoring_inputs(spark, source_dir))
 
 

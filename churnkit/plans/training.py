@@ -7,6 +7,7 @@ and a retrain on the same data with the same seed gives the same model.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.ml import PipelineModel
@@ -21,7 +22,9 @@ from churnkit.operators.sampling import balanced_weights
 from churnkit.plans.kpis import (TRAINING_COLUMNS, customer_kpis_from_source,
                                  training_features_frame)
 from churnkit.plans.modeling_data import split_frame
-from churnkit.session import job_path, path_exists
+from churnkit.schemas import RAW_CUSTOMERS, RAW_LABELS, RAW_TICKETS, RAW_USAGE
+from churnkit.session import job_path, path_exists, stored_bytes
+from churnkit.sources.raw import read_raw, table_location
 
 LABEL = config.LABEL
 ROWS_PER_TRAINING_PARTITION = 50_000
@@ -55,14 +58,20 @@ def write_split(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     weights = balanced_weights(split.where(F.col("split") == "train"), LABEL)
     # One weight per class present: a table bounded by the class count.
     weighted = split.join(F.broadcast(weights.select(LABEL, "weight")), LABEL, "left")
-    # Partitions sized to the data (about 50,000 rows each): boosting runs one
-    # distributed pass per tree level, so needless tasks cost time per pass.
-    rows = features.count()
+    return write_training_rows(weighted.select(*TRAINING_COLUMNS, "split", "weight"),
+                               split_path(spark, source_dir, as_of))
+
+
+def write_training_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows in a layout that depends on the data alone, replacing earlier ones, and read them back.
+
+    Partitions hold about 50,000 rows each: boosting runs one distributed pass per tree level,
+    so needless tasks cost time per pass.
+    """
+    spark = rows.sparkSession
     n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                         math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
-    path = split_path(spark, source_dir, as_of)
-    (weighted.select(*TRAINING_COLUMNS, "split", "weight")
-     .repartition(n_parts, "customer_id").sortWithinPartitions("customer_id")
+                         math.ceil(rows.count() / ROWS_PER_TRAINING_PARTITION)))
+    (rows.repartition(n_parts, "customer_id").sortWithinPartitions("customer_id")
      .write.mode("overwrite").parquet(path))
     return spark.read.parquet(path)
 
@@ -89,10 +98,12 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     Returns (and writes) one row: train_rows, test_rows, test_accuracy and
     test_auc.  ``kpis`` reuses a KPI table already built for ``as_of``.
     """
+    state = _source_state(spark, source_dir)
     split = write_split(spark, source_dir, as_of, kpis=kpis)
     path = model_path(spark, source_dir, as_of)
     fit_and_save(spark, split, path)
-    _checksum(split).write.mode("overwrite").parquet(_trained_on(spark, source_dir, as_of))
+    spark.range(1).select(F.lit(state).alias("state")).write.mode("overwrite").parquet(
+        _trained_on(spark, source_dir, as_of))
     model = mdl.load_model(path)
     predictions = predictions_frame(model, split)
     auc = mdl.area_under_roc(predictions)
@@ -110,28 +121,34 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                                                   "test_auc")
 
 
-def _checksum(features: DataFrame) -> DataFrame:
-    """One row that tells one training table from another: row count and sum of row hashes."""
-    return features.select(F.xxhash64(*TRAINING_COLUMNS).cast("decimal(38,0)").alias("h")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("h").alias("hash_sum"))
+def _source_state(spark: SparkSession, source_dir: str) -> str:
+    """Digest of the files that the labeled features come from: their names and total size."""
+    digest = hashlib.sha256()
+    for name in (RAW_CUSTOMERS, RAW_LABELS, RAW_USAGE, RAW_TICKETS):
+        files = sorted(read_raw(spark, source_dir, name).inputFiles())
+        digest.update("\n".join([*files, str(stored_bytes(spark, table_location(source_dir, name)))]).encode())
+    return digest.hexdigest()
 
 
 def _trained_on(spark: SparkSession, source_dir: str, as_of) -> str:
     return job_path(spark, source_dir, "trained_on", _date_dir(as_of))
 
 
+def saved_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
+    """The model that ``train_churn_model`` saved for this source and date; an error if there is none."""
+    return mdl.load_model(model_path(spark, source_dir, as_of))
+
+
 def trained_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> PipelineModel:
-    """The saved model of this source and date; trains it if there is none for today's data.
+    """The saved model, trained first if there is none or if files have landed since.
 
-    Rows that landed since the last training change the labeled features, and with them the
-    model and the split that the hold-out reports use.
+    Files are compared by name and size, so no table is read to find a model up to date.
     """
-    path, trained_on = model_path(spark, source_dir, as_of), _trained_on(spark, source_dir, as_of)
-    current = _checksum(training_features_frame(customer_kpis_from_source(spark, source_dir, as_of))).first()
-    if not (path_exists(spark, path) and path_exists(spark, trained_on)
-            and spark.read.parquet(trained_on).first() == current):
+    trained_on = _trained_on(spark, source_dir, as_of)
+    if not (path_exists(spark, trained_on) and path_exists(spark, model_path(spark, source_dir, as_of))
+            and spark.read.parquet(trained_on).first()["state"] == _source_state(spark, source_dir)):
         train_churn_model(spark, source_dir, as_of)
-    return mdl.load_model(path)
+    return saved_model(spark, source_dir, as_of)
 
 
 def predict_test_labels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -95,3 +95,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there; storage errors are raised, not taken for absence."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of a file or folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(target).getLength()

@@ -11,7 +11,7 @@ from churnkit.functions.dates import utc_hour_start
 from churnkit.operators import model as mdl
 from churnkit.plans.scoring import (REQUEST_SCORE_COLUMNS, score_requests_frame,
                                     scoring_inputs_of_requests)
-from churnkit.plans.training import trained_model
+from churnkit.plans.training import saved_model
 from churnkit.schemas import SCORE_REQUESTS
 from churnkit.session import job_path
 from churnkit.streaming.state import (STREAM_LAYOUT, BatchVersions, raw_stream,
@@ -22,7 +22,7 @@ TIER_COUNT_SCHEMA = T.StructType([
     T.StructField("requests", T.LongType())])
 
 def _model(spark, source_dir, as_of, model_file):
-    return mdl.load_model(model_file) if model_file else trained_model(spark, source_dir, as_of)
+    return mdl.load_model(model_file) if model_file else saved_model(spark, source_dir, as_of)
 
 
 def stream_score_requests(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -56,10 +56,12 @@ def stream_request_tier_counts(spark: SparkSession, source_dir: str, as_of=DEFAU
     """
     root = job_path(spark, source_dir, "streams", STREAM_LAYOUT, "request_tier_counts")
     model = _model(spark, source_dir, as_of, model_file)
-    # The streaming count needs a watermark; one this far back never calls a request late.
+    # The streaming count needs a watermark.  A century behind a clock that stops in 2100, it calls
+    # no request of this century late, whatever far-off time another one names.
+    clock = F.least("solicitado_em", F.lit("2100-01-01").cast("timestamp"))
     requests = (raw_stream(spark, source_dir, SCORE_REQUESTS, max_files_per_trigger)
-                .withWatermark("solicitado_em", "36500 days")
-                .dropDuplicates(["request_id", "solicitado_em"]))
+                .withColumn("clock", clock).withWatermark("clock", "36500 days")
+                .dropDuplicates(["request_id", "clock"]))
     hour = utc_hour_start("requested_at").alias("hour_start")
     scored = score_requests_frame(model, scoring_inputs_of_requests(requests), keep=[hour])
     counts = (scored.groupBy("hour_start",

@@ -6,7 +6,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from churnkit.functions.text import DECIMAL_NUMBER, parse_decimal_text
+from churnkit.functions.text import parse_decimal_text
 from churnkit.operators.dedup import dedup_keep_first
 from churnkit.operators.sampling import mark_smallest, row_key, seeded_hash
 from churnkit.operators.stats import histograms
@@ -25,7 +25,7 @@ def expected_money(text):
     if text is None:
         return None
     s = text.replace("R$ ", "").replace(",", ".")
-    return float(s) if re.match(DECIMAL_NUMBER, s) else None
+    return float(s) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", s) else None
 
 
 @SETTINGS
