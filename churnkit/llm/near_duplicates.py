@@ -13,11 +13,15 @@ texts with empty registers are done again with twice the bound.
 
 Candidates.  26 bands of 5 registers miss a pair of similarity 0.8 with probability 4e-5.
 Exact copies are first merged into one representative.  In each bucket, members are compared
-with the pivot, the member with the most bucket mates, rather than all with all.  A second
-pass takes up what is left undecided: members outside the pivot's class are compared with
-members of other classes, unless their distances from the pivot (a metric) or their sizes
-rule a link out.  So every pair that shares a bucket is decided, and large groups of copies
-cost one comparison per member.
+with the pivot, the member with the most bucket mates, rather than all with all.
+
+A second pass takes up buckets that hold members outside the pivot's class.  Two texts of a and b
+shingles reach similarity t only with m = t / (1 + t) * (a + b) of them in common.  With all
+shingles in one order, rarest first, the first a - m + 1 of one text and the first b - m + 1 of the
+other then hold a common one.  Texts meet on these alone.  A copy with too many edits of its own
+begins with shingles that nobody else has, so it meets nobody, however large its group is.  As m
+depends on both sizes, a text is sent once per range of partner sizes.  So every pair that shares
+a bucket is decided, without comparing the members of a large group with each other.
 
 Classes are connected components of the links.  Defined results: texts without words are
 alone in their class; rows of a null id get a null class; repeated rows share a class.
@@ -29,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +48,10 @@ REGISTERS = BANDS * BAND_ROWS
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
+# Counters by which shingles are put in order of rarity: few enough to be broadcast (16 MB).
+COUNTERS = 1 << 22
+# Each range of text sizes ends at this multiple of its start.
+SIZE_STEP = 1.05
 _HASH_BITS = _U(48)
 _LOW = _U((1 << 48) - 1)
 
@@ -194,11 +203,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     links = to_pivot.where(F.col("similarity") >= similarity)
     roots = connected_components(links)
 
-    rest = _undecided(placed, to_pivot, roots, similarity).checkpoint()
-    if not rest.isEmpty():
-        found = _compare(rest, texts).where(F.col("similarity") >= similarity)
+    # The first round joins what is similar to one member of its kind, the second decides the rest.
+    for by_pivot in (True, False):
+        open_nodes = _open_nodes(placed, roots).checkpoint()
+        if open_nodes.isEmpty():
+            break
+        kept = texts.join(open_nodes, "node").select("node", "root", "text")
+        found = _compare(_possible_pairs(kept, similarity, by_pivot).checkpoint(), texts) \
+            .where(F.col("similarity") >= similarity)
         if not found.isEmpty():
-            roots = connected_components(links.union(found))
+            links = links.union(found)
+            roots = connected_components(links)
 
     classed = members.select("id", "node").join(roots, "node", "left") \
         .select("id", F.coalesce("root", "node").alias("class_id"))
@@ -207,23 +222,105 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                                        .alias("class_id"))
 
 
-def _undecided(placed: DataFrame, to_pivot: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of one bucket in different classes that may still be linked, pivots aside."""
-    known = to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity")
-    root_of = roots.select("node", "root")
-    pivot_root = roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
-    state = (placed.join(known, ["node", "pivot"]).join(root_of, "node", "left")
-             .join(pivot_root, "pivot", "left")
-             .select("band", "node", "weight", "similarity", F.coalesce("root", "node").alias("root"),
-                     F.coalesce("pivot_root", "pivot").alias("pivot_root")))
-    outside = state.where("root <> pivot_root").select(
-        "band", *[F.col(c).alias(f"{c}_x") for c in ("node", "weight", "similarity", "root")])
-    smaller, larger = F.least("weight", "weight_x"), F.greatest("weight", "weight_x")
-    return (outside.join(state, "band")
-            .where((F.col("root_x") != F.col("root"))
-                   & ((F.col("root") == F.col("pivot_root")) | (F.col("node_x") < F.col("node")))
-                   & (F.abs(F.col("similarity_x") - F.col("similarity")) <= 1 - similarity + 1e-9)
-                   & (smaller >= similarity * larger))
+def _open_nodes(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their class, of buckets that hold more than one class."""
+    state = placed.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    mixed = state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return state.join(mixed, "band", "left_semi").select("node", "root").distinct()
+
+
+def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of each row, the repeats of one told apart by their number, and the row of each."""
+    keys, counts = _multisets(*hash_shingles(hash_words(texts)))
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = np.repeat(keys, counts)
+    return mix((keys & _LOW) + _STEP * number.astype(_U)), (keys >> _HASH_BITS).astype(np.int64)
+
+
+def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for (texts,) in slices(batch.column(0)):
+            total += np.bincount((_numbered_shingles(texts)[0] & _U(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+    slots = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], ["slot", "n"])
+
+
+def _size_ranges() -> np.ndarray:
+    """Where each range of text sizes begins."""
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(max(starts[-1] + 1, int(starts[-1] * SIZE_STEP)))
+    return np.array(starts)
+
+
+def _prefixes(counts: Broadcast, similarity: float):
+    """Rows of node, root, text size, and a leading shingle with its place, per range of partner sizes."""
+    starts = _size_ranges()
+
+    def of_text(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        size = len(shingles)
+        order = np.lexsort((shingles, counts.value[(shingles & _U(COUNTERS - 1)).astype(np.int64)]))
+        own, first, last = np.searchsorted(starts, [size, np.ceil(similarity * size - 1e-6), size / similarity], "right") - 1
+        keys, places = [], []
+        for other in range(first, last + 1):
+            least = max(starts[other], similarity * size)
+            common = int(np.ceil(similarity / (1 + similarity) * (size + least) - 1e-6))
+            lead = order[:max(0, size - common + 1)]
+            pair = np.array([min(own, other) << 16 | max(own, other)], _U)
+            keys.append(mix(shingles[lead] + mix(pair)))
+            places.append(np.arange(len(lead)))
+        return np.concatenate(keys), np.concatenate(places)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for (texts,) in slices(batch.column(2)):
+                shingles, row = _numbered_shingles(texts)
+                ends = np.searchsorted(row, np.arange(len(texts) + 1))
+                parts = [of_text(shingles[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
+                rows = np.repeat(np.arange(done, done + len(texts)), [len(keys) for keys, _ in parts])
+                sizes = np.diff(ends)[rows - done]
+                done += len(texts)
+                own = batch.select([0, 1]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(sizes), pa.array(np.concatenate([k for k, _ in parts]).view(np.int64)),
+                     pa.array(np.concatenate([p for _, p in parts]))], ["node", "root", "size", "key", "place"])
+
+    return run
+
+
+def _possible_pairs(texts: DataFrame, similarity: float, by_pivot: bool) -> DataFrame:
+    """Pairs (a, b) of different classes whose sizes and first common shingle allow a link.
+
+    ``texts`` has node, root and text.  Of all texts that meet on a shingle, those outside its
+    largest class are paired with one of their own number (``by_pivot``) or with all others.
+    """
+    slots = texts.select(F.col("text").cast("binary")).mapInArrow(_count_slots, "slot int, n long") \
+        .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    counts = np.ones(COUNTERS, np.int64)
+    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    node = texts.schema["node"].dataType.simpleString()
+    members = texts.groupBy("root").agg(F.count("*").alias("members"))
+    met = texts.select("node", "root", F.col("text").cast("binary")).mapInArrow(
+        _prefixes(texts.sparkSession.sparkContext.broadcast(counts), similarity),
+        f"node {node}, root {node}, size long, key long, place long").join(members, "root")
+    keys = met.groupBy("key").agg(
+        F.max_by("root", F.struct("members", "root")).alias("main"), F.min("root").alias("low"),
+        F.max("root").alias("high")).where("low <> high").select("key", "main")
+    met = met.join(keys, "key").select("key", "node", "root", "size", "place", "main").checkpoint()
+    others = met.where("root <> main")
+    if by_pivot:
+        partner = others.groupBy("key").agg(F.min(F.struct("node", "root", "size", "place")).alias("p")).select("key", "p.*")
+    else:
+        partner = met
+    partner = partner.select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "size", "place")])
+    # The common shingle and all behind it, at most, are shared.
+    most = F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
+    once = (F.col("root_x") == F.col("main")) | (F.col("node_x") < F.col("node"))
+    return (others.join(partner, "key")
+            .where((F.col("root") != F.col("root_x")) & once
+                   & (most >= similarity / (1 + similarity) * (F.col("size") + F.col("size_x")) - 1e-6))
             .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct())
 
 

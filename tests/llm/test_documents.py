@@ -82,6 +82,31 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len({got[i] for i in (20, 21, 22, 23)}) == 1
 
 
+def test_a_large_group_of_edited_copies_equals_all_pairs(spark):
+    """Copies of two texts and copies of copies, with so many edits that about half the pairs are no links."""
+    rng = random.Random(12)
+    base = [f"w{rng.randrange(10 ** 6)}" for _ in range(200)]
+    far = [w if rng.random() > 0.06 else "far" + w for w in base]
+    texts = []
+    for _ in range(450):
+        copy = list(rng.choice([base, base, far, rng.choice(texts) if texts else base]))
+        for _ in range(rng.choice([0, 1, 2, 3, 4, 5])):
+            copy[rng.randrange(len(copy))] = f"e{rng.randrange(10 ** 6)}"
+        texts.append(copy[:rng.choice([200, 200, 200, 185])])
+    bags = [Counter(tuple(t[i:i + 5]) for i in range(len(t) - 4)) for t in texts]
+    root, links = list(range(len(texts))), 0
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            common = sum((a & b).values())
+            if common >= 0.8 * (a.total() + b.total() - common):
+                links += 1
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root] if low != high else root
+    assert len(set(root)) > 20 and links > 5000
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert dict(near_duplicates.near_duplicate_classes(frame).collect()) == dict(enumerate(root))
+
+
 def test_near_duplicates_of_null_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (4, text), (4, text), (9, text), (5, None)]
