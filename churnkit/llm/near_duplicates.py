@@ -15,8 +15,9 @@ Candidates.  26 bands of 5 registers miss a pair of similarity 0.8 with probabil
 Exact copies are first merged into one representative.  In each bucket, members are compared
 with the pivot, the member with the most bucket mates, rather than all with all.
 
-A second pass takes up buckets that hold members outside the pivot's class.  Two texts of a and b
-shingles reach similarity t only with m = t / (1 + t) * (a + b) of them in common.  With all
+A second pass takes up buckets that hold members outside the pivot's class.  If these are few,
+they are compared with the others, unless their distances from the pivot (a metric) or their
+sizes rule a link out.  The members of other buckets meet as follows.  Two texts of a and b shingles reach similarity t only with m = t / (1 + t) * (a + b) of them in common.  With all
 shingles in one order, rarest first, the first a - m + 1 of one text and the first b - m + 1 of the
 other then hold a common one.  Texts meet on these alone.  A copy with too many edits of its own
 begins with shingles that nobody else has, so it meets nobody, however large its group is.  As m
@@ -48,6 +49,8 @@ REGISTERS = BANDS * BAND_ROWS
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
+# A bucket with at most so many members outside the pivot's class has its open pairs listed.
+LISTED = 16
 # Counters by which shingles are put in order of rarity: few enough to be broadcast (16 MB).
 COUNTERS = 1 << 22
 # Each range of text sizes ends at this multiple of its start.
@@ -205,14 +208,14 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     # The first round joins what is similar to one member of its kind, the second decides the rest.
     for by_pivot in (True, False):
-        open_nodes = _open_nodes(placed, roots).checkpoint()
-        if open_nodes.isEmpty():
-            break
-        kept = texts.join(open_nodes, "node").select("node", "root", "text")
-        found = _compare(_possible_pairs(kept, similarity, by_pivot).checkpoint(), texts) \
-            .where(F.col("similarity") >= similarity)
-        if not found.isEmpty():
-            links = links.union(found)
+        mixed = _mixed_buckets(placed, roots).checkpoint()
+        open_nodes = mixed.where(F.col("outside") > LISTED).select("node", "root").distinct()
+        pairs = _possible_pairs(texts.join(open_nodes, "node").select("node", "root", "text"), similarity, by_pivot)
+        if by_pivot:
+            pairs = pairs.union(_listed_pairs(mixed.where(F.col("outside") <= LISTED), to_pivot, similarity)).distinct()
+        pairs = pairs.checkpoint()
+        if not pairs.isEmpty():
+            links = links.union(_compare(pairs, texts).where(F.col("similarity") >= similarity))
             roots = connected_components(links)
 
     classed = members.select("id", "node").join(roots, "node", "left") \
@@ -222,11 +225,29 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                                        .alias("class_id"))
 
 
-def _open_nodes(placed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members, with their class, of buckets that hold more than one class."""
-    state = placed.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    mixed = state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return state.join(mixed, "band", "left_semi").select("node", "root").distinct()
+def _mixed_buckets(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members, with their and their pivot's class, of buckets with members outside the pivot's class."""
+    pivot_root = roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
+    state = placed.join(roots, "node", "left").join(pivot_root, "pivot", "left").select(
+        "band", "node", "pivot", "weight", F.coalesce("root", "node").alias("root"),
+        F.coalesce("pivot_root", "pivot").alias("pivot_root"))
+    outside = state.where("root <> pivot_root").groupBy("band").agg(F.count("*").alias("outside"))
+    return state.join(outside, "band")
+
+
+def _listed_pairs(state: DataFrame, to_pivot: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of one bucket in different classes that may still be linked, pivots aside."""
+    known = to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "similarity")
+    state = state.join(known, ["node", "pivot"])
+    outside = state.where("root <> pivot_root").select(
+        "band", *[F.col(c).alias(f"{c}_x") for c in ("node", "weight", "similarity", "root")])
+    smaller, larger = F.least("weight", "weight_x"), F.greatest("weight", "weight_x")
+    return (outside.join(state, "band")
+            .where((F.col("root_x") != F.col("root"))
+                   & ((F.col("root") == F.col("pivot_root")) | (F.col("node_x") < F.col("node")))
+                   & (F.abs(F.col("similarity_x") - F.col("similarity")) <= 1 - similarity + 1e-9)
+                   & (smaller >= similarity * larger))
+            .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct())
 
 
 def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
