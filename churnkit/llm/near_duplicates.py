@@ -49,6 +49,8 @@ REGISTERS = BANDS * BAND_ROWS
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
+# Most ids that are broadcast (16 bytes each).
+BROADCAST_ROWS = 1_000_000
 # A bucket with at most so many members outside the pivot's class has its open pairs listed.
 LISTED = 16
 # Counters by which shingles are put in order of rarity: few enough to be broadcast (16 MB).
@@ -173,8 +175,20 @@ def multiset_similarity(left: Column, right: Column) -> Column:
     return F.arrow_udf(_similarities, "double")(left.cast("binary"), right.cast("binary"))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Similarity of distinct pairs (a, b) of representatives; ``texts`` has node and text."""
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text per node of ``nodes``, whose other columns are kept; ``docs`` has node and text.
+
+    While the nodes are few enough to be broadcast, no other text is shuffled.
+    """
+    nodes = nodes.checkpoint()
+    few = nodes.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(nodes) if few else nodes, "node").dropDuplicates(["node"])
+
+
+def _compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Similarity of distinct pairs (a, b) of representatives; ``docs`` has node and text."""
+    pairs = pairs.checkpoint()
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select(
@@ -198,9 +212,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     pivots = buckets.join(degrees, "node").groupBy("band").agg(
         F.max_by("node", F.struct("degree", -F.col("node"))).alias("pivot"))
     placed = buckets.join(pivots, "band").select("band", "node", "weight", "pivot")
-    involved = buckets.select("node").distinct()
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text")).join(involved, "node", "left_semi") \
-        .dropDuplicates(["node"])
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     to_pivot = _compare(placed.where("node <> pivot").select(
         F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
     links = to_pivot.where(F.col("similarity") >= similarity)
@@ -210,7 +222,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     for by_pivot in (True, False):
         mixed = _mixed_buckets(placed, roots).checkpoint()
         open_nodes = mixed.where(F.col("outside") > LISTED).select("node", "root").distinct()
-        pairs = _possible_pairs(texts.join(open_nodes, "node").select("node", "root", "text"), similarity, by_pivot)
+        pairs = _possible_pairs(_texts_of(texts, open_nodes), similarity, by_pivot)
         if by_pivot:
             pairs = pairs.union(_listed_pairs(mixed.where(F.col("outside") <= LISTED), to_pivot, similarity)).distinct()
         pairs = pairs.checkpoint()
