@@ -1,10 +1,23 @@
-"""Connected components of a graph of links, as repeated contraction in Spark."""
+"""Connected components of a graph of links, as repeated contraction in Spark, and texts by key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Most keys that are broadcast (about 16 bytes each).
+BROADCAST_KEYS = 1_000_000
+
+
+def texts_of(texts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """One row of ``texts`` per row of ``keys``, whose other columns are added; ``on`` names the key.
+
+    While the keys are few enough to be broadcast, no other text is shuffled.
+    """
+    keys = keys.checkpoint()
+    few = keys.count() <= BROADCAST_KEYS
+    return texts.join(F.broadcast(keys) if few else keys, on).dropDuplicates([on])
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (columns a, b) to the smallest node it is connected to.

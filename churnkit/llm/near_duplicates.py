@@ -38,7 +38,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.components import connected_components
+from churnkit.llm.components import connected_components, texts_of
 from churnkit.llm.word_hashes import hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
 
@@ -49,11 +49,9 @@ REGISTERS = BANDS * BAND_ROWS
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
-# Most ids that are broadcast (16 bytes each).
-BROADCAST_ROWS = 1_000_000
 # A bucket with at most so many members outside the pivot's class has its open pairs listed.
 LISTED = 16
-# Counters by which shingles are put in order of rarity: few enough to be broadcast (16 MB).
+# Counters by which shingles are put in order of rarity: two for each, in tables of this size (32 MB).
 COUNTERS = 1 << 22
 # Each range of text sizes ends at this multiple of its start.
 SIZE_STEP = 1.05
@@ -175,20 +173,10 @@ def multiset_similarity(left: Column, right: Column) -> Column:
     return F.arrow_udf(_similarities, "double")(left.cast("binary"), right.cast("binary"))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One text per node of ``nodes``, whose other columns are kept; ``docs`` has node and text.
-
-    While the nodes are few enough to be broadcast, no other text is shuffled.
-    """
-    nodes = nodes.checkpoint()
-    few = nodes.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(nodes) if few else nodes, "node").dropDuplicates(["node"])
-
-
 def _compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Similarity of distinct pairs (a, b) of representatives; ``docs`` has node and text."""
     pairs = pairs.checkpoint()
-    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(left, "a").join(right, "b").select(
@@ -222,7 +210,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     for by_pivot in (True, False):
         mixed = _mixed_buckets(placed, roots).checkpoint()
         open_nodes = mixed.where(F.col("outside") > LISTED).select("node", "root").distinct()
-        pairs = _possible_pairs(_texts_of(texts, open_nodes), similarity, by_pivot)
+        open_nodes = open_nodes.join(open_nodes.groupBy("root").agg(F.count("*").alias("members")), "root")
+        pairs = _possible_pairs(texts_of(texts, open_nodes, "node"), similarity, by_pivot)
         if by_pivot:
             pairs = pairs.union(_listed_pairs(mixed.where(F.col("outside") <= LISTED), to_pivot, similarity)).distinct()
         pairs = pairs.checkpoint()
@@ -270,13 +259,20 @@ def _numbered_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix((keys & _LOW) + _STEP * number.astype(_U)), (keys >> _HASH_BITS).astype(np.int64)
 
 
+def _slots(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two counters of each shingle; the smaller one is at least its number of occurrences."""
+    mask = _U(COUNTERS - 1)
+    return (shingles & mask).astype(np.int64), (shingles >> _U(32) & mask).astype(np.int64) + COUNTERS
+
+
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
+    total = np.zeros(2 * COUNTERS, np.int32)
     for batch in batches:
         for (texts,) in slices(batch.column(0)):
-            total += np.bincount((_numbered_shingles(texts)[0] & _U(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-    slots = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], ["slot", "n"])
+            for slots in _slots(_numbered_shingles(texts)[0]):
+                np.add.at(total, slots, 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used].astype(np.int64))], ["slot", "n"])
 
 
 def _size_ranges() -> np.ndarray:
@@ -288,37 +284,39 @@ def _size_ranges() -> np.ndarray:
 
 
 def _prefixes(counts: Broadcast, similarity: float):
-    """Rows of node, root, text size, and a leading shingle with its place, per range of partner sizes."""
+    """Rows of node, root, its members, text size, and a leading shingle with its place, per range of partner sizes."""
     starts = _size_ranges()
 
     def of_text(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size = len(shingles)
-        order = np.lexsort((shingles, counts.value[(shingles & _U(COUNTERS - 1)).astype(np.int64)]))
+        seen = np.minimum(*(counts.value[slots] for slots in _slots(shingles)))
+        order = np.lexsort((shingles, seen))
+        alone = int((seen == 1).sum())  # these come first, and nobody else has them
         own, first, last = np.searchsorted(starts, [size, np.ceil(similarity * size - 1e-6), size / similarity], "right") - 1
         keys, places = [], []
         for other in range(first, last + 1):
             least = max(starts[other], similarity * size)
             common = int(np.ceil(similarity / (1 + similarity) * (size + least) - 1e-6))
-            lead = order[:max(0, size - common + 1)]
+            lead = order[alone:max(alone, size - common + 1)]
             pair = np.array([min(own, other) << 16 | max(own, other)], _U)
             keys.append(mix(shingles[lead] + mix(pair)))
-            places.append(np.arange(len(lead)))
+            places.append(np.arange(alone, alone + len(lead)))
         return np.concatenate(keys), np.concatenate(places)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for (texts,) in slices(batch.column(2)):
+            for (texts,) in slices(batch.column(3)):
                 shingles, row = _numbered_shingles(texts)
                 ends = np.searchsorted(row, np.arange(len(texts) + 1))
                 parts = [of_text(shingles[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
                 rows = np.repeat(np.arange(done, done + len(texts)), [len(keys) for keys, _ in parts])
                 sizes = np.diff(ends)[rows - done]
                 done += len(texts)
-                own = batch.select([0, 1]).take(pa.array(rows))
+                own = batch.select([0, 1, 2]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns, pa.array(sizes), pa.array(np.concatenate([k for k, _ in parts]).view(np.int64)),
-                     pa.array(np.concatenate([p for _, p in parts]))], ["node", "root", "size", "key", "place"])
+                     pa.array(np.concatenate([p for _, p in parts]))], ["node", "root", "members", "size", "key", "place"])
 
     return run
 
@@ -326,18 +324,17 @@ def _prefixes(counts: Broadcast, similarity: float):
 def _possible_pairs(texts: DataFrame, similarity: float, by_pivot: bool) -> DataFrame:
     """Pairs (a, b) of different classes whose sizes and first common shingle allow a link.
 
-    ``texts`` has node, root and text.  Of all texts that meet on a shingle, those outside its
+    ``texts`` has node, root, the number of members of its class, and text.  Of all texts that meet on a shingle, those outside its
     largest class are paired with one of their own number (``by_pivot``) or with all others.
     """
     slots = texts.select(F.col("text").cast("binary")).mapInArrow(_count_slots, "slot int, n long") \
         .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    counts = np.ones(COUNTERS, np.int64)
+    counts = np.ones(2 * COUNTERS, np.int32)
     counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
     node = texts.schema["node"].dataType.simpleString()
-    members = texts.groupBy("root").agg(F.count("*").alias("members"))
-    met = texts.select("node", "root", F.col("text").cast("binary")).mapInArrow(
+    met = texts.select("node", "root", "members", F.col("text").cast("binary")).mapInArrow(
         _prefixes(texts.sparkSession.sparkContext.broadcast(counts), similarity),
-        f"node {node}, root {node}, size long, key long, place long").join(members, "root")
+        f"node {node}, root {node}, members long, size long, key long, place long")
     keys = met.groupBy("key").agg(
         F.max_by("root", F.struct("members", "root")).alias("main"), F.min("root").alias("low"),
         F.max("root").alias("high")).where("low <> high").select("key", "main")

@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.components import texts_of
 from churnkit.llm.word_hashes import SHINGLE_WORDS, hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
 
@@ -308,13 +309,13 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     by_shingle = (source.mapInArrow(_rows_of(shared_windows), columns).join(firsts, "hash").where("id > source_id")
                   .groupBy("id", "source_id").count().where(F.col("count") >= SHARED_FUNCTIONS)
                   .select("id", "source_id"))
-    runs = source.mapInArrow(_rows_of(lambda x, first: _shared_runs(x, first, marks.value)), columns)
+    # Both uses of the runs read the same exchange.
+    runs = source.mapInArrow(_rows_of(lambda x, first: _shared_runs(x, first, marks.value)), columns).repartition("hash")
     first_runs = runs.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
         .where("source_id < last_id").drop("last_id")
     by_run = runs.join(first_runs, "hash").where("id > source_id").select("id", "source_id")
     pairs = by_shingle.union(by_run).distinct().checkpoint()
-    involved = pairs.select("id").union(pairs.select("source_id")).distinct()
-    texts = source.join(involved, "id", "left_semi").dropDuplicates(["id"])
+    texts = texts_of(source, pairs.select(F.explode(F.array("id", "source_id")).alias("id")).distinct(), "id")
     sources = texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))
     verify = F.arrow_udf(_verified, _PASSAGES)
     return (pairs.join(texts, "id").join(sources, "source_id")
