@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import texts_of
+from churnkit.llm.expressions import NOT_BLANK
 from churnkit.llm.word_hashes import SHINGLE_WORDS, hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
 
@@ -326,13 +327,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut the given passages out of the texts; documents of which no word is left go."""
-    cuts = passages.groupBy(F.col(key).alias("_id")).agg(
-        F.collect_set(F.struct("first_word", "n_words")).alias("_cuts"))
-    cut = F.arrow_udf(_without, "binary")(F.col(text).cast("binary"), F.col("_cuts")).cast("string")
-    joined = docs.join(cuts, docs[key] == cuts["_id"], "left").withColumn(
-        "_text", F.when(F.col("_cuts").isNotNull(), cut).otherwise(F.col(text)))
-    return joined.where("_cuts is null or _text rlike '[^\\\\x20\\\\x09-\\\\x0D]'") \
-        .withColumn(text, F.col("_text")).select(*docs.columns)
+    cuts = passages.groupBy(F.col(key).alias("id")).agg(
+        F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
+    # Rows travel as a whole, so their columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_id"), F.col(text).alias("whole"))
+    cut = F.arrow_udf(_without, "binary")(F.col("whole").cast("binary"), F.col("cuts")).cast("string")
+    joined = rows.join(cuts, F.col("row_id") == F.col("id"), "left").withColumn(
+        "left", F.when(F.col("cuts").isNotNull(), cut).otherwise(F.col("whole")))
+    return joined.where(F.col("cuts").isNull() | F.col("left").rlike(NOT_BLANK)).select(
+        *[(F.col("left") if name == text else F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

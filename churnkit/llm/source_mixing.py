@@ -163,24 +163,22 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_sha
 
     A document stands at the slot that takes the block in which it begins.
     The k-th slot of a source takes its k-th block, so a source is taken from its start, over
-    and over, up to its quota; the document at which the quota ends keeps its first words only.
+    and over, up to its quota; the document at which the quota ends is taken whole if at least
+    half of it lies before the end, and else not.  Columns may have any names.
     """
-    sized = docs.withColumn("size", F.size(words(F.col("text"))).cast("long"))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source",
+                        F.size(words(F.col("text"))).cast("long").alias("size"))
     targets = source_targets(sized, weights, total_share, max_repeats).checkpoint()
     placed = lay_out(sized, targets, seed)
-    unit = F.split(F.col("text"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     full = F.floor(F.col("quota") / F.col("blocks"))
     end = (F.col("quota") % F.col("blocks")) * F.col("block")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), end - F.col("at")))
-    takes = F.concat(F.array_repeat(F.col("size"), full.cast("int")), F.array(part))
-    cut = F.when(F.col("_take") == F.col("size"), F.col("text")) \
-        .otherwise(F.array_join(F.slice(unit, 1, F.greatest(F.col("_take"), F.lit(1)).cast("int")), ""))
+    passes = full + F.when(2 * F.col("at") + F.col("size") <= 2 * end, 1).otherwise(0)
     slots = schedule(targets).select("slot", F.col("sid").alias("_sid"), "nth", "pass")
-    taken = placed.where("size > 0").select("*", F.posexplode(takes).alias("_pass", "_take")).where("_take > 0")
+    taken = placed.where("size > 0").withColumn("passes", passes).where("passes > 0") \
+        .withColumn("_pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("passes") - 1)))
     begins = ((F.col("sid") == F.col("_sid")) & (F.col("_pass") == F.col("pass"))
               & (F.floor(F.col("at") / F.col("block")) == F.col("nth")))
-    return (taken.join(slots, begins).withColumn("text", cut).orderBy("slot", "at", "doc_id")
-            .select(*docs.columns))
+    return taken.join(slots, begins).orderBy("slot", "at", "doc_id").select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

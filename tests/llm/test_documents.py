@@ -130,6 +130,13 @@ def test_repeated_passages_are_found_and_cut(docs, texts):
     assert 21 not in left and left[0] == texts[0]
 
 
+def test_passages_are_cut_from_tables_with_any_columns(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    frame = spark.createDataFrame([(1, text, "a", 5), (2, text + " end", "b", 6)], "doc_id long, text string, _id string, cuts int")
+    left = repeated_passages.remove_passages(frame, repeated_passages.repeated_passages(frame))
+    assert sorted(map(tuple, left.collect())) == [(1, text, "a", 5), (2, " end", "b", 6)]
+
+
 def passages_of(spark, texts):
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
     found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
@@ -181,14 +188,18 @@ def test_mix_meets_targets(docs, texts):
     assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mix_sizes(sized.repartition(5)).collect()))
 
 
-def test_mixed_documents_hold_the_words_taken(docs):
-    mixed = source_mixing.mix_documents(docs)
-    assert mixed.columns == docs.columns
+def test_mixed_documents_are_whole(docs, texts):
+    """Texts are never cut, and only the document at which a source's quota ends differs from the words taken."""
+    clashing = docs.withColumns({n: F.lit("clash") for n in ("target", "block", "size", "at", "row", "passes")})
+    mixed = source_mixing.mix_documents(clashing)
+    assert mixed.columns == clashing.columns
     taken = Counter()
     for r in mixed.collect():
+        assert r.text == texts[r.doc_id] and r.target == r.size == "clash"
         taken[r.doc_id] += len(words_of(r.text))
     sized = docs.select("doc_id", "source", F.size(source_mixing.words(F.col("text"))).cast("long").alias("size"))
-    assert taken == Counter({r.doc_id: r.taken for r in source_mixing.mix_sizes(sized).collect() if r.taken})
+    differing = Counter(r.source for r in source_mixing.mix_sizes(sized).collect() if r.taken != taken[r.doc_id])
+    assert all(n == 1 for n in differing.values())
 
 
 def test_mixed_documents_are_interleaved(spark):
