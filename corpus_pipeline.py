@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import byte_pairs, near_duplicates, quality_rules, repeated_passages, source_mixing
+from churnkit.llm import (byte_pairs, components, near_duplicates, quality_rules, repeated_passages,
+                          source_mixing)
+from churnkit.llm.expressions import unused_name
 from churnkit.session import work_dir
 
 
@@ -27,9 +29,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id in every class of near-duplicates."""
-    copies = near_duplicates.near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document of the smallest id in every class of near-duplicates.
+
+    Rows are told apart by a hash of id and text, so rows that repeat an id or have none take
+    part like all others, and of equal rows one stays.
+    """
+    row = unused_name(docs, "row_hash")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    classes = near_duplicates.near_duplicate_classes(rows, row).distinct()
+    kept = rows.select(row, "doc_id").join(classes, row).groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    return components.texts_of(rows, kept, row).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
