@@ -7,11 +7,13 @@ A text of n words has about 2n/46 windows per hash function, instead of a signat
 of its passages.  Two near-duplicate passages of similarity 0.8 share their smallest shingle
 under at least two of five hash functions with probability 0.993, and equal passages under all.
 
-Candidates.  For each shared smallest shingle, the documents that own a window for it are
-paired with the first of them only, so a passage in very many documents costs one pair each.
-That first document may hold no more than a frequent line of the passage.  So every run of
-fifty words whose smallest shingles are all shared is also looked up as a whole, and its
-document is paired with the first that holds the same run: exact repeats are always found.
+Candidates.  Documents that hold the same two smallest shingles in one stretch of fifty words
+are paired with the first of them only, so a passage in very many documents costs one pair each.
+A document that holds no more than a frequent line of the passage has only one of the two, or
+both from that line, and does not stand in for the whole passage.  Every run of fifty words whose
+smallest shingles are all shared is also looked up as a whole, and its document is paired with
+the first that holds the same run: exact repeats are always found.  Equal texts are compared
+once, and the passages of the first are those of its copies too.
 The windows that a pair shares are joined as intervals: passages lie where those of at least
 two hash functions overlap.
 
@@ -20,20 +22,22 @@ equal shingles are chained over small gaps while the Jaccard similarity of the c
 stretches stays at 0.8 or more; chains of at least fifty words are the result.
 
 Defined results: null and short texts have no passages; rows of a null id take no part;
-rows that share an id count as one document, and a passage repeated within one document only
+rows that share an id count as one document (a cut that lies beyond a row's text changes
+nothing), and a passage repeated within one document only
 is not reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.components import texts_of
+from churnkit.llm.components import BROADCAST_KEYS, texts_of
 from churnkit.llm.expressions import NOT_BLANK
 from churnkit.llm.word_hashes import SHINGLE_WORDS, hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
@@ -151,15 +155,31 @@ def _windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return row, hashes
 
 
-def _shared_runs(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shortest passages of which all smallest shingles may be shared, each hashed as a whole."""
+def _passage_keys(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and key of the shortest passages that may be shared.
+
+    Each has a key for every two of its smallest shingles that may be shared, given once for
+    neighbouring passages, and one of all its words if all smallest shingles may be.
+    """
     starts = _run_starts(first)
-    keep = np.ones(len(starts), bool)
-    for f in range(HASH_FUNCTIONS if len(starts) else 0):
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, _U)
+    row = np.searchsorted(first, starts, "right") - 1
+    smallest = []
+    for f in range(HASH_FUNCTIONS):
         hashes, _, places = _smallest(shingles, first, f)
-        keep &= _may_be_shared(hashes[places], marks)
-    starts = starts[keep]
-    return np.searchsorted(first, starts, "right") - 1, _run_hashes(shingles)[starts]
+        smallest.append(hashes[places])
+    shared = [_may_be_shared(hashes, marks) for hashes in smallest]
+    whole = np.logical_and.reduce(shared)
+    rows, keys = [row[whole]], [_run_hashes(shingles)[starts[whole]]]
+    for f, g in combinations(range(HASH_FUNCTIONS), SHARED_FUNCTIONS):
+        both = shared[f] & shared[g]
+        key, of = mix(mix(smallest[f][both]) + smallest[g][both]), row[both]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
+        rows.append(of[new])
+        keys.append(key[new])
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
@@ -267,6 +287,12 @@ def _verified(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array
         yield pa.array(found, kind)
 
 
+def _word_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        counts = [np.diff(hash_words(texts).first) for (texts,) in slices(batch)]
+        yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int32))
+
+
 def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, cuts in batches:
         out, done = [], 0
@@ -279,6 +305,8 @@ def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
                     ends = words.ends[words.first[i]:words.first[i + 1]]
                     kept, at = [], 0
                     for word, n in sorted((s["first_word"], s["n_words"]) for s in spans):
+                        if word + n > len(ends):
+                            continue
                         kept.append(text[at:max(at, int(starts[word]))])
                         at = max(at, int(ends[word + n - 1]))
                     text = b"".join([*kept, text[at:]])
@@ -287,6 +315,14 @@ def _without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(out, pa.binary())
 
 
+def _copies(source: DataFrame) -> DataFrame:
+    """Rows whose text an earlier id has as well: id, digest of the text, and the first id."""
+    digests = source.select("id", "digest")
+    first = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")) \
+        .where("first_id < last_id").drop("last_id")
+    return digests.join(first, "digest").where("id > first_id").distinct().checkpoint()
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages that repeat one of a document with a smaller id.
 
@@ -294,35 +330,35 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     passage, ``source_id`` and ``source_word`` of the one it repeats, and their similarity.
     """
     work_dir(docs.sparkSession)
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
-        .where("id is not null")
+    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
+        .where("id is not null and text is not null").withColumn("digest", F.md5("text"))
+    copies = _copies(every)
+    few = copies.count() <= BROADCAST_KEYS
+    source = every.join(F.broadcast(copies) if few else copies, ["id", "digest"], "left_anti").select("id", "text")
+
     columns = "id long, hash long"
-    firsts = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").agg(
-        F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
-        .where("source_id < last_id").select("hash", "source_id").checkpoint()
-    marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(firsts))
-
-    def shared_windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        row, hashes = _windows(shingles, first)
-        keep = _may_be_shared(hashes, marks.value)
-        return row[keep], hashes[keep]
-
-    by_shingle = (source.mapInArrow(_rows_of(shared_windows), columns).join(firsts, "hash").where("id > source_id")
-                  .groupBy("id", "source_id").count().where(F.col("count") >= SHARED_FUNCTIONS)
-                  .select("id", "source_id"))
-    # Both uses of the runs read the same exchange.
-    runs = source.mapInArrow(_rows_of(lambda x, first: _shared_runs(x, first, marks.value)), columns).repartition("hash")
-    first_runs = runs.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
+    shared = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").agg(
+        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash").checkpoint()
+    marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(shared))
+    # Both uses of the keys read the same exchange.
+    keys = source.mapInArrow(_rows_of(lambda x, first: _passage_keys(x, first, marks.value)), columns).repartition("hash")
+    firsts = keys.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
         .where("source_id < last_id").drop("last_id")
-    by_run = runs.join(first_runs, "hash").where("id > source_id").select("id", "source_id")
-    pairs = by_shingle.union(by_run).distinct().checkpoint()
+    pairs = keys.join(firsts, "hash").where("id > source_id").select("id", "source_id").distinct().checkpoint()
+
     texts = texts_of(source, pairs.select(F.explode(F.array("id", "source_id")).alias("id")).distinct(), "id")
     sources = texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))
     verify = F.arrow_udf(_verified, _PASSAGES)
-    return (pairs.join(texts, "id").join(sources, "source_id")
-            .select("id", "source_id", F.explode(verify("text", "source_text")).alias("p"))
-            .select(F.col("id").alias(key), "p.first_word", "p.n_words", "source_id", "p.source_word",
-                    "p.similarity"))
+    found = (pairs.join(texts, "id").join(sources, "source_id")
+             .select("id", "source_id", F.explode(verify("text", "source_text")).alias("p"))
+             .select("id", "p.first_word", "p.n_words", "source_id", "p.source_word", "p.similarity")).checkpoint()
+    of_first = found.withColumnRenamed("id", "first_id").join(copies.select("id", "first_id"), "first_id") \
+        .select(*found.columns)
+    lengths = every.join(F.broadcast(copies) if few else copies, ["id", "digest"]).select(
+        "id", "first_id", F.arrow_udf(_word_counts, "int")("text").alias("n_words")).where(F.col("n_words") >= PASSAGE_WORDS)
+    whole = lengths.distinct().select("id", F.lit(0).alias("first_word"), "n_words", F.col("first_id").alias("source_id"),
+                                      F.lit(0).alias("source_word"), F.lit(1.0).alias("similarity"))
+    return found.union(of_first).union(whole).withColumnRenamed("id", key)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

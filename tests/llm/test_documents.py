@@ -164,6 +164,36 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert all(set(range(70, 145)) <= covered[i] for i in repeats)
 
 
+def test_edited_passages_of_frequent_lines_are_found(spark):
+    # Made-up words: two documents share three lines with one word changed, earlier ones hold single lines.
+    draw = random.Random(5)
+    def words(n):
+        return [f"w{draw.randrange(10**9)}" for _ in range(n)]
+    rows, expected = [], set()
+    for case in range(60):
+        lines = [words(25) for _ in range(3)]
+        first = case * 10
+        rows += [(first + i, " ".join(words(60) + lines[i % 3] + words(60))) for i in range(6)]
+        passage = sum(lines, [])
+        edited = passage.copy()
+        edited[draw.randrange(30, 45)] = "changed"
+        rows += [(first + 6, " ".join(words(40) + passage + words(40))), (first + 7, " ".join(words(40) + edited + words(40)))]
+        expected.add((first + 7, first + 6))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    pairs = {(r.doc_id, r.source_id) for r in found.collect()}
+    assert pairs <= expected and len(pairs) >= 0.9 * len(expected)
+
+
+def test_copies_repeat_what_their_first_text_repeats(spark):
+    # Made-up words; the third and fourth document are equal and hold a passage of the first.
+    passage, rest = (" ".join(f"{c}{i}" for i in range(60)) for c in "pr")
+    rows = [(1, passage + " end"), (2, None), (3, f"{rest} {passage}"), (4, f"{rest} {passage}"), (4, f"{rest} {passage}"),
+            (5, "few words"), (6, "few words"), (None, passage)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (3, 60, 60, 1, 0, 1.0), (4, 0, 120, 3, 0, 1.0), (4, 60, 60, 1, 0, 1.0)]
+
+
 def test_passages_beginning_with_a_repeated_line_are_found(spark):
     rng = random.Random(9)
     before, line, after, other = ([f"w{rng.randrange(10 ** 6)}" for _ in range(30)] for _ in range(4))
