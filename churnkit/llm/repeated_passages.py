@@ -155,11 +155,18 @@ def _windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
     return row, hashes
 
 
+def _changes(row: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether row or key differ from those before."""
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (row[1:] != row[:-1])
+    return new
+
+
 def _passage_keys(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of the shortest passages that may be shared.
 
-    Each has a key for every two of its smallest shingles that may be shared, given once for
-    neighbouring passages, and one of all its words if all smallest shingles may be.
+    Each has a key for every two of its smallest shingles that may be shared, and one of all its
+    words if all smallest shingles may be.  A text gives each key once.
     """
     starts = _run_starts(first)
     if not len(starts):
@@ -175,11 +182,14 @@ def _passage_keys(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) ->
     for f, g in combinations(range(HASH_FUNCTIONS), SHARED_FUNCTIONS):
         both = shared[f] & shared[g]
         key, of = mix(mix(smallest[f][both]) + smallest[g][both]), row[both]
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (of[1:] != of[:-1])
+        new = _changes(of, key)
         rows.append(of[new])
         keys.append(key[new])
-    return np.concatenate(rows), np.concatenate(keys)
+    row, key = np.concatenate(rows), np.concatenate(keys)
+    order = np.lexsort((key, row))
+    row, key = row[order], key[order]
+    new = _changes(row, key)
+    return row[new], key[new]
 
 
 def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
@@ -340,8 +350,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     shared = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").agg(
         F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash").checkpoint()
     marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(shared))
-    # Both uses of the keys read the same exchange.
-    keys = source.mapInArrow(_rows_of(lambda x, first: _passage_keys(x, first, marks.value)), columns).repartition("hash")
+    # The join has an exchange of its own, so that a key of very many documents can be split.
+    keys = source.mapInArrow(_rows_of(lambda x, first: _passage_keys(x, first, marks.value)), columns)
     firsts = keys.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
         .where("source_id < last_id").drop("last_id")
     pairs = keys.join(firsts, "hash").where("id > source_id").select("id", "source_id").distinct().checkpoint()
