@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from churnkit.plans import (backtesting, eda, faults, insights, kpis, loads, modeling_data, quality, reports,
+from churnkit.plans import (backtesting, eda, event_windows, faults, insights, kpis, loads, modeling_data, quality, reports,
                             restatements, retention, revenue, scoring, snapshots, staging, training)
 from churnkit.session import build_session
 from churnkit.streaming import kpis as stream_kpis
@@ -23,7 +23,7 @@ from churnkit.streaming import tickets as stream_tickets
 from churnkit.streaming import usage as stream_usage
 
 MODULES = (staging, kpis, reports, eda, snapshots, quality, loads, faults, modeling_data,
-           training, scoring, backtesting, retention, restatements, revenue, insights, stream_usage, stream_tickets, stream_kpis, stream_requests)
+           training, scoring, backtesting, retention, restatements, revenue, insights, event_windows, stream_usage, stream_tickets, stream_kpis, stream_requests)
 
 
 def jobs() -> dict:

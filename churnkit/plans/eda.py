@@ -8,6 +8,8 @@ writes every exploratory report from that copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from churnkit.operators.stats import (approx_quartiles, box_stats, category_dist
                                       histograms, label_distribution, profile_columns,
                                       rate_by_group)
 from churnkit.plans.kpis import KPI_CTES_SQL, customer_kpis_from_source, write_customer_kpis
+from churnkit.plans.reports import mrr_by_plan_frame
 from churnkit.session import job_path
 
 LABEL = config.LABEL
@@ -80,12 +83,16 @@ def kpi_box_stats(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     return kpi_box_stats_frame(_kpis(spark, source_dir, as_of))
 
 
-def approx_kpi_quartiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def approx_kpi_quartiles_frame(kpis: DataFrame) -> DataFrame:
     """Approximate quartiles per numeric KPI feature and churn status (bounded memory)."""
-    kpis = _kpis(spark, source_dir, as_of)
     return approx_quartiles(kpis.where(F.col(LABEL).isNotNull()), feature_columns(kpis), LABEL)
 
 
+def approx_kpi_quartiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate quartiles per numeric KPI feature and churn status (bounded memory)."""
+    return approx_kpi_quartiles_frame(_kpis(spark, source_dir, as_of))
+
+
 def churn_rate_by_plan_frame(kpis: DataFrame) -> DataFrame:
     """Churn percentage per plan of a KPI table, numbered from the highest."""
     rates = rate_by_group(kpis, ["plan"], LABEL)
@@ -97,22 +104,32 @@ def churn_rate_by_plan(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     return churn_rate_by_plan_frame(_kpis(spark, source_dir, as_of))
 
 
+def churn_rate_by_segment_frame(kpis: DataFrame) -> DataFrame:
+    """Churn percentage per plan and use of the invoicing features, with mean revenue."""
+    return rate_by_group(kpis, ["plan", FLAG], LABEL,
+                         extra=[F.avg("mrr").alias("avg_mrr")])
+
+
 def churn_rate_by_segment(spark: SparkSession, source_dir: str,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Churn percentage per plan and use of the invoicing features, with mean revenue."""
-    return rate_by_group(_kpis(spark, source_dir, as_of), ["plan", FLAG], LABEL,
-                         extra=[F.avg("mrr").alias("avg_mrr")])
+    return churn_rate_by_segment_frame(_kpis(spark, source_dir, as_of))
 
 
-def churn_rate_by_contract_month(spark: SparkSession, source_dir: str,
-                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+def churn_rate_by_contract_month_frame(kpis: DataFrame) -> DataFrame:
     """Cohorts by contract start month: churn percentage and mean tenure."""
-    kpis = _kpis(spark, source_dir, as_of).where(F.col("contract_date").isNotNull())
+    kpis = kpis.where(F.col("contract_date").isNotNull())
     return rate_by_group(kpis.withColumn("contract_month", month_start("contract_date")),
                          ["contract_month"], LABEL,
                          extra=[F.avg("customer_tenure_days").alias("avg_tenure_days")])
 
 
+def churn_rate_by_contract_month(spark: SparkSession, source_dir: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cohorts by contract start month: churn percentage and mean tenure."""
+    return churn_rate_by_contract_month_frame(_kpis(spark, source_dir, as_of))
+
+
 TENURE_BANDS = ((0, 90, "0-90"), (91, 180, "91-180"), (181, 270, "181-270"))
 TENURE_BAND_LAST = "271+"
 
@@ -139,19 +156,22 @@ def churn_rate_by_tenure_band(spark: SparkSession, source_dir: str,
                          extra=[F.avg("mrr").alias("avg_mrr")])
 
 
-def top_customers_by_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                             k: int = 100) -> DataFrame:
+def top_customers_by_minutes_frame(kpis: DataFrame, k: int = 100) -> DataFrame:
     """The k customers with the most minutes of product use."""
-    kpis = _kpis(spark, source_dir, as_of).select("customer_id", "plan", "total_minutes",
-                                                 "total_logins")
+    kpis = kpis.select("customer_id", "plan", "total_minutes", "total_logins")
     return top_k(kpis, [F.desc("total_minutes"), F.asc("customer_id")], k).select(
         "position", "customer_id", "plan", "total_minutes", "total_logins")
 
 
-def top_recent_ticket_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                                k: int = 50) -> DataFrame:
+def top_customers_by_minutes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                             k: int = 100) -> DataFrame:
+    """The k customers with the most minutes of product use."""
+    return top_customers_by_minutes_frame(_kpis(spark, source_dir, as_of), k)
+
+
+def top_recent_ticket_customers_frame(kpis: DataFrame, k: int = 50) -> DataFrame:
     """The k customers with the most tickets in the recent window, for triage."""
-    kpis = (_kpis(spark, source_dir, as_of).where(F.col("tickets_last_30d") > 0)
+    kpis = (kpis.where(F.col("tickets_last_30d") > 0)
             .select("customer_id", "plan", "tickets_last_30d", "total_critical_tickets",
                     "total_tickets"))
     order = [F.desc("tickets_last_30d"), F.desc("total_critical_tickets"), F.asc("customer_id")]
@@ -159,16 +179,26 @@ def top_recent_ticket_customers(spark: SparkSession, source_dir: str, as_of=DEFA
                                         "total_critical_tickets", "total_tickets")
 
 
-def dormant_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
-                      min_days: int = 30) -> DataFrame:
+def top_recent_ticket_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                k: int = 50) -> DataFrame:
+    """The k customers with the most tickets in the recent window, for triage."""
+    return top_recent_ticket_customers_frame(_kpis(spark, source_dir, as_of), k)
+
+
+def dormant_customers_frame(kpis: DataFrame, min_days: int = 30) -> DataFrame:
     """Customers without product use for at least ``min_days`` (never-users included)."""
-    kpis = _kpis(spark, source_dir, as_of)
     return (kpis.where(F.col("days_since_last_login") >= F.lit(min_days))
             .select("customer_id", "plan", "mrr", "days_since_last_login",
                     "days_since_last_ticket", "total_logins",
                     (F.col("total_logins") == 0).alias("never_used")))
 
 
+def dormant_customers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                      min_days: int = 30) -> DataFrame:
+    """Customers without product use for at least ``min_days`` (never-users included)."""
+    return dormant_customers_frame(_kpis(spark, source_dir, as_of), min_days)
+
+
 def kpi_checks() -> list:
     """(name, failing-row condition) of each KPI check; duplicates are counted apart."""
     return [
@@ -220,6 +250,13 @@ def eda_report_frames(kpis: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def write_reports(frames: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each report below a folder, replacing an earlier one, and return them read back."""
+    for name, frame in frames.items():
+        frame.write.mode("overwrite").parquet(f"{root}/{name}")
+    return {name: frame.sparkSession.read.schema(frame.schema).parquet(f"{root}/{name}") for name, frame in frames.items()}
+
+
 def churn_eda_reports(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write every exploratory report of the KPI table; return report names and row counts.
 
@@ -228,16 +265,38 @@ def churn_eda_reports(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF)
     """
     kpis = write_customer_kpis(spark, source_dir, as_of)
     root = job_path(spark, source_dir, "eda_reports", f"as_of={as_date(as_of).isoformat()}")
-    written = []
-    for name, frame in eda_report_frames(kpis).items():
-        path = f"{root}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        written.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("report"), F.lit(path).alias("path"), "rows"))
-    result = written[0]
-    for other in written[1:]:
-        result = result.unionByName(other)
-    return result
+    reports = write_reports(eda_report_frames(kpis), root)
+    counts = [report.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), F.lit(f"{root}/{name}").alias("path"), "rows")
+              for name, report in reports.items()]
+    return reduce(DataFrame.union, counts)
+
+
+def customer_report_frames(kpis: DataFrame) -> dict[str, DataFrame]:
+    """The reports that account managers work with, from one KPI table, keyed by report name."""
+    return {
+        "churn_rate_by_segment": churn_rate_by_segment_frame(kpis),
+        "churn_rate_by_contract_month": churn_rate_by_contract_month_frame(kpis),
+        "mrr_by_plan": mrr_by_plan_frame(kpis),
+        "dormant_customers": dormant_customers_frame(kpis),
+        "top_customers_by_minutes": top_customers_by_minutes_frame(kpis),
+        "top_recent_ticket_customers": top_recent_ticket_customers_frame(kpis),
+        "approx_kpi_quartiles": approx_kpi_quartiles_frame(kpis),
+    }
+
+
+def refresh_customer_reports(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                             kpis: DataFrame | None = None) -> DataFrame:
+    """Write the customer reports for a date from one KPI table; return report names and row counts.
+
+    With ``kpis``, a KPI table saved before, no landed table is read.  The reports lie below the
+    work folder in ``customer_reports/as_of=<date>/<report>`` and replace those of an earlier run.
+    """
+    if kpis is None:
+        kpis = write_customer_kpis(spark, source_dir, as_of)
+    root = job_path(spark, source_dir, "customer_reports", f"as_of={as_date(as_of).isoformat()}")
+    return reduce(DataFrame.union, [
+        report.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("report"), "row_count")
+        for name, report in write_reports(customer_report_frames(kpis), root).items()])
 
 
 # Reference SQL (DuckDB) of the KPI reports for the default as-of date.

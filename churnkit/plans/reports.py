@@ -332,9 +332,9 @@ def mrr_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("id_cliente", "mrr_raw"))
 
 
-def mrr_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per cleaned plan: customers, customers with revenue, total, mean and share of revenue."""
-    per_plan = _customers(spark, source_dir).groupBy("plan").agg(
+def mrr_by_plan_frame(customers: DataFrame) -> DataFrame:
+    """Per plan: customers, customers with revenue, total, mean and share of revenue."""
+    per_plan = customers.groupBy("plan").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count("mrr").alias("with_mrr"),
         F.sum("mrr").alias("total_mrr"),
@@ -343,6 +343,11 @@ def mrr_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return per_plan.withColumn("share_of_mrr", F.lit(100.0) * F.col("total_mrr") / grand)
 
 
+def mrr_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue summary per cleaned plan of the staged customers."""
+    return mrr_by_plan_frame(_customers(spark, source_dir))
+
+
 MRR_BY_PLAN_SQL = f"""WITH {STAGED_CTES_SQL},
 p AS (SELECT plan, count(*) AS customers, count(mrr) AS with_mrr, sum(mrr) AS total_mrr,
              avg(mrr) AS avg_mrr FROM stg_customers GROUP BY plan)
