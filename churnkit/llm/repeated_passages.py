@@ -51,6 +51,8 @@ SHARED_FUNCTIONS = 2
 MAX_GAP = 12
 # Most bits of the table that tells shared hashes; a fuller table only lets more others through.
 MOST_MARKS = 1 << 28
+# Bits of a window's hash that are counted; equal ones of different windows only let more others through.
+WINDOW_BITS = 48
 
 _U = np.uint64
 _SPAN = PASSAGE_WORDS - SHINGLE_WORDS + 1  # shingles of the shortest passage
@@ -149,12 +151,6 @@ def _rows_of(find: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarr
     return run
 
 
-def _windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found = [compact_windows(shingles, first, f)[:2] for f in range(HASH_FUNCTIONS)]
-    row, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
-    return row, hashes
-
-
 def _changes(row: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Whether row or key differ from those before."""
     new = np.ones(len(key), bool)
@@ -162,6 +158,20 @@ def _changes(row: np.ndarray, key: np.ndarray) -> np.ndarray:
     return new
 
 
+def _once(row: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key of a row once."""
+    order = np.lexsort((key, row))
+    row, key = row[order], key[order]
+    new = _changes(row, key)
+    return row[new], key[new]
+
+
+def _windows(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = [compact_windows(shingles, first, f)[:2] for f in range(HASH_FUNCTIONS)]
+    row, hashes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return _once(row, hashes.astype(_U) & _U((1 << WINDOW_BITS) - 1))
+
+
 def _passage_keys(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and key of the shortest passages that may be shared.
 
@@ -185,11 +195,7 @@ def _passage_keys(shingles: np.ndarray, first: np.ndarray, marks: np.ndarray) ->
         new = _changes(of, key)
         rows.append(of[new])
         keys.append(key[new])
-    row, key = np.concatenate(rows), np.concatenate(keys)
-    order = np.lexsort((key, row))
-    row, key = row[order], key[order]
-    new = _changes(row, key)
-    return row[new], key[new]
+    return _once(np.concatenate(rows), np.concatenate(keys))
 
 
 def shared_intervals(x: np.ndarray, at_x: np.ndarray, y: np.ndarray, at_y: np.ndarray) -> np.ndarray:
@@ -347,13 +353,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     source = every.join(F.broadcast(copies) if few else copies, ["id", "digest"], "left_anti").select("id", "text")
 
     columns = "id long, hash long"
-    shared = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").agg(
-        F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("hash").checkpoint()
+    # A text gives each hash once, so a count tells whether another has it, and no id is shuffled.
+    shared = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").count() \
+        .where("count > 1").select("hash").checkpoint()
     marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(shared))
     # The join has an exchange of its own, so that a key of very many documents can be split.
     keys = source.mapInArrow(_rows_of(lambda x, first: _passage_keys(x, first, marks.value)), columns)
-    firsts = keys.groupBy("hash").agg(F.min("id").alias("source_id"), F.max("id").alias("last_id")) \
-        .where("source_id < last_id").drop("last_id")
+    firsts = keys.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("texts")) \
+        .where("texts > 1").drop("texts")
     pairs = keys.join(firsts, "hash").where("id > source_id").select("id", "source_id").distinct().checkpoint()
 
     texts = texts_of(source, pairs.select(F.explode(F.array("id", "source_id")).alias("id")).distinct(), "id")
