@@ -34,9 +34,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.batches import small_batches
 from churnkit.llm.components import BROADCAST_KEYS, texts_of
 from churnkit.llm.expressions import NOT_BLANK
 from churnkit.llm.word_hashes import SHINGLE_WORDS, hash_shingles, hash_words, mix, slices
@@ -339,42 +340,51 @@ def _copies(source: DataFrame) -> DataFrame:
     return digests.join(first, "digest").where("id > first_id").distinct().checkpoint()
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Passages that repeat one of a document with a smaller id.
-
-    One row per passage and source: the document's id, ``first_word`` and ``n_words`` of the
-    passage, ``source_id`` and ``source_word`` of the one it repeats, and their similarity.
-    """
-    work_dir(docs.sparkSession)
-    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
-        .where("id is not null and text is not null").withColumn("digest", F.md5("text"))
-    copies = _copies(every)
-    few = copies.count() <= BROADCAST_KEYS
-    source = every.join(F.broadcast(copies) if few else copies, ["id", "digest"], "left_anti").select("id", "text")
-
+def _candidates(source: DataFrame) -> DataFrame:
+    """Pairs of documents (id, source_id) that may share a passage."""
     columns = "id long, hash long"
     # A text gives each hash once, so a count tells whether another has it, and no id is shuffled.
     shared = source.mapInArrow(_rows_of(_windows), columns).groupBy("hash").count() \
         .where("count > 1").select("hash").checkpoint()
-    marks = docs.sparkSession.sparkContext.broadcast(_shared_marks(shared))
+    marks = source.sparkSession.sparkContext.broadcast(_shared_marks(shared))
     # The join has an exchange of its own, so that a key of very many documents can be split.
     keys = source.mapInArrow(_rows_of(lambda x, first: _passage_keys(x, first, marks.value)), columns)
     firsts = keys.groupBy("hash").agg(F.min("id").alias("source_id"), F.count("*").alias("texts")) \
         .where("texts > 1").drop("texts")
-    pairs = keys.join(firsts, "hash").where("id > source_id").select("id", "source_id").distinct().checkpoint()
+    return keys.join(firsts, "hash").where("id > source_id").select("id", "source_id").distinct().checkpoint()
+
 
+def _compared(source: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The passages that the documents of each pair share."""
     texts = texts_of(source, pairs.select(F.explode(F.array("id", "source_id")).alias("id")).distinct(), "id")
     sources = texts.select(F.col("id").alias("source_id"), F.col("text").alias("source_text"))
     verify = F.arrow_udf(_verified, _PASSAGES)
-    found = (pairs.join(texts, "id").join(sources, "source_id")
-             .select("id", "source_id", F.explode(verify("text", "source_text")).alias("p"))
-             .select("id", "p.first_word", "p.n_words", "source_id", "p.source_word", "p.similarity")).checkpoint()
-    of_first = found.withColumnRenamed("id", "first_id").join(copies.select("id", "first_id"), "first_id") \
-        .select(*found.columns)
+    return (pairs.join(texts, "id").join(sources, "source_id")
+            .select("id", "source_id", F.explode(verify("text", "source_text")).alias("p"))
+            .select("id", "p.first_word", "p.n_words", "source_id", "p.source_word", "p.similarity")).checkpoint()
+
+
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Passages that repeat one of a document with a smaller id.
+
+    One row per passage and source: the document's id, ``first_word`` and ``n_words`` of the
+    passage, ``source_id`` and ``source_word`` of the one it repeats, and their similarity.
+    """
+    work_dir(docs.sparkSession)
+    every = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text")) \
+        .where("id is not null and text is not null").withColumn("digest", F.md5("text"))
+    copies = _copies(every)
+    few = copies.count() <= BROADCAST_KEYS
+    source = every.join(F.broadcast(copies) if few else copies, ["id", "digest"], "left_anti").select("id", "text")
     lengths = every.join(F.broadcast(copies) if few else copies, ["id", "digest"]).select(
         "id", "first_id", F.arrow_udf(_word_counts, "int")("text").alias("n_words")).where(F.col("n_words") >= PASSAGE_WORDS)
-    whole = lengths.distinct().select("id", F.lit(0).alias("first_word"), "n_words", F.col("first_id").alias("source_id"),
-                                      F.lit(0).alias("source_word"), F.lit(1.0).alias("similarity"))
+    with small_batches(docs.sparkSession):
+        found = _compared(source, _candidates(source))
+        lengths = lengths.distinct().checkpoint()
+    of_first = found.withColumnRenamed("id", "first_id").join(copies.select("id", "first_id"), "first_id") \
+        .select(*found.columns)
+    whole = lengths.select("id", F.lit(0).alias("first_word"), "n_words", F.col("first_id").alias("source_id"),
+                           F.lit(0).alias("source_word"), F.lit(1.0).alias("similarity"))
     return found.union(of_first).union(whole).withColumnRenamed("id", key)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm import (license_scan, near_duplicates, quality_rules, repeated_passages,
                           source_mixing, token_counts)
+from churnkit.llm.batches import small_batches
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, weight double, bands string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -164,6 +165,17 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert all(set(range(70, 145)) <= covered[i] for i in repeats)
 
 
+def test_batches_are_small_only_inside_the_block(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    with pytest.raises(ValueError), small_batches(spark, 7):
+        sizes = spark.range(0, 40, 1, 1).mapInArrow(
+            lambda batches: (b.slice(0, 1) for b in batches), "id long").collect()
+        raise ValueError
+    assert [r.id for r in sizes] == list(range(0, 40, 7))
+    assert spark.conf.get(setting) == before
+
+
 def test_edited_passages_of_frequent_lines_are_found(spark):
     # Made-up words: two documents share three lines with one word changed, earlier ones hold single lines.
     draw = random.Random(5)
