@@ -21,8 +21,9 @@ sizes rule a link out.  The members of other buckets meet as follows.  Two texts
 shingles in one order, rarest first, the first a - m + 1 of one text and the first b - m + 1 of the
 other then hold a common one.  Texts meet on these alone.  A copy with too many edits of its own
 begins with shingles that nobody else has, so it meets nobody, however large its group is.  As m
-depends on both sizes, a text is sent once per range of partner sizes.  So every pair that shares
-a bucket is decided, without comparing the members of a large group with each other.
+depends on both sizes, a text is sent once per range of partner sizes, and only for sizes that its
+bucket mates of other classes have.  So every pair that shares a bucket is decided, without
+comparing the members of a large group with each other.
 
 Classes are connected components of the links.  Defined results: texts without words are
 alone in their class; rows of a null id get a null class; repeated rows share a class.
@@ -51,7 +52,7 @@ _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
 # A bucket with at most so many members outside the pivot's class has its open pairs listed.
 LISTED = 16
-# Counters by which shingles are put in order of rarity: two for each, in tables of this size (32 MB).
+# Counters by which shingles are put in order of rarity: two for each, in tables of this size.
 COUNTERS = 1 << 22
 # Each range of text sizes ends at this multiple of its start.
 SIZE_STEP = 1.05
@@ -174,12 +175,15 @@ def multiset_similarity(left: Column, right: Column) -> Column:
 
 
 def _compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Similarity of distinct pairs (a, b) of representatives; ``docs`` has node and text."""
+    """Similarity of distinct pairs (a, b) of representatives; ``docs`` has node and text.
+
+    Where one text is in many pairs it should be b: its partners are then spread over all tasks.
+    """
     pairs = pairs.checkpoint()
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select(
+    return pairs.join(right, "b").join(left, "a").select(
         "a", "b", multiset_similarity(F.col("text_a"), F.col("text_b")).alias("similarity")).checkpoint()
 
 
@@ -209,7 +213,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     # The first round joins what is similar to one member of its kind, the second decides the rest.
     for by_pivot in (True, False):
         mixed = _mixed_buckets(placed, roots).checkpoint()
-        open_nodes = mixed.where(F.col("outside") > LISTED).select("node", "root").distinct()
+        open_nodes = mixed.where(F.col("outside") > LISTED).groupBy("node", "root").agg(
+            F.min("least").alias("least"), F.max("most").alias("most"))
         open_nodes = open_nodes.join(open_nodes.groupBy("root").agg(F.count("*").alias("members")), "root")
         pairs = _possible_pairs(texts_of(texts, open_nodes, "node"), similarity, by_pivot)
         if by_pivot:
@@ -227,13 +232,22 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def _mixed_buckets(placed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members, with their and their pivot's class, of buckets with members outside the pivot's class."""
+    """Members, with their and their pivot's class, of buckets with members outside the pivot's class.
+
+    ``least`` and ``most`` bound the sizes of the mates that a member may still have to be compared with.
+    """
     pivot_root = roots.select(F.col("node").alias("pivot"), F.col("root").alias("pivot_root"))
     state = placed.join(roots, "node", "left").join(pivot_root, "pivot", "left").select(
         "band", "node", "pivot", "weight", F.coalesce("root", "node").alias("root"),
         F.coalesce("pivot_root", "pivot").alias("pivot_root"))
-    outside = state.where("root <> pivot_root").groupBy("band").agg(F.count("*").alias("outside"))
-    return state.join(outside, "band")
+    beyond = F.col("root") != F.col("pivot_root")
+    sizes = state.groupBy("band").agg(
+        F.count_if(beyond).alias("outside"), F.min("weight").alias("low"), F.max("weight").alias("high"),
+        F.min(F.when(beyond, F.col("weight"))).alias("low_outside"),
+        F.max(F.when(beyond, F.col("weight"))).alias("high_outside")).where("outside > 0")
+    return state.join(sizes, "band").select(
+        *state.columns, "outside", F.when(beyond, F.col("low")).otherwise(F.col("low_outside")).alias("least"),
+        F.when(beyond, F.col("high")).otherwise(F.col("high_outside")).alias("most"))
 
 
 def _listed_pairs(state: DataFrame, to_pivot: DataFrame, similarity: float) -> DataFrame:
@@ -275,6 +289,11 @@ def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used].astype(np.int64))], ["slot", "n"])
 
 
+def _rarity(n: np.ndarray) -> np.ndarray:
+    """Counts as single bytes that keep their order: 1 stays, others are in steps of an eighth of a doubling."""
+    return np.minimum(1 + 8 * np.log2(n), 255).astype(np.uint8)
+
+
 def _size_ranges() -> np.ndarray:
     """Where each range of text sizes begins."""
     starts = [1]
@@ -284,19 +303,22 @@ def _size_ranges() -> np.ndarray:
 
 
 def _prefixes(counts: Broadcast, similarity: float):
-    """Rows of node, root, its members, text size, and a leading shingle with its place, per range of partner sizes."""
+    """Rows of node, root, its members, text size, and a leading shingle with its place, per range of partner sizes.
+
+    The input has node, root, members, the least and greatest partner size, and text.
+    """
     starts = _size_ranges()
 
-    def of_text(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def of_text(shingles: np.ndarray, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
         size = len(shingles)
+        least, most = max(least, np.ceil(similarity * size - 1e-6)), min(most, size / similarity + 1e-6)
         seen = np.minimum(*(counts.value[slots] for slots in _slots(shingles)))
         order = np.lexsort((shingles, seen))
         alone = int((seen == 1).sum())  # these come first, and nobody else has them
-        own, first, last = np.searchsorted(starts, [size, np.ceil(similarity * size - 1e-6), size / similarity], "right") - 1
-        keys, places = [], []
-        for other in range(first, last + 1):
-            least = max(starts[other], similarity * size)
-            common = int(np.ceil(similarity / (1 + similarity) * (size + least) - 1e-6))
+        own, first, last = np.searchsorted(starts, [size, least, most], "right") - 1
+        keys, places = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
+        for other in range(first, last + 1 if least <= most else first):
+            common = int(np.ceil(similarity / (1 + similarity) * (size + max(starts[other], least)) - 1e-6))
             lead = order[alone:max(alone, size - common + 1)]
             pair = np.array([min(own, other) << 16 | max(own, other)], _U)
             keys.append(mix(shingles[lead] + mix(pair)))
@@ -306,10 +328,11 @@ def _prefixes(counts: Broadcast, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for (texts,) in slices(batch.column(3)):
+            for (texts,) in slices(batch.column(5)):
                 shingles, row = _numbered_shingles(texts)
                 ends = np.searchsorted(row, np.arange(len(texts) + 1))
-                parts = [of_text(shingles[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
+                spans = (c.slice(done, len(texts)).to_pylist() for c in batch.columns[3:5])
+                parts = [of_text(shingles[i:j], *span) for i, j, *span in zip(ends[:-1], ends[1:], *spans, strict=True)]
                 rows = np.repeat(np.arange(done, done + len(texts)), [len(keys) for keys, _ in parts])
                 sizes = np.diff(ends)[rows - done]
                 done += len(texts)
@@ -324,30 +347,35 @@ def _prefixes(counts: Broadcast, similarity: float):
 def _possible_pairs(texts: DataFrame, similarity: float, by_pivot: bool) -> DataFrame:
     """Pairs (a, b) of different classes whose sizes and first common shingle allow a link.
 
-    ``texts`` has node, root, the number of members of its class, and text.  Of all texts that meet on a shingle, those outside its
-    largest class are paired with one of their own number (``by_pivot``) or with all others.
+    ``texts`` has node, root, the number of members of its class, the least and greatest partner size, and text.
+    Of all texts that meet on a shingle, those outside its largest class are paired with two (``by_pivot``), one of
+    that class and one of their own number, or with all others.  The two are those with the fewest rarer shingles,
+    which are the least edited ones of their kind.
     """
     slots = texts.select(F.col("text").cast("binary")).mapInArrow(_count_slots, "slot int, n long") \
         .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    counts = np.ones(2 * COUNTERS, np.int32)
-    counts[slots["slot"].to_numpy()] = slots["n"].to_numpy()
+    counts = np.ones(2 * COUNTERS, np.uint8)
+    counts[slots["slot"].to_numpy()] = _rarity(slots["n"].to_numpy())
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
     node = texts.schema["node"].dataType.simpleString()
-    met = texts.select("node", "root", "members", F.col("text").cast("binary")).mapInArrow(
-        _prefixes(texts.sparkSession.sparkContext.broadcast(counts), similarity),
-        f"node {node}, root {node}, members long, size long, key long, place long")
+    met = texts.select("node", "root", "members", "least", "most", F.col("text").cast("binary")).mapInArrow(
+        _prefixes(shared, similarity),
+        f"node {node}, root {node}, members long, size long, key long, place long").checkpoint()
+    shared.destroy()  # every executor keeps a copy on disk until then
     keys = met.groupBy("key").agg(
         F.max_by("root", F.struct("members", "root")).alias("main"), F.min("root").alias("low"),
         F.max("root").alias("high")).where("low <> high").select("key", "main")
-    met = met.join(keys, "key").select("key", "node", "root", "size", "place", "main").checkpoint()
+    met = met.join(keys, "key").select("key", "node", "root", "size", "place", "main")
     others = met.where("root <> main")
     if by_pivot:
-        partner = others.groupBy("key").agg(F.min(F.struct("node", "root", "size", "place")).alias("p")).select("key", "p.*")
+        partner = met.groupBy("key", F.col("root") == F.col("main")).agg(
+            F.min(F.struct("place", "node", "root", "size")).alias("p")).select("key", "p.*")
     else:
         partner = met
     partner = partner.select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "size", "place")])
     # The common shingle and all behind it, at most, are shared.
     most = F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
-    once = (F.col("root_x") == F.col("main")) | (F.col("node_x") < F.col("node"))
+    once = F.lit(by_pivot) | (F.col("root_x") == F.col("main")) | (F.col("node_x") < F.col("node"))
     return (others.join(partner, "key")
             .where((F.col("root") != F.col("root_x")) & once
                    & (most >= similarity / (1 + similarity) * (F.col("size") + F.col("size_x")) - 1e-6))

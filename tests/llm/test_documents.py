@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +111,21 @@ def test_a_large_group_of_edited_copies_equals_all_pairs(spark):
     assert dict(near_duplicates.near_duplicate_classes(frame).collect()) == dict(enumerate(root))
 
 
+def test_texts_are_sent_only_for_the_sizes_of_their_mates():
+    text = " ".join(f"w{n}" for n in range(204))  # 200 shingles
+    counts = SimpleNamespace(value=np.full(2 * near_duplicates.COUNTERS, 9, np.uint8))
+
+    def sent(least, most):
+        columns = [[1], [1], [2], [least], [most], [text.encode()]]
+        batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "root", "members", "least", "most", "text"])
+        return sum(b.num_rows for b in near_duplicates._prefixes(counts, 0.8)(iter([batch])))
+
+    # Of two texts of 200 shingles with 178 in common, the first 23 of each hold a common one.
+    assert sent(200, 200) == 23
+    assert sent(1, 100) == sent(300, 900) == 0
+    assert sent(1, 900) > 4 * sent(200, 200)
+
+
 def test_near_duplicates_of_null_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (4, text), (4, text), (9, text), (5, None)]
