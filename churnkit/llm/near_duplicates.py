@@ -39,6 +39,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.batches import TEXT_ROWS, small_batches
 from churnkit.llm.components import connected_components, texts_of
 from churnkit.llm.word_hashes import hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
@@ -136,7 +137,8 @@ _SIGNATURE = "weight long, key_a long, key_b long, bands array<long>"
 def _signatures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         parts = []
-        for (texts,) in slices(batch):
+        # Each text takes about a thousand points however short it is, so rows are bounded as well as bytes.
+        for texts in (t for at in range(0, len(batch), TEXT_ROWS) for (t,) in slices(batch.slice(at, TEXT_ROWS))):
             words = hash_words(texts)
             shingles, first = hash_shingles(words)
             keys, weights = _multisets(shingles, first)
@@ -191,6 +193,11 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
                            similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id among its near-duplicates."""
     work_dir(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        return _classes(docs, key, text, similarity)
+
+
+def _classes(docs: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     signed = docs.select(F.col(key).alias("id"), text_signature(F.col(text)).alias("s")) \
         .select("id", "s.*").checkpoint()
     content = ["key_a", "key_b"]

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -126,6 +127,16 @@ def test_texts_are_sent_only_for_the_sizes_of_their_mates():
     assert sent(1, 900) > 4 * sent(200, 200)
 
 
+def test_signatures_of_many_short_texts_take_little_memory():
+    texts = pa.array([f"one short line of text number {n}".encode() for n in range(8000)])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, near_duplicates._signatures(iter([texts])))) == 8000
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_duplicates_of_null_ids_and_repeated_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(None, text), (4, text), (4, text), (9, text), (5, None)]
