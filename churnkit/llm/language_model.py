@@ -1,22 +1,25 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
-The vocabulary's 1,024 most frequent training tokens form 32 classes of 32; all others form
-one more class.  A token's probability is that of its class, a softmax over the classes, times
-that within its class, a softmax over the class's words.  Both rest on the unigram
-frequencies and on weights of hashed features of the context: the three words before, each by
-its distance (skip features), and the last two together.  Rarer words follow their smoothed
-frequency within their class.
-
-Training.  Each round gives the weights to all tasks, which improve them by gradient steps
-(Adagrad) on their own share of the round's documents; the changes are averaged in Spark.
+Every word of the vocabulary is a leaf of a binary tree, and a token's probability is that of
+the decisions on the path to its word.  The most frequent words form a Huffman tree by their
+counts.  One of its leaves stands for all others, which go on by the bits of their hash, one
+level for each doubling of their number; words that still share an end follow their smoothed
+frequency there.  A decision rests on its frequency and on weights of hashed features of the
+context: the three words before, each by its distance (skip features), and the last two
+together.  Frequent or not, all words count as context.
+
+Training.  Each round gives the weights to all tasks, which improve them by Newton steps on
+their own share of the round's documents.  A weight is kept as a sum of steps and a sum of
+curvatures, whose quotient it is; so what the tasks learn is added up, however many they are.
 Every training document is used in exactly one round.
 
-Counts of frequent words travel to the tasks in a table of at most KNOWN_WORDS entries; rarer
-words are joined with the full table of counts.  Words are told apart by 64-bit hashes.
+Counts and paths of frequent words travel to the tasks in a table of at most KNOWN_WORDS
+entries; rarer words are joined with the full table of counts.  Words are told apart by 64-bit
+hashes.
 
 Defined results: a null text is an empty one, whose only token is its end; a null id counts
 as empty text when documents are divided; repeated rows are scored one by one; without
-training documents the model knows no word and stays uniform over classes.
+training documents the model knows no word and stays uniform over hashes.
 """
 
 from __future__ import annotations
@@ -32,32 +35,37 @@ from pyspark.sql import functions as F
 from churnkit.llm.word_hashes import hash_words, mix, slices
 from churnkit.session import work_dir
 
-CLASSES = 32
-CLASS_WORDS = 32
-HEAD = CLASSES * CLASS_WORDS
 KNOWN_WORDS = 1 << 17
 ROUNDS = 2
-CLASS_SLOTS = 1 << 12
-WORD_SLOTS = 1 << 14
-STEP_TOKENS = 1 << 13
+# The table of weights has about two slots per word of the vocabulary, within these powers of two.
+SLOT_BITS = 16, 20
+BLOCK_SLOTS = 1 << 12
+STEP_TOKENS = 1 << 12
 RATE = 0.3
 
 _U = np.uint64
 _END = mix(np.array([0xE0D], _U))[0]
-_FEATURES = mix(np.arange(1, 5, dtype=_U))
+_FEATURES = mix(np.arange(1, 6, dtype=_U))
 
 
 @dataclass(frozen=True)
 class Model:
-    """Known words (by ascending hash) with counts and rank, unigram terms, and trained weights."""
+    """Known words by ascending hash, the paths of the tree's leaves, and the table of weights.
+
+    The path of leaf i is ``first[i]`` up to ``first[i + 1]``: a salt, the side taken (1 or -1) and the
+    log-odds of that side by frequency.  The last leaf stands for all other words, with ``levels`` more decisions.
+    ``sums`` holds steps as real and curvatures as imaginary parts.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    ranks: np.ndarray
-    class_bias: np.ndarray
-    word_bias: np.ndarray
-    class_weights: np.ndarray
-    word_weights: np.ndarray
+    leaves: np.ndarray
+    first: np.ndarray
+    salts: np.ndarray
+    sides: np.ndarray
+    odds: np.ndarray
+    levels: int
+    sums: np.ndarray
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,80 +75,83 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lookup(model: Model, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Count (0 if unknown) and frequency rank (HEAD if not in the head) of each token."""
+    """Count (0 if unknown) and leaf of each token."""
+    other = len(model.first) - 2
     if not len(model.hashes):
-        return np.zeros(len(tokens), np.int64), np.full(len(tokens), HEAD)
+        return np.zeros(len(tokens), np.int64), np.full(len(tokens), other)
     at = np.minimum(np.searchsorted(model.hashes, tokens), len(model.hashes) - 1)
     known = model.hashes[at] == tokens
-    return np.where(known, model.counts[at], 0), np.where(known, np.minimum(model.ranks[at], HEAD), HEAD)
-
-
-def _contexts(ranks: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hashes of the four context features of every token."""
-    place = np.arange(len(ranks)) - np.repeat(first[:-1], np.diff(first))
-    before = [np.where(place >= d, np.roll(ranks, d), HEAD + 1).astype(_U) for d in (1, 2, 3)]
-    pair = before[0] * _U(HEAD + 2) + before[1]
-    return mix(np.stack([*before, pair], 1) + _FEATURES)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
-
-
-def _levels(model: Model, ranks: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For the class and then the word level: slots of the features, probabilities, outcome, tokens."""
-    group = ranks // CLASS_WORDS
-    slots = (contexts % _U(CLASS_SLOTS)).astype(np.int64)
-    yield slots, _softmax(model.class_weights[slots].sum(1) + model.class_bias), group, np.arange(len(ranks))
-    head = np.flatnonzero(ranks < HEAD)
-    salted = contexts[head] ^ mix(group[head].astype(_U) + _U(99))[:, None]
-    slots = (mix(salted) % _U(WORD_SLOTS)).astype(np.int64)
-    scores = model.word_weights[slots].sum(1) + model.word_bias[group[head]]
-    yield slots, _softmax(scores), ranks[head] % CLASS_WORDS, head
-
-
-def log_probabilities(model: Model, ranks: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """log10 probability of each token's class and, for head words, of the word within it."""
-    contexts, total = _contexts(ranks, first), np.zeros(len(ranks))
-    for at in range(0, len(ranks), STEP_TOKENS):
+    return np.where(known, model.counts[at], 0), np.where(known, model.leaves[at], other)
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> _U(32)).astype(np.uint32)
+
+
+def _contexts(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes of the four context features of every token, and of a fifth that is always the same."""
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    before = [np.where(place >= d, np.roll(tokens, d), _U(d)) for d in (1, 2, 3)]
+    features = [*before, before[0] * _U(3) + before[1], np.zeros(len(tokens), _U)]
+    return np.stack([_short(mix(x + salt)) for x, salt in zip(features, _FEATURES, strict=True)])
+
+
+def _decisions(model: Model, tokens: np.ndarray, leaves: np.ndarray,
+               contexts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Decisions in the tree of known words, then those on hashes: slots of the features, side, log-odds, token."""
+    shift = np.uint32(33 - len(model.sums).bit_length())
+    start = model.first[leaves]
+    steps = model.first[leaves + 1] - start
+    token = np.repeat(np.arange(len(leaves)), steps)
+    path = np.arange(len(token)) + np.repeat(start - np.cumsum(steps) + steps, steps)
+    slots = np.repeat(contexts[:4], steps, axis=1)
+    slots += model.salts[path]
+    slots >>= shift
+    yield slots.astype(np.intp), model.sides[path], model.odds[path], token
+
+    others = np.flatnonzero(leaves == len(model.first) - 2)
+    level = _U(63) - np.arange(model.levels, dtype=_U)
+    bits = tokens[others, None] >> level
+    # The bits taken so far, behind a one that marks their number, name the place in the tree.
+    salts = _short(mix(bits >> _U(1) | _U(1) << _U(63) - level)).ravel()
+    token = np.repeat(others, model.levels)
+    slots = (np.repeat(contexts[:, others], model.levels, axis=1) + salts) >> shift
+    sides = (bits & _U(1)).astype(np.float32).ravel() * 2 - 1
+    yield slots.astype(np.intp), sides, np.zeros(len(sides), np.float32), token
+
+
+def log_probabilities(model: Model, tokens: np.ndarray, leaves: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """log10 probability of each token's path."""
+    contexts, total = _contexts(tokens, first), np.zeros(len(tokens))
+    weights = model.sums.real / model.sums.imag
+    for at in range(0, len(tokens), STEP_TOKENS):
         part = slice(at, at + STEP_TOKENS)
-        for _, chance, outcome, tokens in _levels(model, ranks[part], contexts[part]):
-            total[at + tokens] += np.log10(np.maximum(chance[np.arange(len(outcome)), outcome], 1e-30))
-    return total
-
-
-def _add_rows(table: np.ndarray, squares: np.ndarray, slots: np.ndarray, error: np.ndarray) -> None:
-    """One Adagrad step: add up the errors of each slot's tokens and move its weights."""
-    order = np.argsort(slots.ravel().astype(np.uint16), kind="stable")  # a radix sort at this width
-    sorted_slots = slots.ravel()[order]
-    starts = np.flatnonzero(np.diff(sorted_slots, prepend=-1))
-    gradient = np.add.reduceat(error[order // slots.shape[1]], starts, axis=0)
-    rows = sorted_slots[starts]
-    squares[rows] += gradient ** 2
-    table[rows] += RATE * gradient / np.sqrt(squares[rows])
+        for slots, sides, odds, token in _decisions(model, tokens[part], leaves[part], contexts[:, part]):
+            margin = sides * weights[slots].sum(0) + odds
+            total[part] -= np.bincount(token, np.log1p(np.exp(-np.maximum(margin, -80))), len(total[part]))
+    return total / np.log(10)
 
 
 def train_on(model: Model, batches: Iterator[pa.Array]) -> Model:
-    """The model after gradient steps on some texts."""
-    model = replace(model, class_weights=model.class_weights.copy(), word_weights=model.word_weights.copy())
-    tables = model.class_weights, model.word_weights
-    squares = [np.ones_like(t) for t in tables]
+    """The model after Newton steps on some texts."""
+    sums = model.sums.copy()
     for batch in batches:
         for (texts,) in slices(batch):
             tokens, first = _tokens(texts)
-            ranks = _lookup(model, tokens)[1]
-            contexts = _contexts(ranks, first)
-            for at in range(0, len(ranks), STEP_TOKENS):
+            leaves = _lookup(model, tokens)[1]
+            contexts = _contexts(tokens, first)
+            for at in range(0, len(tokens), STEP_TOKENS):
                 part = slice(at, at + STEP_TOKENS)
-                for table, square, (slots, chance, outcome, _) in zip(
-                        tables, squares, _levels(model, ranks[part], contexts[part]), strict=True):
-                    if len(outcome):
-                        chance[np.arange(len(outcome)), outcome] -= 1
-                        _add_rows(table, square, slots, -chance)
-    return model
+                for slots, sides, odds, _ in _decisions(model, tokens[part], leaves[part], contexts[:, part]):
+                    old = sums[slots]
+                    weights = old.real / old.imag
+                    wrong = 1 / (1 + np.exp(np.minimum(sides * weights.sum(0) + odds, 80)))
+                    change = np.empty_like(old)
+                    change.imag = wrong * (1 - wrong)
+                    # With the curvature, the old weight is added as often, so that only the step moves it.
+                    change.real = weights * change.imag + np.float32(RATE) * sides * wrong
+                    np.add.at(sums, slots.ravel(), change.ravel())
+    return replace(model, sums=sums)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -157,56 +168,94 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def initial_model(counts: DataFrame) -> Model:
-    """A model that knows the most frequent words and predicts by frequency alone."""
+def _huffman_paths(weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where the path of each leaf begins, and decision, side and log-odds of all steps; weights ascend."""
+    leaves, total = len(weights), weights.tolist()
+    up, side, odds = np.zeros(2 * leaves - 1, np.int64), np.ones(2 * leaves - 1, np.float32), np.zeros(2 * leaves - 1)
+    leaf, inner = 0, leaves
+    for node in range(leaves, 2 * leaves - 1):
+        pair = []
+        for _ in range(2):
+            if leaf < leaves and (inner == node or total[leaf] <= total[inner]):
+                pair.append(leaf)
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        one, two = pair
+        total.append(total[one] + total[two])
+        up[one] = up[two] = node
+        side[one] = -1
+        odds[two] = np.log(total[two] / total[one])
+        odds[one] = -odds[two]
+    owner, at, steps = np.arange(leaves), np.arange(leaves), []
+    while len(below := np.flatnonzero(at < 2 * leaves - 2)):
+        owner, at = owner[below], at[below]
+        steps.append((owner, at))
+        at = up[at]
+    owner, at = (np.concatenate(x) for x in zip(*steps, strict=True)) if steps else (np.zeros(0, np.int64),) * 2
+    order = np.argsort(owner, kind="stable")
+    at = at[order]
+    return np.searchsorted(owner[order], np.arange(leaves + 1)), up[at], side[at], odds[at].astype(np.float32)
+
+
+def initial_model(counts: DataFrame) -> tuple[Model, DataFrame]:
+    """A model that predicts by frequency alone, and the counts of the words that are not in its table."""
     top = counts.orderBy(F.col("n").desc(), "hash").limit(KNOWN_WORDS).toArrow()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    hashes, n = top["hash"].to_numpy().view(_U), top["n"].to_numpy()
-    head = np.zeros(HEAD)
-    head[:min(HEAD, len(n))] = n[:HEAD]
-    words = head.reshape(CLASSES, CLASS_WORDS)
-    classes = np.append(words.sum(1), total - head.sum())
-    order = np.argsort(hashes)
-    return Model(hashes[order], n[order], order, np.log(classes + 0.5).astype(np.float32),
-                 np.log(words + 0.5).astype(np.float32), np.zeros((CLASS_SLOTS, CLASSES + 1), np.float32),
-                 np.zeros((WORD_SLOTS, CLASS_WORDS), np.float32))
+    hashes, n = top["hash"].to_numpy(), top["n"].to_numpy()
+    others = counts
+    if len(n):
+        last, least = int(hashes[-1]), int(n[-1])
+        others = counts.where((F.col("n") < least) | ((F.col("n") == least) & (F.col("hash") > last)))
+    total, distinct = others.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # Leaves are numbered as the words are ordered, the other words last.
+    weights = np.append(n + 0.5, total + 0.5 * (distinct + 1))
+    ascending = np.argsort(weights, kind="stable")
+    first, decisions, sides, odds = _huffman_paths(weights[ascending])
+    place = np.argsort(ascending)
+    lengths = np.diff(first)[place]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    path = np.arange(ends[-1]) + np.repeat(first[place] - ends[:-1], lengths)
+    order = np.argsort(hashes.view(_U))
+    bits = min(max((len(n) + distinct).bit_length() + 1, SLOT_BITS[0]), SLOT_BITS[1])
+    return Model(hashes.view(_U)[order], n[order], order, ends, _short(mix(decisions[path].astype(_U))), sides[path],
+                 odds[path], max(distinct.bit_length(), 1), np.full(1 << bits, 1j, np.complex64)), others
+
+
+def _add_blocks(blocks: pa.Table) -> pa.Table:
+    """The sum of all changes to one block of the table of weights."""
+    total = sum(np.frombuffer(x.as_py(), np.complex64).astype(complex) for x in blocks["sums"])
+    return pa.table({"block": blocks["block"][:1], "sums": [total.astype(np.complex64).tobytes()]})
 
 
 def train(model: Model, texts: DataFrame, rounds: int = ROUNDS) -> Model:
-    """Rounds of distributed gradient updates; ``texts`` has columns text and round."""
+    """Rounds of distributed updates; ``texts`` has columns text and round."""
     spark = texts.sparkSession
-    head = model.ranks < HEAD  # training needs the counts of no other words
+    # Each share may send back the whole table, so it reads about half as many tokens as that has slots, or more,
+    # however many small files the texts come from.
+    shares = int(2 * model.counts.sum() // (rounds * len(model.sums))) + 1
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast(replace(
-            model, hashes=model.hashes[head], counts=model.counts[head], ranks=model.ranks[head]))
+        shared = spark.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             start = shared.value
-            end = train_on(start, (b.column(0) for b in batches))
-            for table, old, new in ((0, start.class_weights, end.class_weights),
-                                    (1, start.word_weights, end.word_weights)):
-                rows = np.flatnonzero((new != old).any(1))
-                change = (new - old)[rows]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(rows * 2 + table, change.shape[1]).astype(np.int32)),
-                     pa.array(np.tile(np.arange(change.shape[1], dtype=np.int32), len(rows))),
-                     pa.array(change.ravel())], ["slot", "output", "change"])
-
-        changes = texts.where(F.col("round") == number).select(F.col("text").cast("binary")) \
-            .mapInArrow(run, "slot int, output int, change float") \
-            .groupBy("slot", "output").agg(F.avg("change").cast("float").alias("change")).toArrow()
-        tables = [model.class_weights.copy(), model.word_weights.copy()]
-        slot, output = changes["slot"].to_numpy(), changes["output"].to_numpy()
-        for i, table in enumerate(tables):
-            own = slot % 2 == i
-            table[slot[own] // 2, output[own]] += changes["change"].to_numpy()[own]
-        model = replace(model, class_weights=tables[0], word_weights=tables[1])
+            change = (train_on(start, (b.column(0) for b in batches)).sums - start.sums).reshape(-1, BLOCK_SLOTS)
+            used = np.flatnonzero(change.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)),
+                                              pa.array([change[i].tobytes() for i in used], pa.binary())], ["block", "sums"])
+
+        changes = texts.where(F.col("round") == number).select(F.col("text").cast("binary")).coalesce(shares) \
+            .mapInArrow(run, "block int, sums binary").groupBy("block").applyInArrow(_add_blocks, "block int, sums binary")
+        sums = model.sums.copy()
+        for block, change in zip(*(c.to_pylist() for c in changes.toArrow().columns), strict=True):
+            sums[block * BLOCK_SLOTS:(block + 1) * BLOCK_SLOTS] += np.frombuffer(change, np.complex64)
+        model = replace(model, sums=sums)
         shared.unpersist()
     return model
 
 
-_SCORES = ("n_tokens long, n_known long, n_rare long, log_counts double, rare_log_counts double, "
-           "model_score double, rest array<struct<hash: long, n: long>>")
+_SCORES = ("n_tokens long, n_known long, log_counts double, model_score double, "
+           "rest array<struct<hash: long, n: long>>")
 
 
 def _scored(shared):
@@ -218,12 +267,11 @@ def _scored(shared):
             parts = []
             for (texts,) in slices(batch):
                 tokens, first = _tokens(texts)
-                counts, ranks = _lookup(model, tokens)
-                known, rare = counts > 0, ranks == HEAD
+                counts, leaves = _lookup(model, tokens)
+                known = counts > 0
                 logs = np.where(known, np.log10(counts + 0.5), 0)
                 columns = [np.diff(first)] + [np.add.reduceat(x, first[:-1]) for x in (
-                    known.astype(np.int64), rare.astype(np.int64), logs, np.where(rare, logs, 0),
-                    log_probabilities(model, ranks, first))]
+                    known.astype(np.int64), logs, log_probabilities(model, tokens, leaves, first))]
                 unknown = np.flatnonzero(~known)
                 row = np.searchsorted(first, unknown, "right") - 1
                 order = np.lexsort((tokens[unknown], row))
@@ -233,7 +281,7 @@ def _scored(shared):
                 rest = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
                     [pa.array(word[new].view(np.int64)), pa.array(np.diff(np.append(new, len(row))))], ["hash", "n"]))
                 parts.append(pa.StructArray.from_arrays(
-                    [*map(pa.array, columns), rest], [f.split()[0] for f in _SCORES.split(", ")[:6]] + ["rest"]))
+                    [*map(pa.array, columns), rest], [f.split()[0] for f in _SCORES.split(", ")[:4]] + ["rest"]))
             yield pa.concat_arrays(parts)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -253,25 +301,31 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     training = source.where(~F.col("held_out")).select("text", F.pmod(F.xxhash64("id"), F.lit(rounds)).alias("round"))
     counts = count_words(training).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = train(initial_model(counts), training, rounds)
-    head = np.sort(model.counts)[::-1][:HEAD]
-    rare_norm = np.log10(total - head.sum() + 0.5 * (distinct - len(head) + 1))
+    start, others = initial_model(counts)
+    model = train(start, training, rounds)
     norm = np.log10(total + 0.5 * (distinct + 1))
 
     score = F.arrow_udf(_scored(spark.sparkContext.broadcast(model)), _SCORES)(F.col("text").cast("binary"))
     scored = source.select("id", "held_out", score.alias("s")).select(
         F.monotonically_increasing_id().alias("row"), "id", "held_out", "s.*").checkpoint()
+    end = F.shiftrightunsigned("hash", 64 - model.levels)
+    ends = others.groupBy(end.alias("end")).agg(
+        F.map_from_entries(F.collect_list(F.struct("hash", "n"))).alias("words"),
+        F.log10(F.sum("n") + 0.5 * (F.count("*") + 1)).alias("norm"))
+    logs = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     rest = (scored.select("row", F.explode("rest").alias("w")).select("row", "w.hash", F.col("w.n").alias("times"))
-            .join(counts, "hash", "left").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest_logs"),
-                 F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0)).alias("rest_known")))
-    rest_logs = F.coalesce("rest_logs", F.lit(0.0))
+            .withColumn("end", end).join(ends, "end", "left")
+            .select("row", "times", F.try_element_at("words", "hash").alias("n"),
+                    F.coalesce("norm", F.lit(float(np.log10(0.5)))).alias("norm"))
+            .groupBy("row").agg(F.sum(F.col("times") * logs).alias("rest_logs"),
+                                F.sum(F.col("times") * (logs - F.col("norm"))).alias("rest_score"),
+                                F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rest_known")))
     return scored.join(rest, "row", "left").select(
         F.col("id").alias(key), "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("rest_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + rest_logs - F.col("n_tokens") * float(norm)).alias("base_score"),
-        (F.col("model_score") + F.col("rare_log_counts") + rest_logs - F.col("n_rare") * float(rare_norm)).alias("score"))
+        (F.col("log_counts") + F.coalesce("rest_logs", F.lit(0.0)) - F.col("n_tokens") * float(norm)).alias("base_score"),
+        (F.col("model_score") + F.coalesce("rest_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

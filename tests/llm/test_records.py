@@ -98,6 +98,26 @@ def test_language_model_scores(spark):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("known_words", [language_model.KNOWN_WORDS, 500])
+def test_rare_words_are_predicted_by_the_rare_words_before_them(spark, monkeypatch, known_words):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", known_words)
+    rng = random.Random(5)
+    # Made-up pairs of words, all equally frequent: the second always follows the first.
+    texts = []
+    for _ in range(14):
+        pairs = rng.sample(range(2000), 2000)
+        texts += [" ".join(f"a{i} b{i}" for i in pairs[at:at + 40]) for at in range(0, 2000, 40)]
+    whole = [" ".join(f"a{i} b{i}" for i in range(at, at + 40)) for at in range(0, 2000, 40)]
+    mixed = [" ".join(f"a{i} b{(i + 999) % 2000}" for i in range(at, at + 40)) for at in range(0, 2000, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts + whole + mixed)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") >= len(texts)).collect()}
+    whole, mixed = ([rows[len(texts) + k * 50 + i] for i in range(50)] for k in range(2))
+    assert all(r.n_known == r.n_tokens == 81 for r in whole + mixed)
+    assert sum(r.base_score for r in whole) == pytest.approx(sum(r.base_score for r in mixed))
+    # On average the right second word is at least three times as likely as a wrong one.
+    assert sum(r.score for r in whole) - sum(r.score for r in mixed) > math.log10(3) * 2000
+
+
 def test_language_model_without_training_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert language_model.score_texts(docs, F.lit(True)).count() == 2
