@@ -24,10 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node at its smallest neighbour, follows the pointers twice, and
     merges nodes that point at the same one, until no link is left.  Both tables of a round
-    are checkpointed, so lost executors cost no more than the round.  Result: node, root.
+    are checkpointed, so lost executors cost no more than the round.  The first round reads
+    ``links`` several times, so they should be stored.  Result: node, root.
     """
-    links = links.where("a <> b").select("a", "b").distinct().checkpoint()
-    roots = None
+    links = links.where("a <> b").select("a", "b")
+    rounds = []
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         parent = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")) \
@@ -36,16 +37,29 @@ def connected_components(links: DataFrame) -> DataFrame:
             up = parent.select(F.col("node").alias("to"), F.col("to").alias("next"))
             parent = parent.join(up, "to").select("node", F.col("next").alias("to"))
         parent = parent.checkpoint()
-        step = parent.select(F.col("node").alias("root"), "to")
-        if roots is None:
-            roots = parent.select("node", F.col("to").alias("root"))
-        else:
-            roots = roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
-        roots = roots.checkpoint()
+        rounds.append(parent)
         for end in ("a", "b"):
             links = links.join(parent.withColumnRenamed("node", end), end) \
                 .drop(end).withColumnRenamed("to", end)
         links = links.where("a <> b").select("a", "b").distinct().checkpoint()
-    if roots is None:
+    if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    return roots
+    roots = rounds[0].withColumnRenamed("to", "root")
+    for parent in rounds[1:]:
+        roots = _moved(roots, parent.withColumnRenamed("to", "root"))
+    return roots.checkpoint() if rounds[1:] else roots
+
+
+def joined_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more ``links`` (a, b) are added to those that gave ``roots`` (node, root)."""
+    for end in ("a", "b"):
+        links = links.join(roots.withColumnRenamed("node", end), end, "left") \
+            .withColumn(end, F.coalesce("root", end)).drop("root")
+    joined = connected_components(links.distinct().checkpoint())
+    return _moved(roots, joined).union(joined.join(roots, "node", "left_anti")).checkpoint()
+
+
+def _moved(roots: DataFrame, to: DataFrame) -> DataFrame:
+    """``roots`` with each root replaced by its own root in ``to``, if it has one there."""
+    step = to.select(F.col("node").alias("root"), F.col("root").alias("next"))
+    return roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root"))

@@ -19,8 +19,9 @@ A second pass takes up buckets that hold members outside the pivot's class.  If
 they are compared with the others, unless their distances from the pivot (a metric) or their
 sizes rule a link out.  The members of other buckets meet as follows.  Two texts of a and b shingles reach similarity t only with m = t / (1 + t) * (a + b) of them in common.  With all
 shingles in one order, rarest first, the first a - m + 1 of one text and the first b - m + 1 of the
-other then hold a common one.  Texts meet on these alone.  A copy with too many edits of its own
-begins with shingles that nobody else has, so it meets nobody, however large its group is.  As m
+other then hold a common one.  Texts meet on these alone.  Shingles that only texts of one class hold
+come before all others and are left out, as no other class can meet on them.  A copy with too many edits
+of its own begins with such shingles, so it meets nobody, however large its group is.  As m
 depends on both sizes, a text is sent once per range of partner sizes, and only for sizes that its
 bucket mates of other classes have.  So every pair that shares a bucket is decided, without
 comparing the members of a large group with each other.
@@ -40,7 +41,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.batches import TEXT_ROWS, small_batches
-from churnkit.llm.components import connected_components, texts_of
+from churnkit.llm.components import connected_components, joined_components, texts_of
 from churnkit.llm.word_hashes import hash_shingles, hash_words, mix, slices
 from churnkit.session import work_dir
 
@@ -177,11 +178,10 @@ def multiset_similarity(left: Column, right: Column) -> Column:
 
 
 def _compare(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Similarity of distinct pairs (a, b) of representatives; ``docs`` has node and text.
+    """Similarity of distinct pairs (a, b) of representatives, checkpointed; ``docs`` has node and text.
 
     Where one text is in many pairs it should be b: its partners are then spread over all tasks.
     """
-    pairs = pairs.checkpoint()
     texts = texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
@@ -213,9 +213,8 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: float) -> DataFra
     placed = buckets.join(pivots, "band").select("band", "node", "weight", "pivot")
     texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
     to_pivot = _compare(placed.where("node <> pivot").select(
-        F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), texts)
-    links = to_pivot.where(F.col("similarity") >= similarity)
-    roots = connected_components(links)
+        F.col("node").alias("a"), F.col("pivot").alias("b")).distinct().checkpoint(), texts)
+    roots = connected_components(to_pivot.where(F.col("similarity") >= similarity))
 
     # The first round joins what is similar to one member of its kind, the second decides the rest.
     for by_pivot in (True, False):
@@ -228,8 +227,7 @@ def _classes(docs: DataFrame, key: str, text: str, similarity: float) -> DataFra
             pairs = pairs.union(_listed_pairs(mixed.where(F.col("outside") <= LISTED), to_pivot, similarity)).distinct()
         pairs = pairs.checkpoint()
         if not pairs.isEmpty():
-            links = links.union(_compare(pairs, texts).where(F.col("similarity") >= similarity))
-            roots = connected_components(links)
+            roots = joined_components(roots, _compare(pairs, texts).where(F.col("similarity") >= similarity))
 
     classed = members.select("id", "node").join(roots, "node", "left") \
         .select("id", F.coalesce("root", "node").alias("class_id"))
@@ -287,13 +285,24 @@ def _slots(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(2 * COUNTERS, np.int32)
+    """Occurrences in each counter, with the least and greatest class that they are from.
+
+    The input has a number for the class, and text.
+    """
     for batch in batches:
-        for (texts,) in slices(batch.column(0)):
-            for slots in _slots(_numbered_shingles(texts)[0]):
-                np.add.at(total, slots, 1)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used].astype(np.int64))], ["slot", "n"])
+        done = 0
+        for (texts,) in slices(batch.column(1)):
+            shingles, row = _numbered_shingles(texts)
+            slots = np.concatenate(_slots(shingles))
+            classes = np.tile(batch.column(0).slice(done, len(texts)).to_numpy()[row], 2)
+            done += len(texts)
+            order = np.lexsort((classes, slots))
+            slots, classes = slots[order], classes[order]
+            first = np.flatnonzero(np.diff(slots, prepend=-1))
+            last = np.append(first[1:], len(slots))[:len(first)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(slots[first].astype(np.int32)), pa.array(last - first), pa.array(classes[first]),
+                 pa.array(classes[last - 1])], ["slot", "n", "low", "high"])
 
 
 def _rarity(n: np.ndarray) -> np.ndarray:
@@ -301,6 +310,17 @@ def _rarity(n: np.ndarray) -> np.ndarray:
     return np.minimum(1 + 8 * np.log2(n), 255).astype(np.uint8)
 
 
+def _rarities(texts: DataFrame) -> np.ndarray:
+    """Rarity of the shingles in each counter, 1 where all are from one class; ``texts`` has root and text."""
+    slots = texts.select(F.xxhash64("root"), F.col("text").cast("binary")) \
+        .mapInArrow(_count_slots, "slot int, n long, low long, high long") \
+        .groupBy("slot").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")) \
+        .where("low <> high").select("slot", "n").toArrow()
+    counts = np.ones(2 * COUNTERS, np.uint8)
+    counts[slots["slot"].to_numpy()] = _rarity(slots["n"].to_numpy())
+    return counts
+
+
 def _size_ranges() -> np.ndarray:
     """Where each range of text sizes begins."""
     starts = [1]
@@ -321,7 +341,7 @@ def _prefixes(counts: Broadcast, similarity: float):
         least, most = max(least, np.ceil(similarity * size - 1e-6)), min(most, size / similarity + 1e-6)
         seen = np.minimum(*(counts.value[slots] for slots in _slots(shingles)))
         order = np.lexsort((shingles, seen))
-        alone = int((seen == 1).sum())  # these come first, and nobody else has them
+        alone = int((seen == 1).sum())  # these come first, and no other class has them
         own, first, last = np.searchsorted(starts, [size, least, most], "right") - 1
         keys, places = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
         for other in range(first, last + 1 if least <= most else first):
@@ -359,11 +379,7 @@ def _possible_pairs(texts: DataFrame, similarity: float, by_pivot: bool) -> Data
     that class and one of their own number, or with all others.  The two are those with the fewest rarer shingles,
     which are the least edited ones of their kind.
     """
-    slots = texts.select(F.col("text").cast("binary")).mapInArrow(_count_slots, "slot int, n long") \
-        .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
-    counts = np.ones(2 * COUNTERS, np.uint8)
-    counts[slots["slot"].to_numpy()] = _rarity(slots["n"].to_numpy())
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    shared = texts.sparkSession.sparkContext.broadcast(_rarities(texts))
     node = texts.schema["node"].dataType.simpleString()
     met = texts.select("node", "root", "members", "least", "most", F.col("text").cast("binary")).mapInArrow(
         _prefixes(shared, similarity),

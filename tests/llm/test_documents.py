@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnkit.llm import (license_scan, near_duplicates, quality_rules, repeated_passages,
+from churnkit.llm import (components, license_scan, near_duplicates, quality_rules, repeated_passages,
                           source_mixing, token_counts)
 from churnkit.llm.batches import small_batches
 
@@ -127,6 +127,41 @@ def test_texts_are_sent_only_for_the_sizes_of_their_mates():
     assert sent(1, 900) > 4 * sent(200, 200)
 
 
+def test_shingles_of_one_class_only_are_not_sent(spark):
+    """Made-up texts: 40 of one class share all their words, and two of other classes share theirs."""
+    own, common = (" ".join(f"{c}{n}" for n in range(204)) for c in "oc")
+    rows = [(n, 0, 40, 200, 200, own) for n in range(40)] + [(n, n, 1, 200, 200, common) for n in (40, 41)]
+    names = ["node", "root", "members", "least", "most", "text"]
+    counts = near_duplicates._rarities(spark.createDataFrame(rows, names).repartition(3))
+
+    def sent(row):
+        batch = pa.RecordBatch.from_arrays([pa.array([c.encode() if isinstance(c, str) else c]) for c in row], names)
+        return sum(b.num_rows for b in near_duplicates._prefixes(SimpleNamespace(value=counts), 0.8)(iter([batch])))
+
+    assert sent(rows[0]) == 0
+    assert sent(rows[40]) == sent(rows[41]) == 23
+
+
+def test_links_added_to_components_give_the_components_of_all(spark):
+    rng = random.Random(3)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(n, n + 1) for n in range(400, 440)]
+    rng.shuffle(links)
+    root = {n: n for link in links for n in link if link[0] != link[1]}
+    for a, b in links:
+        if a != b:
+            low, high = sorted((root[a], root[b]))
+            root = {n: low if r == high else r for n, r in root.items()}
+
+    def frame(part):
+        return spark.createDataFrame(part, "a long, b long")
+
+    assert dict(components.connected_components(frame(links)).collect()) == root
+    for cut in (0, 150, len(links)):
+        first = components.connected_components(frame(links[:cut]))
+        rows = components.joined_components(first, frame(links[cut:])).collect()
+        assert len(rows) == len(root) and dict(rows) == root
+
+
 def test_signatures_of_many_short_texts_take_little_memory():
     texts = pa.array([f"one short line of text number {n}".encode() for n in range(8000)])
     tracemalloc.start()
