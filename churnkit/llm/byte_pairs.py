@@ -29,6 +29,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.llm.expressions import unused_name
 from churnkit.llm.word_hashes import slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -225,16 +226,42 @@ def read_definition(folder: str | None = None, name: str = TOKENIZER_FILE) -> st
         return f.read()
 
 
+def _encoded(batch: pa.Array, definition: str) -> Iterator[pa.ListArray]:
+    """Token ids of binary texts; they go out slice by slice, to hold little memory."""
+    encoder = shared_encoder(definition)
+    for (texts,) in slices(batch):
+        ids, counts = encoder.encode([t.decode("utf-8", "replace") if t else "" for t in texts.to_pylist()])
+        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+
+
+def _vocabulary(definition: str) -> pa.Array:
+    """The bytes of every token."""
+    return pa.array(shared_encoder(definition).model.bytes_of, pa.large_binary())
+
+
+def _decoded(batch: pa.ListArray, vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Texts of lists of token ids, a bounded number of tokens at a time."""
+    sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
+    ends, start = np.cumsum(sizes), 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_TOKENS, "right")))
+        # The bytes of all tokens stand end to end in the buffer of the array taken.
+        tokens = vocabulary.take(batch.slice(start, stop - start).flatten())
+        places = np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)
+        data = memoryview(tokens.buffers()[2] or b"")
+        at = places[np.concatenate([[0], ends[start:stop] - before])]
+        yield pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string())
+        start = stop
+
+
 def encode(text: Column, definition: str) -> Column:
     """Token ids (array of int) of a text column."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared_encoder(definition)
         for batch in batches:
-            for (texts,) in slices(batch):  # results go out slice by slice, to hold little memory
-                ids, counts = encoder.encode([t.decode("utf-8", "replace") if t else "" for t in texts.to_pylist()])
-                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+            yield from _encoded(batch, definition)
         pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -245,20 +272,9 @@ def decode(ids: Column, definition: str) -> Column:
     """Text of a column of token ids."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(shared_encoder(definition).model.bytes_of, pa.large_binary())
+        vocabulary = _vocabulary(definition)
         for batch in batches:
-            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy()
-            ends, start = np.cumsum(sizes), 0
-            while start < len(batch):
-                before = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, before + DECODED_TOKENS, "right")))
-                # The bytes of all tokens stand end to end in the buffer of the array taken.
-                tokens = vocabulary.take(batch.slice(start, stop - start).flatten())
-                places = np.frombuffer(tokens.buffers()[1] or bytes(8), np.int64)
-                data = memoryview(tokens.buffers()[2] or b"")
-                at = places[np.concatenate([[0], ends[start:stop] - before])]
-                yield pa.array([decode_bytes(data[i:j]) for i, j in zip(at, at[1:], strict=False)], pa.string())
-                start = stop
+            yield from _decoded(batch, vocabulary)
         pa.default_memory_pool().release_unused()
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -266,9 +282,22 @@ def decode(ids: Column, definition: str) -> Column:
 
 
 def encode_and_decode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
-    """Documents with their ``token_ids`` and the text decoded from them, ``decoded``."""
-    return docs.withColumn("token_ids", encode(F.col(text), definition)) \
-        .withColumn("decoded", decode(F.col("token_ids"), definition))
+    """Documents with their ``token_ids`` and the text decoded from them, ``decoded``.
+
+    One function does both, so a task needs one Python worker with one copy of the vocabulary.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _vocabulary(definition)
+        for batch in batches:
+            for ids in _encoded(batch, definition):
+                yield pa.StructArray.from_arrays([ids, pa.concat_arrays(_decoded(ids, vocabulary))], ["token_ids", "decoded"])
+        pa.default_memory_pool().release_unused()
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    both = unused_name(docs, "both")
+    return docs.withColumn(both, F.arrow_udf(run, "token_ids array<int>, decoded string")(F.col(text).cast("binary"))) \
+        .withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
 def token_digests(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:

@@ -377,10 +377,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     few = copies.count() <= BROADCAST_KEYS
     source = every.join(F.broadcast(copies) if few else copies, ["id", "digest"], "left_anti").select("id", "text")
     lengths = every.join(F.broadcast(copies) if few else copies, ["id", "digest"]).select(
-        "id", "first_id", F.arrow_udf(_word_counts, "int")("text").alias("n_words")).where(F.col("n_words") >= PASSAGE_WORDS)
+        "id", "first_id", F.arrow_udf(_word_counts, "int")("text").alias("n_words"))
     with small_batches(docs.sparkSession):
         found = _compared(source, _candidates(source))
-        lengths = lengths.distinct().checkpoint()
+        # Filtered once stored: Spark would count the words a second time for a filter before.
+        lengths = lengths.distinct().checkpoint().where(F.col("n_words") >= PASSAGE_WORDS)
     of_first = found.withColumnRenamed("id", "first_id").join(copies.select("id", "first_id"), "first_id") \
         .select(*found.columns)
     whole = lengths.select("id", F.lit(0).alias("first_word"), "n_words", F.col("first_id").alias("source_id"),
@@ -392,9 +393,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", t
     """Cut the given passages out of the texts; documents of which no word is left go."""
     cuts = passages.groupBy(F.col(key).alias("id")).agg(
         F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
-    # Rows travel as a whole, so their columns may have any names.
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("row_id"), F.col(text).alias("whole"))
-    cut = F.arrow_udf(_without, "binary")(F.col("whole").cast("binary"), F.col("cuts")).cast("string")
+    # The other columns travel together, so they may have any names.
+    rows = docs.select(F.struct("*").dropFields(text).alias("row"), F.col(key).alias("row_id"), F.col(text).alias("whole"))
+    # Called nondeterministic, as Spark would else cut all texts twice, in two Python workers at once: for the
+    # filter below and for the result.
+    cut = F.arrow_udf(_without, "binary").asNondeterministic()(F.col("whole").cast("binary"), F.col("cuts")).cast("string")
     joined = rows.join(cuts, F.col("row_id") == F.col("id"), "left").withColumn(
         "left", F.when(F.col("cuts").isNotNull(), cut).otherwise(F.col("whole")))
     return joined.where(F.col("cuts").isNull() | F.col("left").rlike(NOT_BLANK)).select(

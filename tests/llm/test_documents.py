@@ -202,6 +202,14 @@ def test_passages_are_cut_from_tables_with_any_columns(spark):
     assert sorted(map(tuple, left.collect())) == [(1, text, "a", 5), (2, " end", "b", 6)]
 
 
+def test_texts_are_cut_in_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    passages = spark.createDataFrame([(1, 0, 1)], "doc_id long, first_word int, n_words int")
+    left = repeated_passages.remove_passages(docs, passages)
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in left.collect()] == [(1, " b")]
+
+
 def passages_of(spark, texts):
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
     found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))

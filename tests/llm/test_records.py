@@ -28,6 +28,13 @@ def test_tokens_equal_the_library(spark):
         assert r.decoded == reference.decode(ids, skip_special_tokens=False) == (texts[r.doc_id] or "")
 
 
+def test_texts_are_encoded_and_decoded_in_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "a b", 7)], "doc_id long, text string, both int")
+    both = byte_pairs.encode_and_decode(docs, byte_pairs.read_definition())
+    assert both.columns == ["doc_id", "text", "both", "token_ids", "decoded"]
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_malformed_bytes_decode_like_the_library():
     assert byte_pairs.decode_bytes(memoryview(b"a\xe4\xb8b\xff\xe4\xb8\xad"), step=2) == "a�b�中"
 
